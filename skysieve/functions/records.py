@@ -22,6 +22,11 @@ def latest(name: str) -> Column:
     return F.get(values, place.cast("int") - 1)
 
 
+def varies(value: Column | str) -> Column:
+    """Aggregate to whether values differ. The computed variance of equal ones may not be 0."""
+    return F.min(value) < F.max(value)
+
+
 def degraded_signal_count() -> Column:
     """Count the records whose ground link is weak or lost."""
     degraded = signal_is_degraded(F.col("signal_strength_db"))
@@ -30,9 +35,8 @@ def degraded_signal_count() -> Column:
 
 def latitude_cell() -> Column:
     """Number a record's band of latitude; the north pole belongs to the band below it."""
-    return F.least(F.floor(F.col("latitude") / CELL_DEGREES), F.lit(90 // CELL_DEGREES - 1)).cast(
-        "int"
-    )
+    band = F.floor(F.col("latitude") / CELL_DEGREES).cast("int")
+    return F.least(band, F.lit(90 // CELL_DEGREES - 1))
 
 
 def longitude_cell() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -19,15 +19,9 @@ AsOf = datetime | Column | None
 
 def field_is_valid(field: Field, as_of: AsOf = None) -> Column:
     """Check one field against its rule; null for a null value."""
-    value = F.col(field.name)
-    if field.bounds:
-        # Spark orders NaN above every number, so it fails the upper bound.
-        return value.between(*field.bounds)
-    if field.pattern:
-        return value.rlike(field.pattern)
-    if field.allowed:
-        return value.isin(*field.allowed)
-    return value <= instant(as_of)
+    if field.name == "timestamp":
+        return F.col(field.name) <= instant(as_of)
+    return _meets_fixed_rule(field)
 
 
 def record_is_valid(as_of: AsOf = None) -> Column:
@@ -48,6 +42,7 @@ def fault(field: Column | str | None, code: str, message: str) -> Column:
     )
 
 
+@cache
 def unreadable_fault(field: Field) -> Column:
     """Describe a field that is null or holds a value of the wrong kind."""
     if field.allowed:
@@ -72,6 +67,16 @@ def first_fault(
     )
 
 
+@cache
+def _meets_fixed_rule(field: Field) -> Column:
+    value = F.col(field.name)
+    if field.bounds:
+        # Spark orders NaN above every number, so it fails the upper bound.
+        return value.between(*field.bounds)
+    return value.rlike(field.pattern) if field.pattern else value.isin(*field.allowed)
+
+
+@cache
 def _rule_fault(field: Field) -> Column:
     if field.bounds:
         low, high = field.bounds

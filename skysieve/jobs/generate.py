@@ -36,9 +36,16 @@ def feed_lines(
     return lines.select("row_index", "raw", "is_copy", "injected_metric", "fault")
 
 
-def generate_feed(spark: SparkSession, output_path: str, **settings) -> int:
+def generate_feed(
+    spark: SparkSession,
+    output_path: str,
+    satellites: int = 3,
+    records: int = 1_000,
+    seed: int = 42,
+    **settings,
+) -> int:
     """Overwrite a folder with the `feed_lines` of the given settings; return the line count.
 
     Read in order of name, its files hold the lines in row order.
     """
-    return write_lines(feed_lines(spark, **settings), output_path)
+    return write_lines(feed_lines(spark, satellites, records, seed, **settings), output_path)

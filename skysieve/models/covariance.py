@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.functions.records import varies
 from skysieve.functions.times import instant
 from skysieve.primitives.shaping import small_table
 from skysieve.schema import EVENT, OPERATING_MODES, SENSORS
@@ -32,8 +33,9 @@ def fit_mode_models(training: DataFrame, min_records: int = 50) -> DataFrame:
             F.count("*").alias("records"),
             F.array(*map(F.avg, SENSORS)).alias("mean"),
             F.array(*(F.covar_samp(a, b) for a, b in pairs)).alias("covariances"),
+            F.least(*map(varies, SENSORS)).alias("all_vary"),
         )
-        .filter(F.col("records") >= max(min_records, 2))
+        .filter(F.col("all_vary") & (F.col("records") >= min_records))
     )
     models = [
         (mode.operating_mode, mode.mean, whitening)
@@ -70,8 +72,6 @@ def _whitening(upper_triangle: list[float]) -> list[list[float]] | None:
     rows, columns = np.triu_indices(len(SENSORS))
     covariance[rows, columns] = covariance[columns, rows] = upper_triangle
     spread = np.sqrt(covariance.diagonal())
-    if not spread.all():
-        return None
     correlation = covariance / np.outer(spread, spread)
     if np.linalg.eigvalsh(correlation)[0] < _LEAST_EIGENVALUE:
         return None

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.functions.records import varies
 from skysieve.schema import EVENT, SENSORS
 
 # The grid has five steps per sensor, so at most 5**7 cells; they meet at these deviations.
@@ -57,9 +58,8 @@ def operating_regimes(
 
 
 def _standardised(records: DataFrame) -> DataFrame:
-    means, spreads = records.agg(
-        F.array(*map(F.avg, SENSORS)), F.array(*map(F.stddev_pop, SENSORS))
-    ).first()
+    deviations = (F.when(varies(name), F.stddev_pop(name)) for name in SENSORS)
+    means, spreads = records.agg(F.array(*map(F.avg, SENSORS)), F.array(*deviations)).first()
     scaled = {
         name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, mean, spread in zip(SENSORS, means, spreads)

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Rule, Thresholds
+from skysieve.functions.times import MAX_GAP_SECONDS, seconds_between
 from skysieve.primitives.blocks import with_previous
 from skysieve.primitives.joins import join_lookup
-from skysieve.primitives.shaping import stacked
+from skysieve.primitives.shaping import named, stacked
 from skysieve.schema import EVENT
 
 Detector = Callable[[DataFrame], DataFrame]
@@ -27,6 +28,8 @@ JUMP_LIMITS = MappingProxyType(
     {"cpu_temperature": 15.0, "battery_voltage": 0.4, "signal_strength_db": 20.0}
 )
 
+_EARTH_RADIUS_KM = 6371.0
+
 
 def threshold_anomalies(
     records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, keep: Sequence[str] = ()
@@ -71,6 +74,31 @@ def sudden_jumps(
     )
 
 
+def position_jumps(records: DataFrame, max_speed: float = 12.0, min_km: float = 50.0) -> DataFrame:
+    """Find positions that lie further from the previous one than any orbit could have carried them.
+
+    ``value`` is the implied speed of the ground track in km/s; low orbits reach about 8. Steps
+    under ``min_km`` are put down to the precision of positions and clocks.
+    """
+    north, was_north = F.radians("latitude"), F.radians("previous.latitude")
+    turn = F.radians(F.col("longitude") - F.col("previous.longitude"))
+    cosine = F.sin(north) * F.sin(was_north) + F.cos(north) * F.cos(was_north) * F.cos(turn)
+    km = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))) * _EARTH_RADIUS_KM
+    speed = F.col("km") / seconds_between("previous.timestamp", "timestamp")
+    finding = {
+        "metric": "ground_speed",
+        "value": speed,
+        "threshold": float(max_speed),
+        "direction": ">",
+    }
+    return (
+        with_previous(records, ["latitude", "longitude"], MAX_GAP_SECONDS)
+        .withColumn("km", km)
+        .filter((F.col("km") >= min_km) & (speed > max_speed))
+        .select(*EVENT, *named(finding))
+    )
+
+
 def profile_anomalies(
     records: DataFrame, profiles: DataFrame, defaults: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

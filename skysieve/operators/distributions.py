@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.functions.records import varies
 from skysieve.functions.times import instant
 from skysieve.primitives.running import with_ranks
 from skysieve.primitives.shaping import readings, stacked
@@ -17,22 +18,20 @@ _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 def metric_correlations(records: DataFrame) -> DataFrame:
     """Give each satellite's Pearson correlation of every two sensors; null if one is constant."""
     pairs = list(combinations(sorted(SENSORS), 2))
-    moments = records.groupBy("satellite_id").agg(
-        F.count("*").alias("records"),
-        *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in SENSORS),
-        *(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs),
-    )
-    return moments.select(
-        "satellite_id",
-        stacked(
-            {
-                "metric_a": a,
-                "metric_b": b,
-                "records": F.col("records"),
-                "correlation": F.try_divide(f"{a}_with_{b}", F.col(a) * F.col(b)),
-            }
-            for a, b in pairs
-        ),
+    paired = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    a, b = F.col("readings.a"), F.col("readings.b")
+    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
+    return (
+        records.select("satellite_id", F.posexplode(paired).alias("pair", "readings"))
+        .groupBy("satellite_id", "pair")
+        .agg(
+            F.get(firsts, "pair").alias("metric_a"),
+            F.get(seconds, "pair").alias("metric_b"),
+            F.count("*").alias("records"),
+            F.when(varies(a) & varies(b), correlation).alias("correlation"),
+        )
+        .drop("pair")
     )
 
 
@@ -63,12 +62,15 @@ def distribution_drift(records: DataFrame, recent_from: datetime) -> DataFrame:
 
 def metric_percentiles(records: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimate each sensor's percentiles per satellite and, under a null id, for the fleet."""
-    estimates = F.percentile_approx("value", list(_PERCENTILES.values()), int(1 / rank_error))
-    measures = [
-        F.count("*").alias("records"),
-        *(estimates[place].alias(name) for place, name in enumerate(_PERCENTILES)),
-    ]
-    values = readings(records, ["satellite_id"], SENSORS)
-    per_satellite = values.groupBy("satellite_id", "metric").agg(*measures)
-    fleet = values.groupBy("metric").agg(*measures)
-    return per_satellite.unionByName(fleet, allowMissingColumns=True)
+    shares, accuracy = list(_PERCENTILES.values()), int(1 / rank_error)
+    estimates = [F.percentile_approx(name, shares, accuracy).alias(name) for name in SENSORS]
+    measures = [F.count("*").alias("records"), *estimates]
+    per_satellite = records.groupBy("satellite_id").agg(*measures)
+    fleet = records.agg(*measures).filter(F.col("records") > 0)
+    both = per_satellite.unionByName(fleet, allowMissingColumns=True)
+    return readings(both, ["satellite_id", "records"], SENSORS).select(
+        "satellite_id",
+        "metric",
+        "records",
+        *(F.get("value", place).alias(name) for place, name in enumerate(_PERCENTILES)),
+    )

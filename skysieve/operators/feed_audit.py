@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.functions.json_values import json_kind
 from skysieve.functions.times import instant, utc_day
 from skysieve.functions.validity import AsOf, field_is_valid
 from skysieve.operators.parsing import (
     has_key,
     json_objects,
+    kind_at,
     non_blank,
     parse_lines,
     time_is_naive,
@@ -35,7 +35,7 @@ def schema_problems(lines: DataFrame) -> DataFrame:
     problem = F.when(F.col("field").isin(FIELD_NAMES), "missing").otherwise("unknown_field")
     return (
         json_objects(lines)
-        .filter(F.col("keys") != F.lit(FIELD_NAMES))
+        .filter(~F.col("plain"))
         .select(*FEED_ORDER, F.explode(offending).alias("field"))
         .withColumn("problem", problem)
     )
@@ -136,13 +136,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     keys = F.col("keys")
     entries = (
         json_objects(lines)
-        .withColumn("repeats_keys", F.size(F.array_distinct(keys)) < F.size(keys))
+        .withColumn("repeats_keys", ~F.col("plain") & (F.array_distinct(keys) != keys))
         .select("*", F.posexplode(keys).alias("place", "field"))
     )
     last_place = F.size(keys) - F.array_position(F.reverse(keys), F.col("field"))
     return (
         entries.filter(~F.col("repeats_keys") | (F.col("place") == last_place))
-        .groupBy("field", json_kind(F.get("values", "place")).alias("kind"), "source_file")
+        .groupBy("field", kind_at(F.col("place")).alias("kind"), "source_file")
         .count()
         .groupBy("field", "kind")
         .agg(

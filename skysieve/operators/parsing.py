@@ -1,4 +1,13 @@
-"""From lines of text to JSON objects, and from objects to typed fields."""
+"""From lines of text to JSON objects, and from objects to typed fields.
+
+Most lines are *plain*: the twelve keys in declared order, with values in their usual form. One
+pattern recognises those, and their fields are cut straight out of the text. Only the other lines
+go through the JSON parser and the lenient conversions, which cost several times as much.
+
+The long expressions are built once per process, since every part of one is a call into the JVM.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +17,20 @@ from skysieve.functions.json_values import (
     as_text,
     as_unix_micros,
     calendar_instant,
+    json_kind,
     time_form,
 )
 from skysieve.functions.text import strip_line
 from skysieve.primitives.shaping import computed_once
-from skysieve.schema import FIELD_NAMES, NUMBERS
+from skysieve.schema import FIELD_NAMES, FIELDS, NUMBERS, Field
+
+_PLAIN_VALUES = {
+    "string": r'"[\w-]*+"',
+    "timestamp": r'"2\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)"',
+    "double": r"-?+(?:[1-9]\d*+|0)(?:\.\d++)?+",
+}
+_PLAIN_ENTRIES = (f'"{f.name}": ?+{_PLAIN_VALUES[f.data_type.simpleString()]}' for f in FIELDS)
+_PLAIN_LINE = rf"\A\{{{', ?+'.join(_PLAIN_ENTRIES)}\}}\z"
 
 _SEALED_SCHEMA = "items array<map<string, variant>>, error string"
 _STRICT = {
@@ -35,64 +53,29 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse stripped lines as strict JSON, without failing on any.
 
-    Adds ``syntax`` ('object', 'not_object' or 'malformed_json') and, for objects, the arrays
-    ``keys`` and ``values`` in the order of the line, repeated keys included.
+    Adds ``syntax`` ('object', 'not_object' or 'malformed_json') and, for objects, their ``keys``
+    in the order of the line, repeats included. The added columns ``plain`` and ``values`` are
+    for `with_typed_fields` and `kind_at`.
     """
     # JSON lets nested objects repeat a key, and Spark has only this session setting for it.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    # Spark's parsers ignore whatever follows the first value. So the line is put in an array
-    # ahead of a seal made from its own hash, which comes second only after exactly one value.
-    raw = F.col("raw")
-    seal = F.xxhash64(raw).cast("string")
-    sealed = F.when(
-        F.is_valid_utf8(raw),
-        F.concat(F.lit('{"items":['), raw, F.lit(',{"seal":"'), seal, F.lit('"}]}')),
-    )
-    items = F.col("_parsed.items")
-    is_object = (
-        raw.startswith("{")
-        & F.isnull("_parsed.error")
-        & (F.get(items, 1)["seal"].try_cast("string") == seal)
-    )
-    is_value = F.try_variant_get(F.try_parse_json(sealed), "$.items[1].seal", "string") == seal
-    syntax = F.when(is_object, "object").when(is_value, "not_object").otherwise("malformed_json")
-    entries = F.when(F.col("syntax") == "object", F.get(items, 0))
-    return (
-        lines.withColumn("_parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT))
-        .withColumn("syntax", syntax)
-        .withColumns({"keys": F.map_keys(entries), "values": F.map_values(entries)})
-        .drop("_parsed")
-    )
+    return _in_steps(lines, _parsing_steps()).drop("_parsed")
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    """Keep the lines that are exactly one JSON object, with their ``keys`` and ``values``."""
-    parsed = computed_once(parse_lines(stripped(lines)).drop("raw", "syntax"))
-    return parsed.filter(F.isnotnull("keys"))
+    """Strip and parse lines, and keep those that are exactly one JSON object."""
+    return computed_once(parse_lines(stripped(lines))).filter(F.col("syntax") == "object")
 
 
-def with_typed_fields(objects: DataFrame) -> DataFrame:
+def with_typed_fields(parsed: DataFrame) -> DataFrame:
     """Add the twelve record fields, each null if it is absent or cannot be converted.
 
     A repeated key has its last value. A time without an offset is read as UTC, and the added
     column ``time_form`` tells whether it had one.
     """
-    last_value = {
-        name: F.get("values", F.size("keys") - F.array_position("_reversed", name).cast("int"))
-        for name in FIELD_NAMES
-    }
-    untyped = objects.withColumn("_reversed", F.reverse("keys")).withColumns(last_value)
-    time = F.col("timestamp")
-    timed = (
-        computed_once(untyped.drop("_reversed", "values"))
-        .withColumns({"time_form": time_form(time), "timestamp": time.try_cast("string")})
-        .withColumn("timestamp", as_unix_micros(time, F.col("time_form")))
-        .withColumn("timestamp", calendar_instant(time))
-        .withColumns({name: as_text(F.col(name)) for name in ("satellite_id", "operating_mode")})
-    )
-    numbers = {name: as_number(F.col(name)) for name in NUMBERS}
-    return computed_once(computed_once(timed).withColumns(numbers))
+    for steps in _typing_stages():
+        parsed = computed_once(_in_steps(parsed, steps).drop("_reversed", "_entries", "values"))
+    return parsed
 
 
 def has_key(name: str) -> Column:
@@ -105,6 +88,80 @@ def unknown_keys() -> Column:
     return F.array_except("keys", F.lit(FIELD_NAMES))
 
 
+def kind_at(place: Column) -> Column:
+    """Name the kind of JSON value that a parsed object has under its key at ``place``."""
+    usual = F.lit(["number" if name in NUMBERS else "string" for name in FIELD_NAMES])
+    return F.when(F.col("plain"), F.get(usual, place)).otherwise(json_kind(F.get("values", place)))
+
+
 def time_is_naive() -> Column:
     """Tell whether an object gives a time that exists but has no offset."""
     return F.isnotnull("timestamp") & F.col("time_form").isin("local", "date")
+
+
+def _in_steps(rows: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    # Spark's parsers ignore whatever follows the first value. So the line is put in an array
+    # ahead of a seal made from its own hash, which comes second only after exactly one value.
+    raw, plain, items = F.col("raw"), F.col("plain"), F.col("_parsed.items")
+    seal = F.xxhash64(raw).cast("string")
+    sealed = F.when(
+        ~plain & F.is_valid_utf8(raw),
+        F.concat(F.lit('{"items":['), raw, F.lit(',{"seal":"'), seal, F.lit('"}]}')),
+    )
+    is_object = plain | (
+        raw.startswith("{")
+        & F.isnull("_parsed.error")
+        & (F.get(items, 1)["seal"].try_cast("string") == seal)
+    )
+    is_value = F.try_variant_get(F.try_parse_json(sealed), "$.items[1].seal", "string") == seal
+    syntax = F.when(is_object, "object").when(is_value, "not_object").otherwise("malformed_json")
+    entries = F.when(F.col("syntax") == "object", F.get(items, 0))
+    keys = F.when(plain, F.lit(FIELD_NAMES)).otherwise(F.map_keys(entries))
+    return [
+        {"plain": raw.rlike(_PLAIN_LINE)},
+        {"_parsed": F.from_json(sealed, _SEALED_SCHEMA, _STRICT)},
+        {"syntax": syntax},
+        {"keys": keys, "values": F.map_values(entries)},
+    ]
+
+
+@cache
+def _typing_stages() -> list[list[dict[str, Column]]]:
+    """Pick each field's value, convert the time and the rest, then fill in the plain lines."""
+    plain, time = F.col("plain"), F.col("timestamp")
+    last_values = {
+        name: F.get("values", F.size("keys") - F.array_position("_reversed", name).cast("int"))
+        for name in FIELD_NAMES
+    }
+    of_plain = {field.name: _plain_value(place, field) for place, field in enumerate(FIELDS)}
+    of_plain["time_form"] = F.when(plain, "zoned")
+    return [
+        [{"_reversed": F.when(~plain, F.reverse("keys"))}, last_values],
+        [
+            {"time_form": time_form(time), "timestamp": time.try_cast("string")},
+            {"timestamp": as_unix_micros(time, F.col("time_form"))},
+            {"timestamp": calendar_instant(time)},
+            {name: as_text(F.col(name)) for name in ("satellite_id", "operating_mode")},
+        ],
+        [{name: as_number(F.col(name)) for name in NUMBERS}],
+        [
+            {"_entries": F.when(plain, F.split("raw", ","))},
+            {name: F.coalesce(value, name) for name, value in of_plain.items()},
+        ],
+    ]
+
+
+def _plain_value(place: int, field: Field) -> Column:
+    entry = F.get("_entries", place)
+    if place == len(FIELDS) - 1:
+        entry = F.substring_index(entry, "}", 1)
+    if field.name in NUMBERS:
+        return F.substring_index(entry, ":", -1).cast("double")
+    return F.substring_index(F.substring_index(entry, '"', -2), '"', 1).try_cast(field.data_type)

@@ -88,20 +88,17 @@ def thermal_alarms(
     if clear_below > raise_above:
         raise ValueError("an alarm must clear at a lower temperature than raises it")
     temperature, time = F.col("cpu_temperature"), F.col("timestamp")
-    backwards = records.select(
-        *EVENT,
-        temperature,
-        F.when(temperature < clear_below, time).alias("cool"),
-        (-F.unix_micros(time)).alias("age"),
-        time_block(records).alias("block"),
-    )
-    warm = (
-        with_running(
-            backwards, F.min, ["cool"], keys=["satellite_id"], order=["age"], bucket=-F.col("block")
-        )
-        .filter(F.isnull("cool"))
-        .withColumnRenamed("cool_so_far", "cleared_at")
+    cool = F.when(temperature < clear_below, time).alias("cool")
+    with_next_cool = with_running(
+        records.select(*EVENT, temperature, cool, time_block(records).alias("block")),
+        F.min,
+        ["cool"],
+        keys=["satellite_id"],
+        order=["timestamp"],
+        bucket=F.col("block"),
+        backwards=True,
     )
+    warm = with_next_cool.filter(F.isnull("cool")).withColumnRenamed("cool_so_far", "cleared_at")
     stretch = ["satellite_id", "cleared_at"]
     first_hot = F.min(F.when(temperature > raise_above, time))
     pieces = (

@@ -14,7 +14,7 @@ from skysieve.functions.times import (
     shifted,
 )
 from skysieve.operators.fleet import enrich
-from skysieve.primitives.blocks import with_next
+from skysieve.primitives.blocks import with_next, with_previous
 from skysieve.primitives.runs import equal_runs, with_chain
 from skysieve.schema import SENSORS
 
@@ -121,3 +121,22 @@ def mode_dwell(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
             (F.sum(held * F.col("anomalous").cast("int")) / MICROS).alias("anomalous_seconds"),
         )
     )
+
+
+def mode_transitions(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Count each satellite's observed changes of mode, and those that followed an anomaly.
+
+    A change across a silence is not counted, since other modes may have come between.
+    """
+    marked = records.withColumn("anomalous", thresholds.any_violated())
+    from_mode, to_mode = F.col("previous.operating_mode"), F.col("operating_mode")
+    return (
+        with_previous(marked, ["operating_mode", "anomalous"], MAX_GAP_SECONDS)
+        .filter(from_mode != to_mode)
+        .groupBy("satellite_id", from_mode.alias("from_mode"), to_mode.alias("to_mode"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_if("previous.anomalous").alias("after_anomaly"),
+            F.max("timestamp").alias("last_at"),
+        )
+    )

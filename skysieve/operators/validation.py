@@ -1,5 +1,7 @@
 """Judging lines by the record rules: typed records on one side, reasons on the other."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,7 @@ def _line_fault(as_of: AsOf) -> Column:
     )
 
 
+@cache
 def _fault_of_null(field: Field) -> Column:
     reason = F.when(~has_key(field.name), fault(field.name, "missing", "is missing"))
     if field.name == "timestamp":

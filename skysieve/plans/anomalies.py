@@ -46,6 +46,24 @@ FROM jumps JOIN (VALUES ('cpu_temperature', 15::DOUBLE), ('battery_voltage', 0.4
 WHERE abs(value) > most"""
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find positions within range that no orbit could have reached from the previous one."""
+    return anomalies.position_jumps(read_table(spark, data_dir, "telemetry"))
+
+
+POSITION_JUMPS_SQL = f"""
+WITH steps AS (
+    SELECT *, {sql.seconds_from("lag(timestamp) OVER w", "timestamp")} AS seconds,
+        sin(radians(latitude - lag(latitude) OVER w) / 2) ^ 2
+            + cos(radians(latitude)) * cos(radians(lag(latitude) OVER w))
+            * sin(radians(longitude - lag(longitude) OVER w) / 2) ^ 2 AS haversine,
+        2 * 6371 * asin(sqrt(least(haversine, 1))) AS km
+    FROM telemetry WINDOW w AS {sql.ALONG_TIME})
+SELECT satellite_id, timestamp, 'ground_speed' AS metric, km / seconds AS value,
+    12::DOUBLE AS threshold, '>' AS direction
+FROM steps WHERE seconds <= 300 AND km >= 50 AND value > 12"""
+
+
 def profile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies by the limits that were in force for each satellite at the time."""
     return anomalies.profile_anomalies(
@@ -162,6 +180,22 @@ WHERE timestamp < entered_at AND {sql.seconds_from("timestamp", "entered_at")} <
 GROUP BY ALL"""
 
 
+def safe_mode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check over the stored history whether safe mode followed each critical reading in time."""
+    return safety.safe_mode_responses(read_table(spark, data_dir, "telemetry"))
+
+
+SAFE_MODE_RESPONSES_SQL = sql.responses_of("telemetry")
+
+
+def thermal_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the overheating alarms of the stored history, raised above 85 and cleared below 75."""
+    return safety.thermal_alarms(read_table(spark, data_dir, "telemetry"))
+
+
+THERMAL_ALARMS_SQL = sql.alarms_of("telemetry")
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how alert volume and agreement with operators' verdicts change with each limit."""
     return verdicts.threshold_sweep(

@@ -8,12 +8,12 @@ from skysieve.operators.validation import judge_lines, rejected_lines, valid_lin
 from skysieve.plans import shared_sql as sql
 from skysieve.plans.settings import AS_OF
 from skysieve.schema import FEED_ORDER
-from skysieve.sources.tables import read_table
+from skysieve.sources.tables import read_raw_lines, read_table
 
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell well-formed JSON objects from malformed lines and from other JSON values."""
-    return feed_audit.line_syntax(read_table(spark, data_dir, "raw_lines"))
+    return feed_audit.line_syntax(read_raw_lines(spark, data_dir))
 
 
 PARSE_RECORDS_SQL = f"""
@@ -25,7 +25,7 @@ FROM parsed LEFT JOIN entries USING (source_file, line_number) GROUP BY 1, 2, sy
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all missing and unknown fields of each object, where the quarantine has only one."""
-    return feed_audit.schema_problems(read_table(spark, data_dir, "raw_lines"))
+    return feed_audit.schema_problems(read_raw_lines(spark, data_dir))
 
 
 CHECK_SCHEMA_SQL = f"""
@@ -38,7 +38,7 @@ FROM entries ANTI JOIN field_rules USING (field)"""
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert loosely typed readings to numbers, and name the fields where that fails."""
-    return feed_audit.converted_numbers(read_table(spark, data_dir, "raw_lines"))
+    return feed_audit.converted_numbers(read_raw_lines(spark, data_dir))
 
 
 COERCE_TYPES_SQL = f"""
@@ -51,7 +51,7 @@ FROM fields WHERE low IS NOT NULL GROUP BY ALL"""
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert observation times to UTC, flagging missing, unreadable, naive and future ones."""
-    return feed_audit.normalized_timestamps(read_table(spark, data_dir, "raw_lines"), AS_OF)
+    return feed_audit.normalized_timestamps(read_raw_lines(spark, data_dir), AS_OF)
 
 
 NORMALIZE_TIMESTAMPS_SQL = f"""
@@ -62,7 +62,7 @@ FROM fields WHERE field = 'timestamp'"""
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every rejected line with its place, its text and the first reason against it."""
-    return rejected_lines(judge_lines(read_table(spark, data_dir, "raw_lines"), AS_OF))
+    return rejected_lines(judge_lines(read_raw_lines(spark, data_dir), AS_OF))
 
 
 QUARANTINE_SQL = f"""
@@ -86,7 +86,7 @@ FROM judged LEFT JOIN field_rules ON field = reason_field WHERE reason_code IS N
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's received, valid, invalid and duplicate lines, as a load of its own."""
-    return feed_audit.quality_by_file(read_table(spark, data_dir, "raw_lines"), AS_OF)
+    return feed_audit.quality_by_file(read_raw_lines(spark, data_dir), AS_OF)
 
 
 QUALITY_REPORT_SQL = f"""
@@ -119,7 +119,7 @@ GROUP BY source_file, station_id, declared_lines, received_at"""
 def reject_reasons_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break rejected lines down by station, delivery day and reason, to find their origin."""
     return feed_audit.reject_reasons_by_station(
-        read_table(spark, data_dir, "raw_lines"), read_table(spark, data_dir, "feed_files"), AS_OF
+        read_raw_lines(spark, data_dir), read_table(spark, data_dir, "feed_files"), AS_OF
     )
 
 
@@ -135,7 +135,7 @@ FROM placed WHERE reason_code IS NOT NULL GROUP BY 1, 2, 3, 4, received"""
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and kinds of value the feed carries, and their first and last file."""
-    return feed_audit.schema_drift(read_table(spark, data_dir, "raw_lines"))
+    return feed_audit.schema_drift(read_raw_lines(spark, data_dir))
 
 
 SCHEMA_DRIFT_SQL = f"""
@@ -149,7 +149,7 @@ FROM entries LEFT JOIN field_rules USING (field) GROUP BY ALL"""
 def lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events that arrived only in rejected form, so they can be requested again."""
     return feed_audit.lost_events(
-        read_table(spark, data_dir, "raw_lines"), read_table(spark, data_dir, "telemetry"), AS_OF
+        read_raw_lines(spark, data_dir), read_table(spark, data_dir, "telemetry"), AS_OF
     )
 
 
@@ -165,7 +165,7 @@ QUALIFY row_number() OVER (event ORDER BY source_file, line_number) = 1"""
 
 def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what replacing the trusted records by the feed would add, remove and change."""
-    valid = valid_lines(judge_lines(read_table(spark, data_dir, "raw_lines"), AS_OF))
+    valid = valid_lines(judge_lines(read_raw_lines(spark, data_dir), AS_OF))
     old = read_table(spark, data_dir, "telemetry")
     return feed_audit.load_diff(old, first_per_event(valid, FEED_ORDER))
 

@@ -19,6 +19,22 @@ SELECT satellite_id, timestamp AS gap_start, lead(timestamp) OVER {sql.ALONG_TIM
 FROM telemetry QUALIFY gap_seconds > 300"""
 
 
+def reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the stored history into sessions that no silence of five minutes interrupts."""
+    return timeline.reporting_sessions(read_table(spark, data_dir, "telemetry"))
+
+
+REPORTING_SESSIONS_SQL = f"""
+WITH marked AS (
+    SELECT *, {sql.seconds_from("lag(timestamp) OVER w", "timestamp")} >= 300 AS opens
+    FROM telemetry WINDOW w AS {sql.ALONG_TIME})
+SELECT satellite_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS records,
+    min(signal_strength_db) AS min_signal_strength_db,
+    count(*) FILTER (signal_strength_db < -105) AS degraded_signal_count
+FROM (SELECT *, count(*) FILTER (opens) OVER {sql.ALONG_TIME} AS run FROM marked)
+GROUP BY satellite_id, run"""
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sensors frozen at one plausible value for five records and ten minutes or more."""
     return timeline.stuck_sensors(read_table(spark, data_dir, "telemetry"))
@@ -74,6 +90,22 @@ SELECT satellite_id, day, operating_mode, sum(micros) / 1e6 AS mode_seconds,
 FROM parts WHERE micros > 0 GROUP BY ALL"""
 
 
+def mode_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each satellite's changes from mode to mode, and those that followed an anomaly."""
+    return timeline.mode_transitions(read_table(spark, data_dir, "telemetry"))
+
+
+MODE_TRANSITIONS_SQL = f"""
+WITH changes AS (
+    SELECT *, lag(operating_mode) OVER w AS from_mode, lag({sql.IS_ANOMALOUS}) OVER w AS troubled
+    FROM telemetry WINDOW w AS {sql.ALONG_TIME}
+    QUALIFY from_mode <> operating_mode
+        AND {sql.seconds_from("lag(timestamp) OVER w", "timestamp")} <= 300)
+SELECT satellite_id, from_mode, operating_mode AS to_mode, count(*) AS transitions,
+    count(*) FILTER (troubled) AS after_anomaly, max(timestamp) AS last_at
+FROM changes GROUP BY ALL"""
+
+
 def resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put readings on a 30-second grid, bridging gaps of up to five minutes."""
     return series.resample(read_table(spark, data_dir, "telemetry"))

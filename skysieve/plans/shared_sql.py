@@ -92,6 +92,32 @@ def anomalies_of(table: str) -> str:
     WHERE {VIOLATES})"""
 
 
+def alarms_of(table: str) -> str:
+    """State the thermal alarms of a table of records."""
+    return f"""
+SELECT satellite_id, min(timestamp) AS raised_at, cleared_at, count(*) AS records,
+    max(cpu_temperature) AS peak_temperature
+FROM (
+    SELECT *, last_value(CASE WHEN cpu_temperature > 85 THEN true
+            WHEN cpu_temperature < 75 THEN false END IGNORE NULLS) OVER {ALONG_TIME} AS is_open,
+        min(timestamp) FILTER (cpu_temperature < 75) OVER (
+            PARTITION BY satellite_id ORDER BY timestamp DESC) AS cleared_at
+    FROM {table})
+WHERE is_open GROUP BY ALL"""
+
+
+def responses_of(table: str) -> str:
+    """State when safe mode followed the critical records of a table."""
+    return f"""
+SELECT c.satellite_id, c.timestamp, battery_health, thermal_status, min(s.timestamp) AS safe_at,
+    {seconds_from("c.timestamp", "safe_at")} AS response_seconds
+FROM (SELECT *, {LABELS} FROM {table}) c LEFT JOIN {table} s
+    ON s.satellite_id = c.satellite_id AND s.operating_mode = 'SAFE' AND s.timestamp > c.timestamp
+    AND {seconds_from("c.timestamp", "s.timestamp")} <= 900
+WHERE c.operating_mode <> 'SAFE' AND 'CRITICAL' IN (battery_health, thermal_status)
+GROUP BY 1, 2, 3, 4"""
+
+
 def stripped(text: str) -> str:
     """Remove Unicode white space and U+001C to U+001F from both ends."""
     space = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"

@@ -17,7 +17,7 @@ from skysieve.session import scratch_folder
 from skysieve.sources.jsonl import read_export, write_jsonl
 from skysieve.sources.parquet import saved, write_parquet
 from skysieve.sources.store import Store
-from skysieve.sources.tables import read_table
+from skysieve.sources.tables import read_raw_lines, read_table
 
 _CORRECTED_SQL = f"""winners AS (
     SELECT * FROM corrections
@@ -110,7 +110,7 @@ GROUP BY ALL"""
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered lines, then repair the rejected ones and report what became of each."""
     store = new_store(spark)
-    judged = saved(judge_lines(read_table(spark, data_dir, "raw_lines"), AS_OF))
+    judged = saved(judge_lines(read_raw_lines(spark, data_dir), AS_OF))
     store.telemetry.append(enrich(first_per_event(valid_lines(judged), FEED_ORDER)))
     store.quarantine.append(rejected_lines(judged))
     return replay.replay_quarantine(store, AS_OF)

@@ -1,14 +1,15 @@
-"""Windows along each satellite's records, evaluated per block of time.
+"""Neighbours along each satellite's records, found per block of time.
 
 Records must be unique per satellite and timestamp. Results never depend on the block width.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.functions.times import period_index, seconds_between, shifted
+from skysieve.functions.times import HOUR, period_index, seconds_between, shifted
+from skysieve.primitives.running import with_running
 from skysieve.session import BLOCK_SECONDS, tuning
 
 
@@ -17,55 +18,65 @@ def time_block(rows: DataFrame, time: Column | str = "timestamp") -> Column:
     return period_index(time, tuning(rows.sparkSession, BLOCK_SECONDS))
 
 
-def with_nearby(
-    records: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add window columns that look at most so many seconds ``before`` and ``after`` a record.
-
-    Records near the edge of a block are lent to its neighbours, so one shuffle is enough. The
-    window may also hold records beyond that reach, which ``columns`` has to disregard.
-    """
-    needed_by = F.sequence(
-        time_block(records, shifted("timestamp", -after)),
-        time_block(records, shifted("timestamp", before)),
-    )
-    window = Window.partitionBy("satellite_id", "_block").orderBy("timestamp")
-    return (
-        records.withColumn("_block", F.explode(needed_by))
-        .withColumns(dict(columns(window)))
-        .filter(F.col("_block") == time_block(records))
-        .drop("_block")
-    )
+def suitable_block_seconds(records: DataFrame, records_per_block: int = 5_000_000) -> int:
+    """Propose a value for `BLOCK_SECONDS` from the busiest hour of any satellite."""
+    hours = records.groupBy("satellite_id", period_index("timestamp", HOUR)).count()
+    busiest = hours.agg(F.max("count")).first()[0] or 1
+    return max(1, min(HOUR, HOUR * records_per_block // busiest))
 
 
 def with_previous(records: DataFrame, fields: Sequence[str], within: int) -> DataFrame:
     """Add ``previous``: time and fields of the record before, if ``within`` seconds, else null."""
-    record = F.struct("timestamp", *fields)
-    paired = with_nearby(records, lambda w: {"previous": F.lag(record).over(w)}, before=within)
-    is_near = seconds_between("previous.timestamp", "timestamp") <= within
-    return paired.withColumn("previous", F.when(is_near, F.col("previous")))
+    return _with_nearest(records, "previous", F.struct("timestamp", *fields), within, later=False)
 
 
 def with_next(records: DataFrame, fields: Sequence[str], within: int) -> DataFrame:
     """Add ``next``: time and fields of the record after, if ``within`` seconds, else null."""
-    record = F.struct("timestamp", *fields)
-    paired = with_nearby(records, lambda w: {"next": F.lead(record).over(w)}, after=within)
-    is_near = seconds_between("timestamp", "next.timestamp") <= within
-    return paired.withColumn("next", F.when(is_near, F.col("next")))
+    return _with_nearest(records, "next", F.struct("timestamp", *fields), within, later=True)
 
 
 def with_next_time(records: DataFrame, name: str, wanted: Column, within: int) -> DataFrame:
     """Add the time of the first later ``wanted`` record, if ``within`` seconds, else null."""
+    found = _with_nearest(records, name, F.when(wanted, F.struct("timestamp")), within, later=True)
+    return found.withColumn(name, F.col(name)["timestamp"])
 
-    def upcoming(window: WindowSpec) -> dict[str, Column]:
-        # Spark evaluates a frame that grows in linear time, but one that shrinks in quadratic.
-        later = window.orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.min(F.when(wanted, F.col("timestamp"))).over(later)}
 
-    is_near = seconds_between("timestamp", name) <= within
-    found = with_nearby(records, upcoming, after=within)
-    return found.withColumn(name, F.when(is_near, F.col(name)))
+def _with_nearest(
+    records: DataFrame, name: str, offer: Column, within: int, later: bool
+) -> DataFrame:
+    """Give each record the nearest other one's non-null ``offer``, a struct led by its time."""
+    is_narrow = tuning(records.sparkSession, BLOCK_SECONDS) < within
+    offering = records.withColumn("offer", offer)
+    found = _by_carrying(offering, later) if is_narrow else _by_lending(offering, within, later)
+    is_near = F.abs(seconds_between("timestamp", "offer_so_far.timestamp")) <= within
+    return found.select(*records.columns, F.when(is_near, F.col("offer_so_far")).alias(name))
+
+
+def _by_lending(records: DataFrame, within: int, later: bool) -> DataFrame:
+    """Copy the records near a block's edge into its neighbour: one scan and one shuffle."""
+    own = time_block(records)
+    neighbour = time_block(records, shifted("timestamp", -within if later else within))
+    passed = (
+        Window.partitionBy("satellite_id", "_block")
+        .orderBy(F.desc("timestamp") if later else "timestamp")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        records.withColumn("_block", F.explode(F.sequence(own, neighbour)))
+        .withColumn("offer_so_far", F.last("offer", ignorenulls=True).over(passed))
+        .filter(F.col("_block") == own)
+    )
+
+
+def _by_carrying(records: DataFrame, later: bool) -> DataFrame:
+    """Pass one offer from block to block, where lending would copy each record many times."""
+    return with_running(
+        records,
+        F.min if later else F.max,
+        ["offer"],
+        keys=["satellite_id"],
+        order=["timestamp"],
+        bucket=time_block(records),
+        backwards=later,
+        inclusive=False,
+    )

@@ -17,18 +17,21 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
+    backwards: bool = False,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``<column>_so_far``, up to and including each row, and ``<column>_total`` per group.
+    """Add ``<column>_so_far``, over a group's rows up to each one, and ``<column>_total``.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. ``bucket`` cuts a group into pieces and
     must never fall along ``order``. Only the buckets' subtotals meet in one window per group.
     Each bucket is then run through by itself, headed by a row that carries all earlier ones.
     """
+    direction = F.desc if backwards else F.asc
     bucketed = rows.withColumn("_bucket", bucket)
     subtotals = bucketed.groupBy(*keys, "_bucket").agg(
         *(aggregate(name).alias(name) for name in columns)
     )
-    buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    buckets = Window.partitionBy(*keys).orderBy(direction("_bucket"))
     earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
     whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carries = subtotals.select(
@@ -40,8 +43,8 @@ def with_running(
     )
     so_far = (
         Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.desc_nulls_last("_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(F.desc_nulls_last("_carry"), *map(direction, order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     running = {f"{name}_so_far": aggregate(name).over(so_far) for name in columns}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in columns}

@@ -1,6 +1,8 @@
 """Stretches of a satellite's records that belong together, however long they last."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,35 +98,33 @@ def _runs_within_blocks(
     )
     near_before = seconds_between("_before.timestamp", "timestamp") <= max_gap_seconds
     near_after = seconds_between("timestamp", "_after.timestamp") <= max_gap_seconds
-    marks = neighbours.select(
-        "satellite_id",
-        "_block",
-        "timestamp",
-        "_position",
-        F.col("_after.timestamp").alias("next_start"),
-        stacked(
-            {
-                "series": name,
-                "value": F.col(name),
-                "previous_value": F.col("_before")[name],
-                "opens": ~(F.col(name).eqNullSafe(F.col("_before")[name]) & near_before),
-                "closes": ~(F.col(name).eqNullSafe(F.col("_after")[name]) & near_after),
-            }
-            for name in columns
-        ),
-    )
-    opens, closes = F.col("opens"), F.col("closes")
-    marks = marks.filter(opens | closes)
-    if not keep_lone:
-        marks = marks.filter(
-            ~(opens & closes) | F.isnull("previous_value") | F.isnull("next_start")
-        )
+    at_edge = F.isnull("_before") | F.isnull("_after")
 
+    def mark_of(name: str) -> dict[str, Column | str]:
+        value, before, after = F.col(name), F.col(f"_before.{name}"), F.col(f"_after.{name}")
+        opens = ~(value.eqNullSafe(before) & near_before)
+        closes = ~(value.eqNullSafe(after) & near_after)
+        return {
+            "series": name,
+            "value": value,
+            "previous_value": before,
+            "opens": opens,
+            "closes": closes,
+            "matters": F.when(at_edge | keep_lone, opens | closes).otherwise(opens != closes),
+        }
+
+    per_column = [mark_of(name) for name in columns]
+    next_start = F.col("_after.timestamp").alias("next_start")
+    marks = (
+        neighbours.filter(reduce(or_, (mark["matters"] for mark in per_column)))
+        .select("satellite_id", "_block", "timestamp", "_position", next_start, stacked(per_column))
+        .filter("matters")
+    )
     in_series = Window.partitionBy("satellite_id", "_block", "series").orderBy("timestamp")
-    mark = F.struct("timestamp", "_position", "next_start")
+    end = F.struct("timestamp", "_position", "next_start")
     return (
-        marks.withColumn("_end", F.when(closes, mark).otherwise(F.lead(mark).over(in_series)))
-        .filter(opens)
+        marks.withColumn("_end", F.when(F.col("closes"), end).otherwise(F.lead(end).over(in_series)))
+        .filter("opens")
         .select(
             "satellite_id",
             "_block",

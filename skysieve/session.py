@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,9 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder that
     lasts as long as the process, which on a cluster no other machine could read.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark))
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    current = context.getCheckpointDir()
+    if current is None or (named and urlparse(named).path not in current):
+        context.setCheckpointDir(named or _local_folder(spark))
     return context.getCheckpointDir()
 
 

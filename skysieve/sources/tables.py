@@ -10,6 +10,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table raw_lines for parsing, with every core at work.
+
+    Text compresses so well that a table of a few row groups would keep a few cores parsing for
+    a long time. Only such a small table is dealt out; a larger one is not shuffled.
+    """
+    lines, cores = read_table(spark, data_dir, "raw_lines"), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def watch_table(
     spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -127,7 +127,7 @@ def test_modes_with_few_or_dependent_readings_have_no_model(spark):
         row | {"operating_mode": "MANEUVER", "angular_velocity": row["battery_voltage"] / 3}
         for row in rows
     ]
-    models = covariance.fit_mode_models(frame(spark, "telemetry", training))
+    models = covariance.fit_mode_models(frame(spark, "telemetry", training).repartition(17))
     assert_rows(models.select("operating_mode"), [("NOMINAL",)])
 
 
