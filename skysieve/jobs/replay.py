@@ -32,8 +32,8 @@ def replay_quarantine(store: Store, as_of: AsOf = None) -> DataFrame:
     still_invalid = judged.filter(~passes).select(*FEED_ORDER, "original.*", "raw")
     store.quarantine.replace(still_invalid, allow_empty=True)
 
-    admitted = table.read(snapshot=recovered).select(*FEED_ORDER, F.lit(True).alias("admitted"))
-    outcome = F.when(~passes, "rejected").when(F.col("admitted"), "recovered").otherwise("duplicate")
+    admitted = table.read(snapshot=recovered).select(*FEED_ORDER, F.lit(True).alias("is_new"))
+    outcome = F.when(~passes, "rejected").when(F.col("is_new"), "recovered").otherwise("duplicate")
     return judged.join(admitted, FEED_ORDER, "left").select(
         *FEED_ORDER,
         outcome.alias("outcome"),

@@ -46,13 +46,14 @@ def operating_regimes(
         centres, sizes, means = means, next_sizes, next_means
 
     by_size = np.lexsort([*means.round(6).T, -sizes])
+    own_mean = [f"mean[{place}]" for place in range(len(SENSORS))]
     return (
         points.withColumn("centre", _nearest(centres))
         .withColumn("mean", F.lit(means.tolist())[F.col("centre")])
         .select(
             *EVENT,
             F.lit(by_size.argsort().tolist())[F.col("centre")].alias("regime"),
-            F.sqrt(_squared_distance([f"mean[{i}]" for i in range(len(SENSORS))])).alias("distance"),
+            F.sqrt(_squared_distance(own_mean)).alias("distance"),
         )
     )
 

@@ -31,12 +31,13 @@ _MEMORY_SECONDS = 600
 
 
 def fault_probabilities(records: DataFrame, reviews: DataFrame, score_from: datetime) -> DataFrame:
-    """Learn from verdicts on records before ``score_from`` how likely later ones are real faults."""
-    judged = checkpointed(with_verdict(_with_recent_strain(records), reviews))
-    is_scored = F.col("timestamp") >= instant(score_from)
-    training = judged.filter(~is_scored & F.isnotnull("verdict"))
+    """Learn from verdicts on records before ``score_from`` how likely later ones are faults."""
+    earlier, later = _described(records, score_from)
+    training = checkpointed(with_verdict(earlier, reviews).filter(F.isnotnull("verdict")))
     probability = fit_probability(training, _inputs(), "verdict", penalty=0.01)
-    return judged.filter(is_scored).select(*EVENT, "verdict", probability.alias("fault_probability"))
+    return with_verdict(later, reviews).select(
+        *EVENT, "verdict", probability.alias("fault_probability")
+    )
 
 
 def safe_mode_risks(
@@ -46,14 +47,16 @@ def safe_mode_risks(
 
     Training ends one horizon before ``score_from``, so that no outcome looks into scored time.
     """
-    followed = with_next_time(_with_recent_strain(records), "safe_at", in_safe_mode(), horizon_seconds)
-    examples = checkpointed(
-        followed.filter(~in_safe_mode()).withColumn("enters_safe", F.isnotnull("safe_at"))
-    )
-    time, start = F.col("timestamp"), instant(score_from)
-    training = examples.filter(time < shifted(start, -horizon_seconds))
+
+    def examples(rows: DataFrame) -> DataFrame:
+        followed = with_next_time(rows, "safe_at", in_safe_mode(), horizon_seconds)
+        return followed.filter(~in_safe_mode()).withColumn("enters_safe", F.isnotnull("safe_at"))
+
+    earlier, later = map(examples, _described(records, score_from))
+    has_outcome = F.col("timestamp") < shifted(instant(score_from), -horizon_seconds)
+    training = checkpointed(earlier.filter(has_outcome))
     risk = fit_probability(training, _inputs(), "enters_safe", penalty=0.003)
-    return examples.filter(time >= start).select(*EVENT, "enters_safe", risk.alias("risk"))
+    return later.select(*EVENT, "enters_safe", risk.alias("risk"))
 
 
 def _strain(name: str) -> Column:
@@ -65,10 +68,18 @@ def _strain(name: str) -> Column:
     return rating
 
 
-def _with_recent_strain(records: DataFrame) -> DataFrame:
+def _described(records: DataFrame, split_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """Sum up the minutes before each record; give those before ``split_at`` and the others."""
     measures = {f"recent_{name}": sum_of(_strain(name)) for name in _STRAIN_RANGES}
     measures |= {"recent_safe": count_of(in_safe_mode()), "recent_records": count_of(F.lit(True))}
-    return with_trailing(records.select(*EVENT, *SENSORS, "operating_mode"), _MEMORY_SECONDS, measures)
+    records = records.select(*EVENT, *SENSORS, "operating_mode")
+    time, split = F.col("timestamp"), instant(split_at)
+    earlier = records.filter(time < split)
+    later_with_past = records.filter(time >= shifted(split, -_MEMORY_SECONDS))
+    return (
+        with_trailing(earlier, _MEMORY_SECONDS, measures),
+        with_trailing(later_with_past, _MEMORY_SECONDS, measures).filter(time >= split),
+    )
 
 
 def _inputs() -> list[Column]:

@@ -17,19 +17,17 @@ from skysieve.session import checkpointed
 # How much each phase of an episode weighs. The outer two are the five minutes around it.
 _PHASES = {"lead_up": 0.5, "first_half": 1.0, "second_half": 1.0, "aftermath": 0.5}
 
-# Departures level off at about this many deviations, so their pattern counts more than their size.
-_SATURATION = 5.0
+# Departures up to this many deviations, such as the swing around an orbit, count as none.
+_ORDINARY = 1.5
+
+# Beyond that they level off within about this many, so their pattern counts more than their size.
+_SATURATION = 3.0
 
 # A sensor is named in a description if its levelled departure, from -1 to 1, exceeds this.
 _NOTABLE = 0.35
 
 _EPISODE = ["satellite_id", "started_at", "ended_at", "anomalous_records"]
 
-_SIGNATURE_COLUMNS = (
-    "cluster int, signature int, description string, centre array<double>, "
-    "signature_episodes long, signature_satellites long"
-)
-
 
 def fault_signatures(
     records: DataFrame,
@@ -39,28 +37,23 @@ def fault_signatures(
 ) -> DataFrame:
     """Assign every fault episode to one of at most ``signatures`` kinds, numbered by frequency.
 
-    Each row also has the kind's description, its number of episodes and of satellites, and the
-    episode's ``distance`` from the kind's typical course; a large one marks a novel fault.
+    Clusters that read the same in words are one kind. Each row also has that description, the
+    kind's number of episodes and of satellites, and the episode's ``distance`` from the typical
+    course of its cluster; a large one marks a novel fault.
     """
+    spark = records.sparkSession
     # Spark ML's random start depends on the order of rows, so that is made definite.
     courses = checkpointed(episode_courses(records, thresholds).sortWithinPartitions(*_EPISODE))
-    if courses.isEmpty():
-        assigned, kinds = courses.withColumn("cluster", F.lit(0)), []
-    else:
-        examples = courses.withColumn("features", array_to_vector("course"))
-        model = KMeans(k=signatures, seed=seed, maxIter=15, predictionCol="cluster").fit(examples)
-        assigned = model.transform(examples)
-        kinds = _describe_clusters(assigned, model.clusterCenters())
-    squares = F.zip_with("course", "centre", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    described = F.broadcast(small_table(records.sparkSession, kinds, _SIGNATURE_COLUMNS))
-    return assigned.join(described, "cluster").select(
-        *_EPISODE,
-        "signature",
-        "description",
-        distance.alias("distance"),
-        "signature_episodes",
-        "signature_satellites",
+    described = _clustered(courses, signatures, seed)
+    sizes = described.groupBy("description").agg(F.count("*"), F.count_distinct("satellite_id"))
+    by_frequency = sorted(sizes.collect(), key=lambda size: (-size[1], size[0]))
+    kinds = small_table(
+        spark,
+        [(rank, *size) for rank, size in enumerate(by_frequency)],
+        "signature int, description string, signature_episodes long, signature_satellites long",
+    )
+    return described.join(F.broadcast(kinds), "description").select(
+        *_EPISODE, *kinds.columns, "distance"
     )
 
 
@@ -82,10 +75,11 @@ def episode_courses(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         spread=None,
         where=time.between(first, last),
     )
+    nearer_the_start = seconds_between("started_at", time) <= seconds_between(time, "ended_at")
     phase = (
         F.when(time < F.col("started_at"), "lead_up")
         .when(time > F.col("ended_at"), "aftermath")
-        .when(seconds_between("started_at", time) <= seconds_between(time, "ended_at"), "first_half")
+        .when(nearer_the_start, "first_half")
         .otherwise("second_half")
     )
     phase_means = (
@@ -98,7 +92,7 @@ def episode_courses(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         .groupBy("satellite_id")
         .agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in SENSORS))
     )
-    course = [_departure(name, part) * weight for part, weight in _PHASES.items() for name in SENSORS]
+    course = [_departure(name, part) * _PHASES[part] for part in _PHASES for name in SENSORS]
     lasts = (F.col("anomalous_records") > 1).cast("double")
     episodes = around.withColumn("phase", phase).groupBy(*_EPISODE).agg(*phase_means)
     return join_lookup(episodes, normal, ["satellite_id"], "left", spread="started_at").select(
@@ -132,17 +126,27 @@ def _departure(name: str, phase: str) -> Column:
     mean = F.col(f"{name}_{phase}")
     if phase == "second_half":
         mean = F.coalesce(mean, f"{name}_first_half")
-    centre, spread = F.col(name)[0], F.col(name)[1]
-    return F.zeroifnull(F.tanh((mean - centre) / (spread * _SATURATION + 1e-6)))
+    deviations = (mean - F.col(name)[0]) / F.greatest(F.col(name)[1], F.lit(1e-6))
+    excess = F.greatest(F.abs(deviations) - _ORDINARY, F.lit(0.0))
+    return F.zeroifnull(F.signum(deviations) * F.tanh(excess / _SATURATION))
 
 
-def _describe_clusters(assigned: DataFrame, centres: list[np.ndarray]) -> list[tuple]:
-    sizes = assigned.groupBy("cluster").agg(F.count("*"), F.count_distinct("satellite_id"))
-    by_frequency = sorted(sizes.collect(), key=lambda size: (-size[1], size[0]))
-    return [
-        (cluster, rank, _describe(centres[cluster]), centres[cluster].tolist(), episodes, satellites)
-        for rank, (cluster, episodes, satellites) in enumerate(by_frequency)
-    ]
+def _clustered(courses: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add the ``description`` of each course's nearest k-means centre, and the ``distance``."""
+    if courses.isEmpty():
+        assigned, centres = courses.withColumn("cluster", F.lit(0)), []
+    else:
+        examples = courses.withColumn("features", array_to_vector("course"))
+        model = KMeans(k=count, seed=seed, maxIter=15, predictionCol="cluster").fit(examples)
+        assigned, centres = model.transform(examples), model.clusterCenters()
+    clusters = small_table(
+        courses.sparkSession,
+        [(cluster, _describe(centre), centre.tolist()) for cluster, centre in enumerate(centres)],
+        "cluster int, description string, centre array<double>",
+    )
+    squares = F.zip_with("course", "centre", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return assigned.join(F.broadcast(clusters), "cluster").withColumn("distance", distance)
 
 
 def _describe(centre: np.ndarray) -> str:

@@ -46,9 +46,9 @@ def fit_thermal_model(training: DataFrame, passes: int = 3) -> ThermalModel:
     def refit(scored: DataFrame) -> ThermalModel:
         line = fit_line(scored, inputs, temperature - F.col("offset"), weight)
         # One imaginary record on the line keeps a barely seen satellite near the fleet.
-        offset = F.round(F.sum((temperature - line) * weight) / (F.sum(weight) + 1), LEARNT_DECIMALS)
-        offsets = scored.groupBy("satellite_id").agg(offset.alias("offset"))
-        return ThermalModel(line, checkpointed(offsets))
+        excess = F.sum((temperature - line) * weight) / (F.sum(weight) + 1)
+        offset = F.round(excess, LEARNT_DECIMALS).alias("offset")
+        return ThermalModel(line, checkpointed(scored.groupBy("satellite_id").agg(offset)))
 
     model = refit(training.withColumns({"offset": F.lit(0.0), "residual": F.lit(0.0)}))
     for _ in range(passes - 1):
@@ -57,7 +57,7 @@ def fit_thermal_model(training: DataFrame, passes: int = 3) -> ThermalModel:
 
 
 def thermal_residuals(records: DataFrame, score_from: datetime) -> DataFrame:
-    """Train on the records before ``score_from`` and score the others; no rows if there are none."""
+    """Score the records from ``score_from`` on by a model of the earlier ones, if any exist."""
     is_scored = F.col("timestamp") >= instant(score_from)
     training = records.filter(~is_scored)
     if training.isEmpty():

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Rule, Thresholds
 from skysieve.functions.times import MAX_GAP_SECONDS, seconds_between
 from skysieve.primitives.blocks import with_previous
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import join_as_of
 from skysieve.primitives.shaping import named, stacked
 from skysieve.schema import EVENT
 
@@ -104,17 +104,17 @@ def profile_anomalies(
 ) -> DataFrame:
     """Detect violations of the limits in force for each satellite at the time, with profile_id.
 
-    A profile holds until the satellite's next one. A null limit in it means the default.
+    A profile holds until the satellite's next one; of simultaneous ones the highest id counts.
+    A null limit means the default, never an older profile's limit.
     """
-    succession = Window.partitionBy("satellite_id").orderBy("effective_from", "profile_id")
-    periods = profiles.withColumn("effective_to", F.lead("effective_from").over(succession))
-    time = F.col("timestamp")
-    in_force = (time >= F.col("effective_from")) & (
-        F.isnull("effective_to") | (time < F.col("effective_to"))
+    profile = F.struct("profile_id", *(rule.setting for rule in defaults.rules))
+    changes = (
+        profiles.groupBy("satellite_id", F.col("effective_from").alias("timestamp"))
+        .agg(F.max(profile).alias("profile"))
+        .select(*EVENT, "profile.*")
     )
-    profiled = join_lookup(records, periods, ["satellite_id"], "left", where=in_force)
     limits = {rule: F.coalesce(rule.setting, F.lit(rule.limit)) for rule in defaults.rules}
-    return _violations(profiled, limits, ["profile_id"])
+    return _violations(join_as_of(records, changes), limits, ["profile_id"])
 
 
 def _violations(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.records import varies
 from skysieve.functions.times import instant
 from skysieve.primitives.running import with_ranks
-from skysieve.primitives.shaping import readings, stacked
+from skysieve.primitives.shaping import readings
 from skysieve.schema import SENSORS
 
 _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -36,7 +36,7 @@ def metric_correlations(records: DataFrame) -> DataFrame:
 
 
 def distribution_drift(records: DataFrame, recent_from: datetime) -> DataFrame:
-    """Give the exact Kolmogorov-Smirnov distance between each sensor's earlier and recent values."""
+    """Give the exact Kolmogorov-Smirnov distance of each sensor's recent from earlier values."""
     series = ["satellite_id", "metric"]
     sided = records.withColumn("is_recent", F.col("timestamp") >= instant(recent_from))
     counts = (

@@ -157,6 +157,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def lost_events(lines: DataFrame, stored: DataFrame, as_of: AsOf = None) -> DataFrame:
     """List the events that only invalid lines name and that are not among the stored records."""
+    as_of = instant(as_of)
     id_is_valid, time_is_valid = (field_is_valid(FIELD_BY_NAME[name], as_of) for name in EVENT)
     return (
         judge_lines(lines, as_of)

@@ -130,6 +130,7 @@ def health_rollup(records: DataFrame, satellites: DataFrame) -> DataFrame:
 
 def signal_coverage(records: DataFrame) -> DataFrame:
     """Map link quality over the ground track, in cells named by their south-west corner."""
+    degraded = F.col("weak_count") + F.col("lost_count")
     return (
         enrich(records)
         .groupBy(
@@ -143,7 +144,7 @@ def signal_coverage(records: DataFrame) -> DataFrame:
             F.count_if(F.col("signal_quality") == "LOST").alias("lost_count"),
             F.count_if(F.col("signal_quality") == "WEAK").alias("weak_count"),
         )
-        .withColumn("degraded_share", (F.col("weak_count") + F.col("lost_count")) / F.col("records"))
+        .withColumn("degraded_share", degraded / F.col("records"))
     )
 
 

@@ -212,7 +212,7 @@ def _coverage(windows: DataFrame) -> DataFrame:
         .groupBy(*node)
         .agg(F.count("*").alias("windows"), F.max(F.struct("starts_at", "window_id")).alias("last"))
     )
-    return checkpointed(
+    return (
         cuts.select(*EVENT, "segment", "end")
         .distinct()
         .withColumn("level", level)

@@ -175,5 +175,5 @@ def _clip_in_jobs(counts: DataFrame, deviations: float, max_passes: int) -> Data
         )
         if kept.filter("narrows").isEmpty():
             break
-        bounds = kept.select(*_SERIES, "records", F.col("mean_value").alias("centre"), "low", "high")
+        bounds = kept.withColumn("centre", F.col("mean_value")).select(*bounds.columns)
     return kept.select(*_SERIES, "records", "kept", "mean_value", "stddev_value")

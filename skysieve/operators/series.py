@@ -16,7 +16,7 @@ from skysieve.functions.times import (
     seconds_between,
 )
 from skysieve.primitives.blocks import time_block, with_next
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.running import with_position
 from skysieve.primitives.shaping import named
 from skysieve.schema import EVENT
 from skysieve.session import BLOCK_SECONDS, tuning
@@ -32,6 +32,9 @@ ALLOWED_ERRORS = MappingProxyType(
     {"battery_voltage": 0.1, "cpu_temperature": 5.0, "signal_strength_db": 10.0}
 )
 
+# Lets a reading lie exactly the allowed error from a line despite floating-point error.
+_SLACK = 5e-10
+
 # After this many half-lives a weight is 3e-39, far below the precision of a double.
 _FORGOTTEN_HALF_LIVES = 128
 
@@ -121,7 +124,9 @@ def smooth(
         .select(*block, F.struct(began, *map(total_error, metrics)).alias("error"))
     )
     remaining = decay("error.timestamp", "timestamp")
-    smoothed = {out: F.col(name) + F.col("error")[name] * remaining for name, out in metrics.items()}
+    smoothed = {
+        output: F.col(name) + F.col("error")[name] * remaining for name, output in metrics.items()
+    }
     return afresh.join(corrections, block).select(*EVENT, *named(smoothed))
 
 
@@ -132,30 +137,30 @@ def compress(
 ) -> DataFrame:
     """Keep few readings, such that straight lines between them stay near all the dropped ones.
 
-    The ends of a series and the readings on either side of a silence are always kept. A long
-    series is cut, between time blocks, into chunks of about ``chunk_records``; each cut costs
-    at most two readings that could have been dropped.
+    The ends of a series and the readings on either side of a silence are always kept. A task
+    gets at most ``chunk_records`` consecutive records of a series. Each cut between two chunks
+    keeps at most two readings that could have been dropped.
     """
     allowed_errors = dict(allowed_errors)
-    block = ["satellite_id", "block"]
-    blocked = records.withColumn("block", time_block(records))
-    records_through = F.sum("count").over(Window.partitionBy("satellite_id").orderBy("block"))
-    chunk = F.floor((records_through - F.col("count")) / chunk_records)
-    later_chunks = (
-        blocked.groupBy(*block).count().select(*block, chunk.alias("chunk")).filter("chunk > 0")
-    )
 
-    def thin(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("micros")
-        parts = []
+    def thin(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values("micros")
+        micros, parts = chunk["micros"].to_numpy(), []
         for name, error in allowed_errors.items():
-            kept = series.iloc[_corners(series["micros"].to_numpy(), series[name].to_numpy(), error)]
+            kept = chunk.iloc[_corners(micros, chunk[name].to_numpy(), error)]
             parts.append(kept[["satellite_id", "micros"]].assign(metric=name, value=kept[name]))
         return pd.concat(parts)
 
+    numbered = with_position(
+        records, keys=["satellite_id"], order=["timestamp"], bucket=time_block(records)
+    )
     return (
-        join_lookup(blocked, later_chunks, block, "left")
-        .select("satellite_id", "chunk", F.unix_micros("timestamp").alias("micros"), *allowed_errors)
+        numbered.select(
+            "satellite_id",
+            F.floor(F.col("position") / chunk_records).alias("chunk"),
+            F.unix_micros("timestamp").alias("micros"),
+            *allowed_errors,
+        )
         .groupBy("satellite_id", "chunk")
         .applyInPandas(thin, "satellite_id string, micros long, metric string, value double")
         .select("satellite_id", F.timestamp_micros("micros").alias("timestamp"), "metric", "value")
@@ -180,8 +185,8 @@ def _farthest(micros: np.ndarray, values: np.ndarray, error: float, ahead: int =
     """
     while True:
         run, rise = micros[1:ahead] - micros[0], values[1:ahead] - values[0]
-        lowest = np.maximum.accumulate((rise - error - 5e-10) / run)
-        highest = np.minimum.accumulate((rise + error + 5e-10) / run)
+        lowest = np.maximum.accumulate((rise - error - _SLACK) / run)
+        highest = np.minimum.accumulate((rise + error + _SLACK) / run)
         if ahead >= len(micros) or lowest[-1] > highest[-1]:
             slope = rise / run
             return np.flatnonzero((lowest <= slope) & (slope <= highest))[-1] + 1

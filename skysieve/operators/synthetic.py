@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.draws import Draws, check_probability
 from skysieve.functions.json_values import json_line
 from skysieve.functions.times import MICROS, instant, period_index
-from skysieve.primitives.running import with_running
+from skysieve.primitives.running import with_position
 from skysieve.schema import EVENT, FIELD_NAMES
 from skysieve.session import BLOCK_SECONDS, tuning
 
@@ -109,7 +109,7 @@ def inject_corruption(records: DataFrame, probability: float = 0.01, seed: int =
         return json_line(*(F.lit(value).alias(n) if n == field else n for n in FIELD_NAMES))
 
     corrupt = [
-        F.when(F.col("fault") == fault, line_with(*change)) for fault, change in _CORRUPTIONS.items()
+        F.when(F.col("fault") == name, line_with(*change)) for name, change in _CORRUPTIONS.items()
     ]
     fault = _one_of(Draws(seed, *EVENT), "corruption", probability, list(_CORRUPTIONS))
     raw = F.coalesce(*corrupt, json_line(*FIELD_NAMES))
@@ -150,15 +150,12 @@ def inject_retransmissions(
     check_probability(probability)
     # A bucket holds the whole fleet, so it is much shorter than one satellite's time block.
     bucket_seconds = max(1, tuning(records.sparkSession, BLOCK_SECONDS) // 30)
-    counted = with_running(
-        records.withColumn("_rows", F.lit(1)),
-        F.sum,
-        ["_rows"],
+    numbered = with_position(
+        records,
         keys=[],
         order=["timestamp", "satellite_id"],
         bucket=period_index("timestamp", bucket_seconds),
-    )
-    numbered = counted.withColumn("original", F.col("_rows_so_far") - 1)
+    ).withColumnRenamed("position", "original")
     plan = retransmission_plan(records.sparkSession, records.count(), probability, seed)
     return plan.join(numbered, "original").select("row_index", "is_copy", *records.columns)
 

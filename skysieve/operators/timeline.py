@@ -78,8 +78,10 @@ def reporting_sessions(
 def stuck_sensors(records: DataFrame, min_records: int = 5, min_seconds: int = 600) -> DataFrame:
     """Find the runs in which a sensor repeats exactly one value, unbroken by any silence."""
     runs = equal_runs(records, SENSORS, max_gap_seconds=MAX_GAP_SECONDS, min_records=min_records)
-    return runs.filter(seconds_between("started_at", "ended_at") >= min_seconds).select(
-        "satellite_id", F.col("series").alias("metric"), "started_at", "ended_at", "value", "records"
+    return (
+        runs.filter(seconds_between("started_at", "ended_at") >= min_seconds)
+        .withColumnRenamed("series", "metric")
+        .select("satellite_id", "metric", "started_at", "ended_at", "value", "records")
     )
 
 

@@ -12,7 +12,8 @@ _CHECKED_NUMBERS_SQL = f"""{sql.FIELD_RULES}, numbers AS (
     SELECT *, CASE WHEN value IS NULL THEN 'no_value' WHEN NOT isfinite(value) THEN 'not_finite'
         WHEN value < low THEN 'below' WHEN value > high THEN 'above' END AS problem
     FROM (SELECT DISTINCT * FROM packets)
-        UNPIVOT INCLUDE NULLS (value FOR field IN ({sql.NUMBERS})) JOIN field_rules USING (field))"""
+        UNPIVOT INCLUDE NULLS (value FOR field IN ({sql.NUMBERS}))
+    JOIN field_rules USING (field))"""
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.primitives.blocks import time_block
@@ -49,12 +49,29 @@ def join_lookup(
     return joined.drop("_salt", *renamed.values())
 
 
-def join_as_of(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def join_as_of(facts: DataFrame, changes: DataFrame, few_changes: int = 24) -> DataFrame:
     """Give each fact the columns of its satellite's latest change at or before its timestamp.
 
-    Both sides have satellite_id and timestamp. Facts before the first change get nulls. The two
-    are merged along time instead of being paired, so either may hold any number of rows per key.
+    Both sides have satellite_id and timestamp, which are unique among the changes. Facts before
+    the first change get nulls. If no satellite has more than ``few_changes``, each fact looks
+    through its satellite's where it lies. Otherwise the two sides are merged along time.
     """
+    changes = checkpointed(changes)
+    if changes.groupBy("satellite_id").count().filter(F.col("count") > few_changes).isEmpty():
+        return _look_up_period(facts, changes)
+    return _merge_along_time(facts, changes)
+
+
+def _look_up_period(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    until = F.lead("timestamp").over(Window.partitionBy("satellite_id").orderBy("timestamp"))
+    periods = changes.withColumn("_until", until).withColumnRenamed("timestamp", "_since")
+    time = F.col("timestamp")
+    in_force = (time >= F.col("_since")) & (F.isnull("_until") | (time < F.col("_until")))
+    joined = join_lookup(facts, periods, ["satellite_id"], "left", where=in_force)
+    return joined.drop("_since", "_until")
+
+
+def _merge_along_time(facts: DataFrame, changes: DataFrame) -> DataFrame:
     payload = [name for name in changes.columns if name not in ("satellite_id", "timestamp")]
     packed = changes.select(
         "satellite_id", "timestamp", F.struct("timestamp", *payload).alias("change")

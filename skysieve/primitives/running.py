@@ -56,6 +56,15 @@ def with_running(
     )
 
 
+def with_position(
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], bucket: Column
+) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 0; see `with_running`."""
+    ones = rows.withColumn("_one", F.lit(1))
+    counted = with_running(ones, F.sum, ["_one"], keys=keys, order=order, bucket=bucket)
+    return counted.select(*rows.columns, (F.col("_one_so_far") - 1).alias("position"))
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the ``copies`` of each ``value`` per group. Sensors repeat values, so this is small."""
     return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))

@@ -121,9 +121,10 @@ def _runs_within_blocks(
         .filter("matters")
     )
     in_series = Window.partitionBy("satellite_id", "_block", "series").orderBy("timestamp")
-    end = F.struct("timestamp", "_position", "next_start")
+    here = F.struct("timestamp", "_position", "next_start")
+    end = F.when(F.col("closes"), here).otherwise(F.lead(here).over(in_series))
     return (
-        marks.withColumn("_end", F.when(F.col("closes"), end).otherwise(F.lead(end).over(in_series)))
+        marks.withColumn("_end", end)
         .filter("opens")
         .select(
             "satellite_id",

@@ -1,8 +1,9 @@
 """JSON Lines files: reading them as numbered lines, and writing records to them."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skysieve.functions.json_values import JSON_OPTIONS, json_line
 from skysieve.functions.text import strip_line
@@ -29,13 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan all lines, blank ones included, with the positions that `number_lines` needs."""
-    try:
-        text = spark.read.text(str(path))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"there is no telemetry at {path}") from None
-        raise
-    return with_scan_order(_with_split(text))
+    return with_scan_order(_read_text(spark.read, path))
 
 
 def watch_lines(
@@ -46,7 +41,7 @@ def watch_lines(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_split(reader.text(str(inbox)))
+    return _read_text(reader, inbox)
 
 
 def with_scan_order(lines: DataFrame) -> DataFrame:
@@ -93,7 +88,13 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(str(path))
 
 
-def _with_split(text: DataFrame) -> DataFrame:
+def _read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    try:
+        text = reader.text(str(path), recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"there is no telemetry at {path}") from None
+        raise
     # Spark gives names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(

@@ -115,8 +115,8 @@ class StoredTable:
         folders = {day: current.folders[day] for day in current.folders.keys() - set(drop_days)}
         for day, added in staged.folders.items():
             folders[day] = folders.get(day, []) + added
-        new_columns = [column for column in staged.schema if column.name not in current.schema.names]
-        self._publish(current, StructType(current.schema.fields + new_columns), folders, notes)
+        new = [column for column in staged.schema if column.name not in current.schema.names]
+        self._publish(current, StructType(current.schema.fields + new), folders, notes)
 
     def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
         """Add rows."""

@@ -80,6 +80,5 @@ def with_as_of(stream: DataFrame, as_of: AsOf) -> DataFrame:
 
 def earliest(rows: DataFrame, time: Column | str) -> Row | None:
     """Find the least ``time`` as its ISO ``day`` and its Unix ``micros``; None without rows."""
-    least = F.min(time)
-    found = rows.agg(utc_day(least).cast("string").alias("day"), F.unix_micros(least).alias("micros"))
-    return found.dropna().first()
+    day, micros = utc_day(F.min(time)).cast("string"), F.unix_micros(F.min(time))
+    return rows.agg(day.alias("day"), micros.alias("micros")).dropna().first()

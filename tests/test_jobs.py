@@ -36,7 +36,7 @@ def correction(correction_id, issued, change_type, seconds=0, **changes):
 def test_the_first_valid_line_of_an_event_wins_across_files(spark, tmp_path):
     resent = line(timestamp="2025-03-01T09:00:00+09:00", latitude=3.0)
     write_feed(tmp_path / "b.jsonl", [resent, line(60), "{oops"])
-    write_feed(tmp_path / "a.jsonl", [line(latitude=200), "", line(latitude=1.0), line(latitude=2.0)])
+    write_feed(tmp_path / "a.jsonl", [line(latitude=200), "", line(latitude=1), line(latitude=2)])
     feed = ingest(spark, tmp_path)
     assert_rows(
         feed.records().select(*FEED_ORDER, "timestamp", "latitude"),
@@ -175,7 +175,8 @@ def test_retention_survives_a_stop_and_takes_late_records(spark, store):
     assert [retention.archive_old_records(store) for _ in range(2)] == [["2025-03-01"], []]
     assert_rows(voltages(), [(at(DAY - 3_600), 1, 8.0, 8.0, 8.0)])
 
-    store.telemetry.append(enrich(frame(spark, "telemetry", [record(DAY - 9, battery_voltage=7.0)])))
+    straggler = record(DAY - 9, battery_voltage=7.0)
+    store.telemetry.append(enrich(frame(spark, "telemetry", [straggler])))
     retention.archive_old_records(store)
     assert_rows(voltages(), [(at(DAY - 3_600), 2, 7.0, 7.5, 8.0)])
     assert_rows(stored(store), recent)

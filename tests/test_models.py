@@ -65,8 +65,9 @@ def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir
 
 def test_the_thermal_model_beats_the_median_without_seeing_scored_temperatures(records):
     scored = rows_of(thermal.thermal_residuals(records, SCORE_FROM))
-    median = records.filter(F.col("timestamp") < SCORE_FROM).agg(F.median("cpu_temperature")).first()
-    naive = np.median([abs(row["cpu_temperature"] - median[0]) for row in scored])
+    training = records.filter(F.col("timestamp") < SCORE_FROM)
+    median = training.agg(F.median("cpu_temperature")).first()[0]
+    naive = np.median([abs(row["cpu_temperature"] - median) for row in scored])
     assert len(scored) == records.filter(F.col("timestamp") >= SCORE_FROM).count()
     assert np.median([abs(row["residual"]) for row in scored]) < 0.5 * naive
 
@@ -81,7 +82,7 @@ def test_the_thermal_model_scores_an_unseen_satellite(spark):
     assert_rows(thermal.thermal_residuals(records, at(9)), [("SAT-002", at(9), 50.0, 41.0, 9.0)])
 
 
-def test_the_fault_classifier_ranks_held_out_verdicts_without_seeing_them(spark, sample_dir, records):
+def test_the_classifier_ranks_held_out_verdicts_without_seeing_them(spark, sample_dir, records):
     reviews = read_table(spark, sample_dir, "reviews")
     scored = rows_of(risk.fault_probabilities(records, reviews, SCORE_FROM))
     assert area_under_curve(scored, "verdict", "fault_probability") > 0.87
@@ -133,7 +134,8 @@ def test_modes_with_few_or_dependent_readings_have_no_model(spark):
 
 def test_regimes_are_tight_settled_and_reproducible(records, sample_dir):
     assigned = rows_of(regimes.operating_regimes(records))
-    rows = pd.DataFrame(read_rows(sample_dir, "telemetry")).merge(pd.DataFrame(assigned), how="left")
+    rows = pd.DataFrame(read_rows(sample_dir, "telemetry"))
+    rows = rows.merge(pd.DataFrame(assigned), how="left")
     points = (rows[SENSORS] - rows[SENSORS].mean()) / rows[SENSORS].std(ddof=0)
     means = points.groupby(rows.regime).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)

@@ -75,7 +75,8 @@ def test_a_detector_with_another_output_is_refused(spark, spoil, message):
 
 
 def test_a_nan_is_found_although_parquet_statistics_hide_it(spark, tmp_path):
-    write_table(tmp_path / "packets.parquet", "packets", [packet(1), packet(2, latitude=float("nan"))])
+    packets = [packet(1), packet(2, latitude=float("nan"))]
+    write_table(tmp_path / "packets.parquet", "packets", packets)
     assert_rows(check_ranges(spark, tmp_path), [(2, "latitude", "not_finite", None, None)])
 
 

@@ -10,10 +10,11 @@ from skysieve.operators.dedup import trusted_packets
 from skysieve.operators.validation import judge_lines, valid_lines
 from skysieve.plans import anomalies, fleet, series, statistics
 from skysieve.primitives.blocks import suitable_block_seconds
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import join_as_of, join_lookup
 from skysieve.session import BROADCAST_ROWS, setting
 from skysieve.sources.tables import read_table
-from tests.builders import frame, record
+from tests.builders import at, frame, record
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -81,6 +82,18 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark):
     assert sum(sizes) == 4_000 and max(sizes) < 1_000
 
 
+@pytest.mark.parametrize("few_changes, is_shuffled", [(2, False), (1, True)])
+def test_both_ways_of_joining_as_of_agree(spark, plan_of, few_changes, is_shuffled):
+    facts = frame(spark, "telemetry", map(record, [9, 10, 89_999, 90_000])).drop("latitude")
+    changes = frame(spark, "telemetry", [record(10, latitude=1.0), record(90_000, latitude=None)])
+    joined = join_as_of(facts, changes.select("satellite_id", "timestamp", "latitude"), few_changes)
+    assert (shuffles(plan_of(joined)) > 0) == is_shuffled
+    assert_rows(
+        joined.select("timestamp", "latitude"),
+        [(at(9), None), (at(10), 1.0), (at(89_999), 1.0), (at(90_000), None)],
+    )
+
+
 def test_dense_feeds_get_narrow_blocks(spark):
     records = frame(spark, "telemetry", map(record, range(4_000)))
     assert [suitable_block_seconds(records, size) for size in (100, 10**6)] == [100, 3_600]

@@ -66,7 +66,8 @@ def test_smoothing(spark, records, fleet, block_seconds):
         smoothed = dict.fromkeys(series.SMOOTHED, 0.0)
         for before, row in pairwise([None, *rows]):
             weight = 0.5 ** (elapsed(before, row) / 600) if before else 0.0
-            smoothed = {name: weight * old + (1 - weight) * row[name] for name, old in smoothed.items()}
+            for name in smoothed:
+                smoothed[name] = weight * smoothed[name] + (1 - weight) * row[name]
             expected.append((satellite_id, row["timestamp"], *smoothed.values()))
     with setting(spark, BLOCK_SECONDS, block_seconds):
         assert_rows(series.smooth(records), expected)
@@ -148,11 +149,12 @@ def assert_faithful_and_lean(compressed, fleet):
     kept = {tuple(row.values()) for row in compressed}
     total, spare = Counter(), Counter()
     for (name, rows), metric in product(fleet.items(), series.ALLOWED_ERRORS):
-        places = [i for i, r in enumerate(rows) if (name, r["timestamp"], metric, r[metric]) in kept]
+        places = np.flatnonzero([(name, r["timestamp"], metric, r[metric]) in kept for r in rows])
         assert (places[0], places[-1]) == (0, len(rows) - 1)
         assert all(bridgeable(rows[a : b + 1], metric) for a, b in pairwise(places))
         total[metric] += len(places)
-        spare[metric] += sum(bridgeable(rows[a : b + 1], metric) for a, b in zip(places, places[2:]))
+        for before, after in zip(places, places[2:]):
+            spare[metric] += bridgeable(rows[before : after + 1], metric)
     assert total.total() == len(compressed)
     assert all(spare[metric] <= total[metric] / 4 for metric in total)
 
@@ -213,7 +215,8 @@ def test_the_sample_is_fair_weighted_and_reproducible(records, fleet):
     assert draws.keys() == strata.keys()
     surplus_of_early = 0.0
     for stratum, rows in strata.items():
-        times, drawn = [row["timestamp"] for row in rows], {row["timestamp"] for row in draws[stratum]}
+        times = [row["timestamp"] for row in rows]
+        drawn = {row["timestamp"] for row in draws[stratum]}
         assert len(drawn & set(times)) == len(draws[stratum]) == min(20, len(rows))
         assert sum(row["weight"] for row in draws[stratum]) == pytest.approx(len(rows))
         early = set(times[: len(times) // 2])

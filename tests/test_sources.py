@@ -33,9 +33,9 @@ def test_lines_are_numbered_and_stripped(spark, tmp_path):
 
 
 def test_numbers_hold_however_a_file_is_split(spark, tmp_path):
-    texts = ["" if n % 7 == 0 else f"{n} {'x' * (9_000 if n % 500 == 0 else 3)}" for n in range(3_000)]
+    texts = [f"{n} {'x' * (3 if n % 500 else 9_000)}" if n % 7 else "" for n in range(3_000)]
     for name in "ab":
-        write_feed(tmp_path / name, texts)
+        write_feed(tmp_path / f"station {name}" / name, texts)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 4_096):
         assert scan_lines(spark, tmp_path).select("split_start").distinct().count() > 5
         lines = read_lines(spark, tmp_path)
@@ -88,7 +88,8 @@ def test_a_table_is_missing_until_loaded(store):
 
 
 def test_failed_and_empty_loads_keep_the_table(spark, store):
-    old, new = frame(spark, "telemetry", [record(0), record(1)]), frame(spark, "telemetry", [record(2)])
+    old = frame(spark, "telemetry", [record(0), record(1)])
+    new = frame(spark, "telemetry", [record(2)])
     assert store.telemetry.replace(old) == 2
     earlier_reader = store.telemetry.read()
     with pytest.raises(Exception, match="broken"):

@@ -92,8 +92,9 @@ def test_an_anomaly_is_raised_once(deliver, store):
 
 
 def test_windows_add_up_and_late_packets_are_set_aside(deliver, store):
+    first = [packet(1, 899)]
     second = [packet(2, 900, 7_200, battery_voltage=7.0), packet(3, 901, 7_200.000001)]
-    deliver(downlink.start_window_health, [[packet(1, 899)], second], stop_at="window_health_packets")
+    deliver(downlink.start_window_health, [first, second], stop_at="window_health_packets")
     assert_rows(
         store.table("window_health").read().select("window_start", "avg_battery_voltage"),
         [(at(-2_700), 8.0), (at(-1_800), 7.5), (at(-900), 7.5), (at(0), 7.5), (at(900), 7.0)],
@@ -110,7 +111,8 @@ def test_old_resent_and_future_packets_never_overwrite_the_status(deliver, store
 
 def test_station_counts_are_not_doubled_by_a_restart(deliver, store):
     invalid = packet(2, 0, latitude=None)
-    batches = [[packet(1), packet(1), invalid], [invalid, packet(3, 0, 70), packet(4, -9_000, 9_100)]]
+    late = packet(4, -9_000, 9_100)
+    batches = [[packet(1), packet(1), invalid], [invalid, packet(3, 0, 70), late]]
     deliver(downlink.start_quality_monitor, batches, stop_at="station_quality_packets")
     assert_rows(store.table("station_quality").read(), [("north", at(0), 6, 2, 2, 2, 1)])
 

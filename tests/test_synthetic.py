@@ -137,8 +137,9 @@ def test_a_line_is_valid_exactly_if_no_corruption_was_injected(records, original
 
 @pytest.mark.parametrize("probability", [0, 0.01, 0.995, 1])
 def test_a_copy_repeats_the_nearest_earlier_original(spark, small_dir, probability):
-    in_order = sorted(read_rows(small_dir, "telemetry"), key=itemgetter("timestamp", "satellite_id"))
-    result = synthetic.inject_retransmissions(read_table(spark, small_dir, "telemetry"), probability)
+    records = read_table(spark, small_dir, "telemetry")
+    in_order = rows_of(records.orderBy("timestamp", "satellite_id"))
+    result = synthetic.inject_retransmissions(records, probability)
     rows, expected = rows_of(result.orderBy("row_index")), None
     assert_share((row["is_copy"] for row in rows), probability)
     for index, (row, own) in enumerate(zip(rows, in_order, strict=True)):

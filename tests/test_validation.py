@@ -25,7 +25,8 @@ def assert_agrees_with_plain_python(spark, texts, repair=False):
             expected = {"verdict": "valid", **judge(text, repair)} if text.strip() else {}
         except Rejection as rejection:
             field, code = rejection.args
-            expected = dict(verdict="invalid", reason_field=field, reason_code=code, raw=text.strip())
+            reason = {"reason_field": field, "reason_code": code}
+            expected = {"verdict": "invalid", "raw": text.strip(), **reason}
         expected.setdefault("verdict", "blank")
         assert {name: result[name] for name in expected} == expected, text
 
@@ -50,7 +51,8 @@ def test_randomly_damaged_lines_agree_with_plain_python(spark):
 
 
 def test_delivered_lines_agree_with_plain_python(spark, sample_dir):
-    assert_agrees_with_plain_python(spark, [row["raw"] for row in read_rows(sample_dir, "raw_lines")])
+    delivered = read_rows(sample_dir, "raw_lines")
+    assert_agrees_with_plain_python(spark, [row["raw"] for row in delivered])
 
 
 def test_only_the_first_fault_in_field_order_is_reported(spark):
