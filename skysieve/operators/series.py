@@ -133,7 +133,7 @@ def smooth(
 def compress(
     records: DataFrame,
     allowed_errors: Mapping[str, float] = ALLOWED_ERRORS,
-    chunk_records: int = 250_000,
+    chunk_records: int = 50_000,
 ) -> DataFrame:
     """Keep few readings, such that straight lines between them stay near all the dropped ones.
 

@@ -96,8 +96,10 @@ def threshold_sweep(
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    # The limits are added once more by themselves, so that each has a row even without records.
     return (
-        limits.join(counts, "metric", "left")
+        counts.join(F.broadcast(limits), "metric")
+        .unionByName(limits, allowMissingColumns=True)
         .groupBy("metric", "step", "threshold")
         .agg(
             total(violates).alias("anomalies"),

@@ -159,7 +159,7 @@ def assert_faithful_and_lean(compressed, fleet):
     assert all(spare[metric] <= total[metric] / 4 for metric in total)
 
 
-@pytest.mark.parametrize("chunk_records", [200, 250_000])
+@pytest.mark.parametrize("chunk_records", [200, 50_000])
 def test_compression(records, fleet, chunk_records):
     assert_faithful_and_lean(rows_of(series.compress(records, chunk_records=chunk_records)), fleet)
 
