@@ -7,7 +7,7 @@ from skysieve.functions.times import utc_day
 from skysieve.functions.validity import REASON, AsOf, fault, first_fault
 from skysieve.operators.dedup import first_per_event
 from skysieve.operators.fleet import daily_summary, enrich
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import EVENT, FIELD_NAMES
 from skysieve.session import checkpointed
 from skysieve.sources.store import Store, StoredTable
@@ -46,14 +46,15 @@ def apply_corrections(store: Store, corrections: DataFrame, as_of: AsOf = None)
     latest_first = [F.desc("issued_at"), F.desc("correction_id")]
     ledger.replace_days(days, first_per_event(contenders, latest_first))
 
-    winners = ledger.read(days).join(usable.select(*EVENT).distinct(), EVENT, "left_semi")
-    upserts = winners.filter(F.col("change_type") == "UPSERT").select(*FIELD_NAMES, "correction_id")
-    merged = enrich(upserts)
+    events = Lookup(usable.select(*EVENT).distinct())
+    upserts = ledger.read(days).filter(F.col("change_type") == "UPSERT")
+    winning = join_lookup(upserts, events, EVENT, "left_semi", spread=None)
+    merged = enrich(winning.select(*FIELD_NAMES, "correction_id"))
     if table.exists():
-        untouched = table.read(days).join(winners, EVENT, "left_anti")
+        untouched = join_lookup(table.read(days), events, EVENT, "left_anti", spread=None)
         merged = untouched.unionByName(merged, allowMissingColumns=True)
     table.replace_days(days, merged)
-    return winners.select(*EVENT)
+    return events.rows
 
 
 def daily_summary_table(store: Store) -> StoredTable:
@@ -74,11 +75,11 @@ def refresh_daily_summary(store: Store, changed_events: DataFrame) -> None:
     """
     summary = daily_summary_table(store)
     day = utc_day("timestamp").alias("day")
-    touched = checkpointed(changed_events.select("satellite_id", day).distinct())
-    days = summary.days_of(touched)
+    touched = Lookup(changed_events.select("satellite_id", day).distinct())
+    days = summary.days_of(touched.rows)
     records = store.telemetry.read(days).select("*", day)
     renewed = daily_summary(join_lookup(records, touched, _SATELLITE_DAY, "left_semi"))
-    others = summary.read(days).join(touched, _SATELLITE_DAY, "left_anti")
+    others = summary.read(days).join(touched.rows, _SATELLITE_DAY, "left_anti")
     summary.replace_days(days, others.unionByName(renewed.withColumn("refreshed", F.lit(True))))
 
 

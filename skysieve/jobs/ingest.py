@@ -11,9 +11,9 @@ from skysieve.functions.times import period_start
 from skysieve.functions.validity import AsOf
 from skysieve.operators.dedup import first_per_event
 from skysieve.operators.validation import has_verdict, judge_lines, rejected_lines, valid_lines
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import EVENT, FIELD_NAMES
-from skysieve.sources.jsonl import SCAN_ORDER, number_lines, scan_lines
+from skysieve.sources.jsonl import SCAN_ORDER, number_lines, scan_lines, split_offsets
 from skysieve.sources.parquet import saved
 from skysieve.sources.store import StoredTable
 
@@ -42,7 +42,7 @@ class Ingested:
         Events that the table ``unless_in`` already holds are left out.
         """
         first = first_new_per_event(valid_lines(self.judged), SCAN_ORDER, unless_in)
-        return number_lines(first, self.judged)
+        return number_lines(first, self._offsets)
 
     def bare_records(self) -> DataFrame:
         """Give the twelve fields of `records`, without the cost of numbering their lines."""
@@ -50,7 +50,7 @@ class Ingested:
 
     def rejected(self) -> DataFrame:
         """Give the invalid lines with file, line number, first reason and stripped text."""
-        return number_lines(rejected_lines(self.judged), self.judged)
+        return number_lines(rejected_lines(self.judged), self._offsets)
 
     def has_records(self) -> bool:
         """Tell whether any line is valid."""
@@ -62,6 +62,10 @@ class Ingested:
         received, invalid = self._tally
         return LineCounts(received, kept, invalid, received - invalid - kept)
 
+    @cached_property
+    def _offsets(self) -> Lookup:
+        return split_offsets(self.judged)
+
     @cached_property
     def _tally(self) -> Row:
         return self.judged.agg(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from skysieve.functions.times import instant
 from skysieve.models.linear import LEARNT_DECIMALS, fit_line, mode_indicators
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import EVENT, SENSORS
-from skysieve.session import checkpointed
 
 # A record that misses the model by this many degrees counts half in the next fit.
 _HALF_WEIGHT_DEGREES = 5.0
@@ -21,7 +20,7 @@ class ThermalModel:
     """A line shared by the fleet, plus an ``offset`` for each satellite seen in training."""
 
     line: Column
-    offsets: DataFrame
+    offsets: Lookup
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add the satellite's offset, expected_temperature and the reading's residual from it."""
@@ -48,7 +47,7 @@ def fit_thermal_model(training: DataFrame, passes: int = 3) -> ThermalModel:
         # One imaginary record on the line keeps a barely seen satellite near the fleet.
         excess = F.sum((temperature - line) * weight) / (F.sum(weight) + 1)
         offset = F.round(excess, LEARNT_DECIMALS).alias("offset")
-        return ThermalModel(line, checkpointed(scored.groupBy("satellite_id").agg(offset)))
+        return ThermalModel(line, Lookup(scored.groupBy("satellite_id").agg(offset)))
 
     model = refit(training.withColumns({"offset": F.lit(0.0), "residual": F.lit(0.0)}))
     for _ in range(passes - 1):

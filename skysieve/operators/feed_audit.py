@@ -16,7 +16,7 @@ from skysieve.operators.parsing import (
     with_typed_fields,
 )
 from skysieve.operators.validation import has_verdict, judge_lines
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import EVENT, FEED_ORDER, FIELD_BY_NAME, FIELD_NAMES, NUMBERS, OBSERVED
 from skysieve.session import checkpointed
 
@@ -159,7 +159,7 @@ def lost_events(lines: DataFrame, stored: DataFrame, as_of: AsOf = None) -> Data
     """List the events that only invalid lines name and that are not among the stored records."""
     as_of = instant(as_of)
     id_is_valid, time_is_valid = (field_is_valid(FIELD_BY_NAME[name], as_of) for name in EVENT)
-    return (
+    candidates = Lookup(
         judge_lines(lines, as_of)
         .filter(id_is_valid & time_is_valid)
         .groupBy(*EVENT)
@@ -169,9 +169,11 @@ def lost_events(lines: DataFrame, stored: DataFrame, as_of: AsOf = None) -> Data
             F.min(F.when(has_verdict("invalid"), F.struct(*FEED_ORDER))).alias("first"),
         )
         .filter("always_invalid")
-        .join(stored, EVENT, "left_anti")
         .select(*EVENT, "attempts", "first.*")
     )
+    # An anti join would shuffle every stored key, so the few that matter are picked out first.
+    known = join_lookup(stored.select(*EVENT), candidates, EVENT, "left_semi", spread=None)
+    return candidates.rows.join(known, EVENT, "left_anti")
 
 
 def load_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.thresholds import MONITORED
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.primitives.running import median_of_ranks, value_counts, with_ranks
 from skysieve.primitives.shaping import readings, stacked
 from skysieve.primitives.trailing import moments_of, with_trailing
@@ -110,8 +110,8 @@ def clipped_limits(
     finished inside one task; one with more than ``values_per_task`` takes a Spark job per pass.
     """
     counts = checkpointed(value_counts(readings(records, ["satellite_id"], metrics), _SERIES))
-    large = counts.groupBy(*_SERIES).count().filter(F.col("count") > values_per_task)
-    if large.isEmpty():
+    large = Lookup(counts.groupBy(*_SERIES).count().filter(F.col("count") > values_per_task))
+    if not large.size:
         kept = _clip_in_tasks(counts, deviations, max_passes)
     else:
         few = join_lookup(counts, large, _SERIES, "left_anti", spread="value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.draws import Draws
 from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Rule, Thresholds
 from skysieve.operators.dedup import first_per_event
+from skysieve.primitives.joins import join_lookup
 from skysieve.primitives.shaping import small_table, stacked
 from skysieve.schema import EVENT
 
@@ -26,7 +27,8 @@ def with_verdict(records: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add ``verdict``, the latest decided review of each record, or null if it has none."""
     decided = reviews.filter(F.isnotnull("is_fault"))
     latest = first_per_event(decided, [F.desc("reviewed_at"), F.desc("review_id")])
-    return records.join(latest.select(*EVENT, F.col("is_fault").alias("verdict")), EVENT, "left")
+    verdicts = latest.select(*EVENT, F.col("is_fault").alias("verdict"))
+    return join_lookup(records, verdicts, EVENT, "left", spread=None)
 
 
 def review_sample(

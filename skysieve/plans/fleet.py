@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skysieve.operators import fleet
 from skysieve.operators.anomalies import threshold_anomalies
 from skysieve.plans import shared_sql as sql
+from skysieve.schema import EVENT
 from skysieve.sources.tables import read_table
 
 
@@ -16,6 +17,44 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_SQL = f"SELECT *, {sql.LABELS} FROM telemetry"
 
 
+def battery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every record's battery label beside the two readings that decide it."""
+    readings = ["battery_voltage", "battery_temperature"]
+    return enrich(spark, data_dir).select(*EVENT, *readings, "battery_health")
+
+
+BATTERY_HEALTH_SQL = f"""
+SELECT satellite_id, timestamp, battery_voltage, battery_temperature, battery_health
+FROM ({ENRICH_SQL})"""
+
+
+def thermal_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every record's thermal label beside its CPU temperature."""
+    return enrich(spark, data_dir).select(*EVENT, "cpu_temperature", "thermal_status")
+
+
+THERMAL_STATUS_SQL = f"""
+SELECT satellite_id, timestamp, cpu_temperature, thermal_status FROM ({ENRICH_SQL})"""
+
+
+def signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every record's link label beside its signal strength."""
+    return enrich(spark, data_dir).select(*EVENT, "signal_strength_db", "signal_quality")
+
+
+SIGNAL_QUALITY_SQL = f"""
+SELECT satellite_id, timestamp, signal_strength_db, signal_quality FROM ({ENRICH_SQL})"""
+
+
+def attitude_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every record whether the satellite pointed steadily, beside its pointing error."""
+    return enrich(spark, data_dir).select(*EVENT, "attitude_error_deg", "attitude_stable")
+
+
+ATTITUDE_STABLE_SQL = f"""
+SELECT satellite_id, timestamp, attitude_error_deg, attitude_stable FROM ({ENRICH_SQL})"""
+
+
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each satellite's record count, mean voltage, hottest CPU and degraded-signal count."""
     return fleet.fleet_summary(read_table(spark, data_dir, "telemetry"))

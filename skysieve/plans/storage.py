@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skysieve.functions.health import LABELS
 from skysieve.jobs import corrections, publish, replay, retention
@@ -63,6 +64,22 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_PARQUET_SQL = f"SELECT *, {sql.LABELS} FROM telemetry"
 
 
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored table, and read it back as another session would: by folder and name."""
+    return Store(spark, loaded_store(spark, data_dir).folder).table("telemetry").read()
+
+
+SCAN_TABLE_SQL = SINK_PARQUET_SQL
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that the stored table holds after a load."""
+    return scan_table(spark, data_dir).agg(F.count("*").alias("row_count"))
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM telemetry"
+
+
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether a store is loaded, and its row count, before and after the first load."""
     store, records = new_store(spark), read_table(spark, data_dir, "telemetry")

@@ -19,33 +19,42 @@ def salt(spread: Column | str) -> Column:
     return F.pmod(F.hash(spread), F.lit(SALTS))
 
 
+class Lookup:
+    """A narrow table with few rows per key, computed and counted once for any number of joins."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = checkpointed(rows)
+        self.size = self.rows.count()
+
+
 def join_lookup(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: Lookup | DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
     spread: Column | str | None = "timestamp",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join facts to a narrow table with few rows per key, without piling up a hot key.
+    """Join facts to a lookup without piling up a hot key.
 
-    The lookup is computed once and counted. If it is small it is broadcast and the facts stay
-    where they are. Otherwise the facts of each key are dealt out by ``spread`` and the lookup
-    is repeated for each share; pass None if no key can be hot. ``how`` is an inner or left kind
-    of join, and ``where`` a further join condition.
+    A lookup whose count is small is broadcast, and the facts stay where they are. Otherwise the
+    facts of each key are dealt out by ``spread`` and the lookup is repeated for each share; pass
+    None if no key can be hot. ``how`` is an inner or left kind of join, and ``where`` a further
+    join condition.
     """
-    lookup = checkpointed(lookup)
-    if lookup.count() <= tuning(facts.sparkSession, BROADCAST_ROWS):
-        lookup = F.broadcast(lookup)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup(lookup)
+    entries = lookup.rows
+    if lookup.size <= tuning(facts.sparkSession, BROADCAST_ROWS):
+        entries = F.broadcast(entries)
     elif spread is not None:
         facts = facts.withColumn("_salt", salt(spread))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = reduce(and_, (F.col(key) == F.col(other) for key, other in renamed.items()))
     condition = matches if where is None else matches & where
-    joined = facts.join(lookup.withColumnsRenamed(renamed), condition, how)
+    joined = facts.join(entries.withColumnsRenamed(renamed), condition, how)
     return joined.drop("_salt", *renamed.values())
 
 

@@ -25,6 +25,10 @@ class Folder:
         """List the entries that match a glob, in order; none if the folder is missing."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """Count the entries that match a glob, without fetching them."""
+        return len(self._matching(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """Name the last entry that matches a glob, without fetching the others."""
         entries = self._matching(pattern)
@@ -61,9 +65,8 @@ def check_overwritable(spark: SparkSession, path: str) -> None:
     folder = Folder(spark, path)
     if folder.file_system.isFile(folder.path):
         raise FileExistsError(f"{path} is a file, but output is written as a folder")
-    foreign = [name for name in folder.names() if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
+    if folder.count("[!_.]*") > folder.count("part-*"):
+        raise FileExistsError(f"{path} holds files that are not earlier output")
 
 
 @contextmanager

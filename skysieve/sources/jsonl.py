@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from skysieve.functions.json_values import JSON_OPTIONS, json_line
 from skysieve.functions.text import strip_line
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import FIELD_NAMES, RECORD_SCHEMA
 from skysieve.sources.folders import check_overwritable
 from skysieve.sources.parquet import saved
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Blank lines use up a number but are left out.
     """
     lines = saved(scan_lines(spark, path))
-    return number_lines(lines.filter(F.col("raw") != ""), lines)
+    return number_lines(lines.filter(F.col("raw") != ""), split_offsets(lines))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,19 +49,27 @@ def with_scan_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("scan_order", F.monotonically_increasing_id())
 
 
-def number_lines(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Replace the scan positions of some of ``all_lines`` by a line_number counted from 1.
+def split_offsets(all_lines: DataFrame) -> Lookup:
+    """Work out what turns the scan order of each split into line numbers.
 
     A line's number is its place in its split plus the sizes of the file's earlier splits, so
-    a large file is numbered by as many tasks as read it. Both arguments must come from one
-    saved scan, because a second scan might split the files differently.
+    a large file is numbered by as many tasks as read it.
     """
     splits = all_lines.groupBy(*_SPLIT).agg(
         F.min("scan_order").alias("first"), F.count("*").alias("size")
     )
     lines_through = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offset = (lines_through - F.col("size") - F.col("first") + 1).alias("offset")
-    return join_lookup(lines, splits.select(*_SPLIT, offset), _SPLIT, spread=None).select(
+    offset = lines_through - F.col("size") - F.col("first") + 1
+    return Lookup(splits.select(*_SPLIT, offset.alias("offset")))
+
+
+def number_lines(lines: DataFrame, offsets: Lookup) -> DataFrame:
+    """Replace the scan positions of some lines by a line_number counted from 1.
+
+    The lines and their `split_offsets` must come from one saved scan, because a second scan
+    might split the files differently.
+    """
+    return join_lookup(lines, offsets, _SPLIT, spread=None).select(
         "source_file",
         (F.col("scan_order") + F.col("offset")).alias("line_number"),
         *(name for name in lines.columns if name not in SCAN_ORDER),
@@ -96,9 +104,10 @@ def _read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
             raise FileNotFoundError(f"there is no telemetry at {path}") from None
         raise
     # Spark gives names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return text.select(
-        name.alias("source_file"),
+        F.when(name.contains("%"), decoded).otherwise(name).alias("source_file"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         strip_line(F.col("value")).alias("raw"),

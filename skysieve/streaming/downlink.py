@@ -11,7 +11,7 @@ from skysieve.functions.validity import AsOf
 from skysieve.operators.anomalies import threshold_anomalies
 from skysieve.operators.fleet import enrich
 from skysieve.operators.safety import safe_mode_responses, thermal_alarms
-from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.session import checkpointed
 from skysieve.sources.store import Store
 from skysieve.streaming.batches import Batch, earliest, start_job, with_as_of
@@ -136,31 +136,21 @@ def start_thermal_alarms(
     """
     table = store.table("thermal_alarms", "cleared_at")
 
-    def earliest_per_satellite(rows: DataFrame) -> DataFrame:
-        return checkpointed(rows.groupBy("satellite_id").agg(F.min("since").alias("since")))
-
     def update(batch: TrustedBatch) -> None:
         new = batch.fresh.filter(~is_late()).withColumnRenamed("timestamp", "since")
-        restarts = earliest_per_satellite(new)
-        start = earliest(restarts, "since")
-        days, settled = table.days(start.day) if start else [], None
-        if days:
-            known = join_lookup(
-                table.read(days), restarts, ["satellite_id"], "left", spread="raised_at"
-            )
-            is_settled = F.isnull("since") | (F.col("cleared_at") < F.col("since")).eqNullSafe(True)
-            settled = known.filter(is_settled).drop("since")
-            carried = known.filter(~is_settled).select("satellite_id", "raised_at")
-            restarts = earliest_per_satellite(restarts.union(carried))
-            start = earliest(restarts, "since")
-        followed = join_lookup(
-            batch.on_time_since(start),
-            restarts,
-            ["satellite_id"],
-            where=F.col("timestamp") >= F.col("since"),
-        )
-        alarms = thermal_alarms(followed)
-        batch.replace_days(table, days, alarms.unionByName(settled) if days else alarms)
+        restarts = _earliest_per_satellite(new)
+        start = earliest(restarts.rows, "since")
+        days = table.days(start.day) if start else []
+        if not days:
+            batch.append(table, _alarms_since(batch, restarts))
+            return
+        stored = table.read(days)
+        known = join_lookup(stored, restarts, ["satellite_id"], "left", spread="raised_at")
+        is_settled = F.isnull("since") | (F.col("cleared_at") < F.col("since")).eqNullSafe(True)
+        settled = known.filter(is_settled).drop("since")
+        carried = known.filter(~is_settled).select("satellite_id", "raised_at")
+        redone = _alarms_since(batch, _earliest_per_satellite(restarts.rows.union(carried)))
+        batch.replace_days(table, days, redone.unionByName(settled))
 
     return start_trusted_job(packets, store, "thermal_alarms", update, as_of, every)
 
@@ -188,3 +178,14 @@ def start_safe_mode_responses(
         batch.replace_days(table, days, responses)
 
     return start_trusted_job(packets, store, "safe_mode_responses", update, as_of, every)
+
+
+def _earliest_per_satellite(rows: DataFrame) -> Lookup:
+    return Lookup(rows.groupBy("satellite_id").agg(F.min("since").alias("since")))
+
+
+def _alarms_since(batch: TrustedBatch, restarts: Lookup) -> DataFrame:
+    """Follow each satellite of ``restarts`` from its time ``since``, at which no alarm is open."""
+    recent = batch.on_time_since(earliest(restarts.rows, "since"))
+    is_followed = F.col("timestamp") >= F.col("since")
+    return thermal_alarms(join_lookup(recent, restarts, ["satellite_id"], where=is_followed))

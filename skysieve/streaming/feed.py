@@ -32,6 +32,9 @@ def start_ingest(
     Stored rows never change, and an event of any age is accepted once. The table itself is the
     memory of what was seen, so there is no watermark and no state that grows. Rejected lines go
     to the quarantine, counts to the table ingest_batches and file names to loaded_files.
+
+    Files must appear in the inbox complete, by a rename. Batches take them in order of their
+    modification time, and within a batch the order of names decides which copy is first.
     """
 
     def load(batch: Batch) -> None:
