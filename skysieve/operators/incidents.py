@@ -186,7 +186,8 @@ def _coverage(windows: DataFrame) -> DataFrame:
 
     These instants cut a satellite's time into numbered segments. To avoid pairing every window
     with every segment, both meet in a binary tree over the segments: a window is filed under
-    the few nodes that tile it, and a segment looks up the nodes above it.
+    the few nodes that tile it, and a segment looks up the nodes above it. Only the schedule is
+    numbered per satellite, never the anomalies.
     """
     valid = windows.filter(F.isnull("ends_at") | (F.col("ends_at") > F.col("starts_at")))
     of_satellite = Window.partitionBy("satellite_id")
