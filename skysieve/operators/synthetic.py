@@ -45,6 +45,11 @@ _CORRUPTIONS = {
     "number": ("cpu_temperature", "not-a-number"),
 }
 
+_RECORDS_PER_TASK = 2_000_000
+
+# Spark numbers output files with five digits, so more of them would not sort in row order.
+_MAX_TASKS = 100_000
+
 
 def synthetic_table(
     spark: SparkSession, records: int, satellites: int = 3, seed: int = 42
@@ -163,7 +168,9 @@ def inject_retransmissions(
 def _positions(spark: SparkSession, records: int) -> DataFrame:
     if records < 0:
         raise ValueError(f"cannot make {records} records")
-    return spark.range(records).toDF("row_index")
+    tasks = min(records // _RECORDS_PER_TASK, _MAX_TASKS)
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    return spark.range(records, numPartitions=tasks if is_large else None).toDF("row_index")
 
 
 def _one_of(draws: Draws, purpose: str, probability: float, kinds: Sequence[str]) -> Column:

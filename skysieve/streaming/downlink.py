@@ -1,6 +1,6 @@
 """Streaming jobs over the live downlink. Each keeps the stored table that its docstring names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,6 @@ from skysieve.operators.anomalies import threshold_anomalies
 from skysieve.operators.fleet import enrich
 from skysieve.operators.safety import safe_mode_responses, thermal_alarms
 from skysieve.primitives.joins import Lookup, join_lookup
-from skysieve.session import checkpointed
 from skysieve.sources.store import Store
 from skysieve.streaming.batches import Batch, earliest, start_job, with_as_of
 from skysieve.streaming.trusted import TrustedBatch, is_late, is_valid_in_batch, start_trusted_job
@@ -80,18 +79,18 @@ def start_latest_status(
     table = store.table("latest_status")
     state = F.struct("timestamp", "packet_id", "operating_mode", "latitude", "longitude", *LABELS)
     precedence = F.struct("timestamp", -F.unix_micros("received_at"), F.bitwise_not("packet_id"))
-    newest = (
-        enrich(with_as_of(packets, as_of).filter(is_valid_in_batch()))
-        .groupBy("satellite_id")
-        .agg(F.max_by(state, precedence).alias("state"))
-        .select("satellite_id", "state.*")
-    )
+
+    def best_per_satellite(rows: DataFrame, by: Column | str) -> DataFrame:
+        best = rows.groupBy("satellite_id").agg(F.max_by(state, by).alias("state"))
+        return best.select("satellite_id", "state.*")
 
     def upsert(batch: Batch) -> None:
-        changed = checkpointed(batch.rows)
-        others = table.read_like(changed).join(changed, "satellite_id", "left_anti")
-        table.replace(changed.unionByName(others), allow_empty=True)
+        stored = table.read_like(batch.rows).withColumn("is_new", F.lit(False))
+        pooled = batch.rows.withColumn("is_new", F.lit(True)).unionByName(stored)
+        table.replace(best_per_satellite(pooled, "is_new"), allow_empty=True)
 
+    valid = with_as_of(packets, as_of).filter(is_valid_in_batch())
+    newest = best_per_satellite(enrich(valid), precedence)
     return start_job(newest, store, "latest_status", upsert, every, output_mode="update")
 
 

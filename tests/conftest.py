@@ -19,7 +19,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory) -> SparkSession:
     """A session whose time zone is far from UTC, so that any dependence on it shows."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # No test runs long enough for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -7,13 +7,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skysieve.jobs.ingest import LineCounts, ingest
 from skysieve.session import CHECKPOINT_DIR, scratch_folder, setting, shared_folder
 from skysieve.sources.folders import Folder, temporary_folder
-from skysieve.sources.jsonl import read_lines, scan_lines, write_jsonl
-from skysieve.sources.parquet import write_parquet
+from skysieve.sources.jsonl import number_lines, read_lines, scan_lines, split_offsets, write_jsonl
+from skysieve.sources.parquet import saved, write_parquet
 from skysieve.sources.store import EmptyLoadError, NotLoadedError, Store
 from skysieve.sources.tables import read_table
 from tests.builders import frame, line, read_rows, record, write_feed
@@ -42,6 +43,20 @@ def test_numbers_hold_however_a_file_is_split(spark, tmp_path):
     assert_rows(lines, [(name, n, raw) for name in "ab" for n, raw in enumerate(texts, 1) if raw])
 
 
+def test_a_task_that_dies_halfway_changes_no_number(spark, tmp_path):
+    @F.udf("string", useArrow=False)
+    def dies_once(text):
+        if text.endswith("99") and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return text
+
+    path = write_feed(tmp_path / "a", map(str, range(1, 3_000)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 4_096):
+        lines = saved(scan_lines(spark, path).withColumn("raw", dies_once("raw")))
+    expected = [("a", number, str(number)) for number in range(1, 3_000)]
+    assert_rows(number_lines(lines, split_offsets(lines)), expected)
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.jsonl"):
         read_lines(spark, tmp_path / "nowhere.jsonl")
