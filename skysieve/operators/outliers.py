@@ -40,22 +40,19 @@ def rolling_outliers(
     compared = with_trailing(records, baseline_seconds, baselines).select(
         *EVENT,
         stacked(
-            {
-                "metric": name,
-                "value": F.col(name),
-                "baseline_records": F.col(f"{name}_baseline.count"),
-                "baseline_mean": F.col(f"{name}_baseline.mean"),
-                "baseline_stddev": F.col(f"{name}_baseline.stddev"),
-            }
+            {"metric": name, "value": F.col(name), "baseline": F.col(f"{name}_baseline")}
             for name in metrics
         ),
     )
-    z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), "baseline_stddev")
+    count, mean = F.col("baseline.count"), F.col("baseline.mean")
+    stddev = F.sqrt(F.try_divide(F.col("baseline.variance") * count, count - 1))
+    z_score = F.try_divide(F.col("value") - mean, stddev)
     return (
-        compared.filter(F.col("baseline_records") >= min_records)
-        .filter(F.col("baseline_stddev") >= min_stddev)
+        compared.filter((count >= min_records) & (stddev >= min_stddev))
+        .withColumns({"baseline_records": count, "baseline_mean": mean, "baseline_stddev": stddev})
         .withColumn("z_score", z_score)
         .filter(F.abs("z_score") > max_z_score)
+        .drop("baseline")
     )
 
 

@@ -15,11 +15,10 @@ from skysieve.functions.times import (
     period_start,
     seconds_between,
 )
-from skysieve.primitives.blocks import time_block, with_next
+from skysieve.primitives.blocks import block_seconds, time_block, with_next
 from skysieve.primitives.running import with_position
 from skysieve.primitives.shaping import named
 from skysieve.schema import EVENT
-from skysieve.session import BLOCK_SECONDS, tuning
 
 RESAMPLED = ("battery_voltage", "cpu_temperature", "signal_strength_db")
 
@@ -82,7 +81,7 @@ def smooth(
     the error of that fresh start, which decays like any other weight, is added afterwards.
     """
     longest = _FORGOTTEN_HALF_LIVES * half_life_seconds
-    width = min(tuning(records.sparkSession, BLOCK_SECONDS), longest)
+    width = min(block_seconds(records), longest)
     block = ["satellite_id", "block_start"]
 
     def decay(start: Column | str, end: Column | str) -> Column:

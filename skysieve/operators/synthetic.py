@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from skysieve.functions.draws import Draws, check_probability
 from skysieve.functions.json_values import json_line
 from skysieve.functions.times import MICROS, instant, period_index
+from skysieve.primitives.blocks import block_seconds
 from skysieve.primitives.running import with_position
 from skysieve.schema import EVENT, FIELD_NAMES
-from skysieve.session import BLOCK_SECONDS, tuning
 
 # Clean readings drawn uniformly, as (low, high, decimals).
 _UNIFORM = {
@@ -154,7 +154,7 @@ def inject_retransmissions(
     """Number records in time order, and replace a random share by copies of the one before."""
     check_probability(probability)
     # A bucket holds the whole fleet, so it is much shorter than one satellite's time block.
-    bucket_seconds = max(1, tuning(records.sparkSession, BLOCK_SECONDS) // 30)
+    bucket_seconds = max(1, block_seconds(records) // 30)
     numbered = with_position(
         records,
         keys=[],

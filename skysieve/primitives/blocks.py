@@ -12,17 +12,33 @@ from skysieve.functions.times import HOUR, period_index, seconds_between, shifte
 from skysieve.primitives.running import with_running
 from skysieve.session import BLOCK_SECONDS, tuning
 
+RECORDS_PER_BLOCK = 5_000_000
 
-def time_block(rows: DataFrame, time: Column | str = "timestamp") -> Column:
-    """Number the block that holds ``time``, at the width set for the session of ``rows``."""
-    return period_index(time, tuning(rows.sparkSession, BLOCK_SECONDS))
+# About what a record takes up in Parquet, on whose file sizes Spark bases its estimates.
+_STORED_RECORD_BYTES = 32
 
 
-def suitable_block_seconds(records: DataFrame, records_per_block: int = 5_000_000) -> int:
-    """Propose a value for `BLOCK_SECONDS` from the busiest hour of any satellite."""
-    hours = records.groupBy("satellite_id", period_index("timestamp", HOUR)).count()
-    busiest = hours.agg(F.max("count")).first()[0] or 1
-    return max(1, min(HOUR, HOUR * records_per_block // busiest))
+def block_seconds(
+    rows: DataFrame, time: str = "timestamp", records_per_block: int = RECORDS_PER_BLOCK
+) -> int:
+    """Choose the width of time blocks: an hour, or less if that could hold too many records.
+
+    The rate is that of any satellite's busiest minute, which takes a pass over two columns to
+    find. That is saved if the session sets `BLOCK_SECONDS`, or if Spark expects all of ``rows``
+    to be no larger than one block.
+    """
+    if width := tuning(rows.sparkSession, BLOCK_SECONDS):
+        return width
+    if _expected_bytes(rows) <= records_per_block * _STORED_RECORD_BYTES:
+        return HOUR
+    minutes = rows.groupBy("satellite_id", period_index(time, 60)).count()
+    busiest = minutes.agg(F.max("count")).first()[0] or 1
+    return max(1, min(HOUR, 60 * records_per_block // busiest))
+
+
+def time_block(rows: DataFrame, time: str = "timestamp") -> Column:
+    """Number the block that holds ``time``, at the width that suits ``rows``."""
+    return period_index(time, block_seconds(rows, time))
 
 
 def with_previous(records: DataFrame, fields: Sequence[str], within: int) -> DataFrame:
@@ -41,21 +57,27 @@ def with_next_time(records: DataFrame, name: str, wanted: Column, within: int) -
     return found.withColumn(name, F.col(name)["timestamp"])
 
 
+def _expected_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _with_nearest(
     records: DataFrame, name: str, offer: Column, within: int, later: bool
 ) -> DataFrame:
     """Give each record the nearest other one's non-null ``offer``, a struct led by its time."""
-    is_narrow = tuning(records.sparkSession, BLOCK_SECONDS) < within
-    offering = records.withColumn("offer", offer)
-    found = _by_carrying(offering, later) if is_narrow else _by_lending(offering, within, later)
+    offering, width = records.withColumn("offer", offer), block_seconds(records)
+    if width >= within:
+        found = _by_lending(offering, width, within, later)
+    else:
+        found = _by_carrying(offering, width, later)
     is_near = F.abs(seconds_between("timestamp", "offer_so_far.timestamp")) <= within
     return found.select(*records.columns, F.when(is_near, F.col("offer_so_far")).alias(name))
 
 
-def _by_lending(records: DataFrame, within: int, later: bool) -> DataFrame:
+def _by_lending(records: DataFrame, width: int, within: int, later: bool) -> DataFrame:
     """Copy the records near a block's edge into its neighbour: one scan and one shuffle."""
-    own = time_block(records)
-    neighbour = time_block(records, shifted("timestamp", -within if later else within))
+    own = period_index("timestamp", width)
+    neighbour = period_index(shifted("timestamp", -within if later else within), width)
     passed = (
         Window.partitionBy("satellite_id", "_block")
         .orderBy(F.desc("timestamp") if later else "timestamp")
@@ -68,7 +90,7 @@ def _by_lending(records: DataFrame, within: int, later: bool) -> DataFrame:
     )
 
 
-def _by_carrying(records: DataFrame, later: bool) -> DataFrame:
+def _by_carrying(records: DataFrame, width: int, later: bool) -> DataFrame:
     """Pass one offer from block to block, where lending would copy each record many times."""
     return with_running(
         records,
@@ -76,7 +98,7 @@ def _by_carrying(records: DataFrame, later: bool) -> DataFrame:
         ["offer"],
         keys=["satellite_id"],
         order=["timestamp"],
-        bucket=time_block(records),
+        bucket=period_index("timestamp", width),
         backwards=later,
         inclusive=False,
     )

@@ -4,7 +4,8 @@ A sliding range frame makes Spark aggregate the whole frame again for every row,
 grows with the square of the reporting rate. Here time is cut into periods as long as the frame.
 A frame is then the tail of one period plus the head of the next, and both are running
 aggregates (van Herk 1992; Gil and Werman 1993). Nothing is subtracted, so minima and maxima
-work and variances lose no precision.
+work and variances lose no precision. For a dense feed the periods are shorter, and the totals
+of the whole periods between tail and head are merged in.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,40 +16,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skysieve.functions.times import MICROS, period_index
+from skysieve.primitives.blocks import block_seconds
 from skysieve.primitives.shaping import named
 
+_PERIOD = ["satellite_id", "_period"]
+
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate of ``value`` that can be taken over two parts of a frame and merged."""
+    """An aggregate of ``value`` that can be taken over parts of a frame and merged.
+
+    ``part`` aggregates over the given window, or over a group if that is None.
+    """
 
     value: Column
-    part: Callable[[Column, WindowSpec], Column]
+    part: Callable[[Column, WindowSpec | None], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def count_of(condition: Column) -> Measure:
     """Count the records that meet a condition."""
-    return Measure(condition, lambda value, frame: F.count_if(value).over(frame), add)
+    return Measure(condition, lambda value, frame: _over(F.count_if(value), frame), add)
 
 
 def sum_of(value: Column) -> Measure:
     """Add the values up, giving 0 if there are none."""
-    return Measure(value, lambda value, frame: F.zeroifnull(F.sum(value).over(frame)), add)
+    return Measure(value, lambda value, frame: F.zeroifnull(_over(F.sum(value), frame)), add)
 
 
 def least_of(value: Column) -> Measure:
     """Take the least non-null value."""
-    return Measure(value, lambda value, frame: F.min(value).over(frame), F.least)
+    return Measure(value, lambda value, frame: _over(F.min(value), frame), F.least)
 
 
 def greatest_of(value: Column) -> Measure:
     """Take the greatest non-null value."""
-    return Measure(value, lambda value, frame: F.max(value).over(frame), F.greatest)
+    return Measure(value, lambda value, frame: _over(F.max(value), frame), F.greatest)
 
 
 def moments_of(value: Column) -> Measure:
-    """Give a struct of ``count``, ``mean`` and sample ``stddev``, null where undefined."""
+    """Give a struct of ``count``, ``mean`` and population ``variance``; all 0 without values."""
     return Measure(value, _moments, _merge_moments)
 
 
@@ -57,49 +64,68 @@ def with_trailing(records: DataFrame, seconds: int, measures: Mapping[str, Measu
 
     The start of that time is included and the record itself is not.
     """
-    # Every record appears in its own period, and is lent to the next as part of its past.
-    lent = F.col("_lent")
-    doubled = records.withColumn("_lent", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_period": period_index("timestamp", seconds) + lent.cast("int"),
-            "_phase": F.pmod(F.unix_micros("timestamp"), F.lit(seconds * MICROS)),
-        }
-    )
-    so_far = Window.partitionBy("satellite_id", "_period").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    head = so_far.orderBy("_phase")
-    tail = so_far.orderBy(F.desc("_phase"), F.desc("_lent"))
-    heads = {name: m.part(F.when(~lent, m.value), head) for name, m in measures.items()}
-    tails = {name: m.part(F.when(lent, m.value), tail) for name, m in measures.items()}
-    merged = {
-        name: measure.merge(F.col("_tail")[name], F.col("_head")[name])
-        for name, measure in measures.items()
-    }
-    return (
-        doubled.withColumns({"_head": F.struct(*named(heads)), "_tail": F.struct(*named(tails))})
+    widths = range(min(seconds, block_seconds(records)), 0, -1)
+    width = next(width for width in widths if seconds % width == 0)
+    periods = seconds // width
+
+    def parts(included: Column, frame: WindowSpec | None) -> Column:
+        values = {name: m.part(F.when(included, m.value), frame) for name, m in measures.items()}
+        return F.struct(*named(values))
+
+    def merge(a: Column, b: Column) -> Column:
+        return F.struct(*named({name: m.merge(a[name], b[name]) for name, m in measures.items()}))
+
+    # Every record appears in its own period, and is lent to the one a frame's length later.
+    placed = records.withColumn("_period", period_index("timestamp", width))
+    lent, phase = F.col("_lent"), F.pmod(F.unix_micros("timestamp"), F.lit(width * MICROS))
+    so_far = Window.partitionBy(*_PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    head = parts(~lent, so_far.orderBy("_phase"))
+    tail = parts(lent, so_far.orderBy(F.desc("_phase"), F.desc("_lent")))
+    framed = (
+        placed.withColumn("_lent", F.explode(F.lit([False, True])))
+        .withColumns({"_period": F.col("_period") + lent.cast("int") * periods, "_phase": phase})
+        .withColumns({"_head": head, "_tail": tail})
         .filter(~lent)
-        .select(*records.columns, *named(merged))
+        .withColumn("_frame", merge(F.col("_tail"), F.col("_head")))
     )
+    if periods > 1:
+        totals = placed.groupBy(*_PERIOD).agg(parts(F.lit(True), None).alias("_total"))
+        ends, between = F.col("_frame"), F.col("_between")
+        whole = F.when(between.isNull(), ends).otherwise(merge(ends, between))
+        framed = framed.join(_between(totals, periods, merge), _PERIOD).withColumn("_frame", whole)
+    return framed.select(*records.columns, "_frame.*")
+
+
+def _between(
+    totals: DataFrame, periods: int, merge: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Merge the totals of the whole periods that lie inside all frames of each period."""
+    inside = Window.partitionBy("satellite_id").orderBy("_period").rangeBetween(1 - periods, -1)
+    merged = F.aggregate(F.slice("_inside", 2, periods), F.get("_inside", 0), merge)
+    listed = totals.withColumn("_inside", F.collect_list("_total").over(inside))
+    return listed.select(*_PERIOD, merged.alias("_between"))
+
+
+def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
+    return aggregate if frame is None else aggregate.over(frame)
 
 
-def _moments(value: Column, frame: WindowSpec) -> Column:
+def _moments(value: Column, frame: WindowSpec | None) -> Column:
     return F.struct(
-        F.count(value).over(frame).alias("count"),
-        F.coalesce(F.avg(value).over(frame), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(value).over(frame), F.lit(0.0)).alias("variance"),
+        _over(F.count(value), frame).alias("count"),
+        F.zeroifnull(_over(F.avg(value), frame)).alias("mean"),
+        F.zeroifnull(_over(F.var_pop(value), frame)).alias("variance"),
     )
 
 
 def _merge_moments(a: Column, b: Column) -> Column:
     """Pool two sets of moments (Chan, Golub and LeVeque 1979)."""
     count = a["count"] + b["count"]
-    step = b["mean"] - a["mean"]
-    share_of_b = F.try_divide(b["count"], count)
-    within = a["variance"] * a["count"] + b["variance"] * b["count"]
-    between = step * step * a["count"] * share_of_b
+    divisor = F.greatest(count, F.lit(1))
+    share_a, share_b, step = a["count"] / divisor, b["count"] / divisor, b["mean"] - a["mean"]
+    within = a["variance"] * share_a + b["variance"] * share_b
     return F.struct(
         count.alias("count"),
-        (a["mean"] + step * share_of_b).alias("mean"),
-        F.sqrt(F.try_divide(within + between, count - 1)).alias("stddev"),
+        (a["mean"] + step * share_b).alias("mean"),
+        (within + step * step * share_a * share_b).alias("variance"),
     )

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Width of the time blocks into which a satellite's series is cut. Lower it for dense feeds.
+# Width of the time blocks into which a satellite's series is cut; 0 fits it to the data.
 BLOCK_SECONDS = "spark.skysieve.blockSeconds"
 
 # Most rows of a lookup table that are broadcast; larger ones take a salted join.
 BROADCAST_ROWS = "spark.skysieve.broadcastRows"
 
-_DEFAULTS = {BLOCK_SECONDS: 3600, BROADCAST_ROWS: 500_000}
+_DEFAULTS = {BLOCK_SECONDS: 0, BROADCAST_ROWS: 500_000}
 
 
 def build_session(app_name: str = "skysieve", settings: dict | None = None) -> SparkSession:

@@ -14,6 +14,7 @@ from skysieve.models import covariance, orbits, regimes, risk, signatures, therm
 from skysieve.plans import learning
 from skysieve.plans.settings import SCORE_FROM
 from skysieve.schema import EVENT, SENSORS
+from skysieve.session import BLOCK_SECONDS, setting
 from skysieve.sources.tables import read_table
 from tests.builders import HEALTHY, at, frame, read_rows, record
 from tests.comparison import assert_rows, rows_of
@@ -94,7 +95,8 @@ def test_early_warnings_rank_held_out_entries_without_looking_ahead(records):
     scored = rows_of(risk.safe_mode_risks(records, SCORE_FROM))
     assert area_under_curve(scored, "enters_safe", "risk") > 0.72
     end = SCORE_FROM + timedelta(hours=30)
-    cut_short = risk.safe_mode_risks(records.filter(F.col("timestamp") < end), SCORE_FROM)
+    with setting(records.sparkSession, BLOCK_SECONDS, 130):
+        cut_short = risk.safe_mode_risks(records.filter(F.col("timestamp") < end), SCORE_FROM)
     assert_rows(cut_short.drop("enters_safe"), [row for row in scored if row["timestamp"] < end])
 
 

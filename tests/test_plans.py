@@ -9,9 +9,9 @@ from skysieve.jobs.generate import feed_lines
 from skysieve.operators.dedup import trusted_packets
 from skysieve.operators.validation import judge_lines, valid_lines
 from skysieve.plans import anomalies, fleet, series, statistics
-from skysieve.primitives.blocks import suitable_block_seconds
+from skysieve.primitives.blocks import block_seconds
 from skysieve.primitives.joins import join_as_of, join_lookup
-from skysieve.session import BROADCAST_ROWS, setting
+from skysieve.session import BLOCK_SECONDS, BROADCAST_ROWS, setting
 from skysieve.sources.tables import read_table
 from tests.builders import at, frame, record
 from tests.comparison import assert_rows
@@ -94,6 +94,10 @@ def test_both_ways_of_joining_as_of_agree(spark, plan_of, few_changes, is_shuffl
     )
 
 
-def test_dense_feeds_get_narrow_blocks(spark):
-    records = frame(spark, "telemetry", map(record, range(4_000)))
-    assert [suitable_block_seconds(records, size) for size in (100, 10**6)] == [100, 3_600]
+def test_a_burst_of_records_gets_narrow_blocks(spark):
+    burst = [record(tenths / 10) for tenths in range(4_000)]
+    records = frame(spark, "telemetry", [*burst, record(-60), record(0, "SAT-002")])
+    widths = [block_seconds(records, records_per_block=size) for size in (1, 100, 4_000, 10**6)]
+    assert widths == [1, 10, 400, 3_600]
+    with setting(spark, BLOCK_SECONDS, 77):
+        assert block_seconds(records) == 77

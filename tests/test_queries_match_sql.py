@@ -22,7 +22,7 @@ STATED = {
 SPLIT_BY_SETTINGS = """
     anomalies_in_maintenance arrival_latency custom_detector health_history mode_dwell
     profile_anomalies refresh_daily_summary reject_reasons_by_station resample_grid
-    robust_outliers safe_mode_precursors safe_mode_responses stuck_sensors
+    robust_outliers rolling_outliers safe_mode_precursors safe_mode_responses stuck_sensors
 """.split()
 
 
