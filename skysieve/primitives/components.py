@@ -41,13 +41,21 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
 
 
-def _least_connected(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each tree under its least neighbour and flatten it, until no edge joins two trees."""
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the nodes of the edges that one task holds, and the least node that each can reach.
+
+    Each tree is hooked under its least neighbour and flattened, until no edge joins two trees.
+    """
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(ends, 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"old": nodes, "new": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _least_connected(edges: pd.DataFrame) -> pd.DataFrame:
+    old, new = least_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
+    return pd.DataFrame({"old": old, "new": new})
