@@ -1,18 +1,24 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.session import scratch_folder
+from skysieve.session import scratch_folder, setting
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table on shared storage, which outlives any executor."""
+    """Compute ``rows`` once into a table on shared storage, which outlives any executor.
+
+    Nothing reads the shuffles behind the table again, so Spark is told to free them at once.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.option("compression", "zstd").parquet(path)
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -32,15 +38,15 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*(f"`{name}`" for name in kept), added)
 
 
-def with_group_min(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, name: str, spread: str
+def with_group_value(
+    rows: DataFrame, key: str, name: str, combine: Callable, value: Column | str, spread: str
 ) -> DataFrame:
-    """Give each row the least ``value`` of its group, without gathering a group in one task.
+    """Give each row the min, max or sum of ``value`` over its group, which may be of any size.
 
-    Groups are salted by the column ``spread``, and only the minima of their shares meet.
+    Groups are salted by the column ``spread``, and only the results of their shares meet.
     """
     shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_share", F.pmod(F.xxhash64(spread), F.lit(shares)))
-    least = salted.groupBy(*keys, "_share").agg(F.min(value).alias(name))
-    least = least.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
-    return salted.join(least, [*keys, "_share"]).drop("_share")
+    partial = salted.groupBy(key, "_share").agg(combine(value).alias(name))
+    whole = partial.withColumn(name, combine(name).over(Window.partitionBy(key)))
+    return salted.join(whole, [key, "_share"]).drop("_share")

@@ -1,18 +1,90 @@
 """Ready-made jobs over the corpus tables of a data folder, each with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve.llm.chat import Template, format_conversations, turns_as_events
+from skysieve.llm.exact_search import exact_top_k, quantized
+from skysieve.llm.graph_search import build_index, search_index
+from skysieve.llm.jaccard import jaccard_components
+from skysieve.llm.language import fit_languages, identify_languages
 from skysieve.llm.packing import pack_sequences
 from skysieve.llm.piece_codec import decode_pieces, encode_pieces
-from skysieve.llm.tables import read_documents, tokenizer_file
+from skysieve.llm.quality import fit_quality, score_quality
+from skysieve.llm.tables import read_documents, read_table, tokenizer_file
 from skysieve.llm.token_counts import count_tokens
 from skysieve.llm.token_pieces import token_pieces
+from skysieve.llm.urls import UrlRule, filter_urls
+from skysieve.primitives.shaping import computed_once
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
+URL_RULES = [
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a row's doc_id, as text, falls in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learnt from all but a held-out quarter."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    found = identify_languages(documents, fit_languages(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learnt from the labels of all but a held-out fifth."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = fit_quality(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    scored = score_quality(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    groups = jaccard_components(read_documents(spark, data_dir), width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common.n >= 90 * (x.n + y.n - common.n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens."""
@@ -41,3 +113,55 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text read back from the output."""
+    text = F.col("formatted")
+    read_back = format_conversations(turns_as_events(turns), template).select(
+        "conv_id",
+        template.turns(text).alias("turns"),
+        F.concat_ws("", template.masked_texts(text, F.col("loss_mask"))).alias("learnt"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return computed_once(read_back).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by `URL_RULES` for its own url or else for its aliases."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th vector id, find the five greatest products among the quantized vectors."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"))
+    return exact_top_k(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all vectors, and search twenty neighbours by inner product for every 20th id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.filter("vec_id % 20 = 0"), 20)
