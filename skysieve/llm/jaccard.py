@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 from skysieve.llm.components import with_component
 from skysieve.llm.frames import saved, whole_text, with_group_value
 from skysieve.llm.heavy_light import candidate_lists
-from skysieve.llm.list_scan import linked_sets
+from skysieve.llm.list_scan import linked_sets, similar_sets
 from skysieve.llm.shingles import as_lists, shingle_sets
 
 # Fingerprints that a task remembers, so that it writes the shingles of equal sets only once.
@@ -43,26 +43,37 @@ def jaccard_components(
     whole. Rows that share a doc_id are each judged by their own text. A null doc_id takes part
     but never names a component. Other columns are ignored, and no rows give no rows.
     """
-    share = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < share <= 1 or width < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    screened = texts.join(saved(_own_shingles(texts, width, share)), "doc_id", "left")
-    profiles = saved(_profiles(screened, width, share))
-
-    carriers = profiles.filter(F.size("shingles") > 0).select("fingerprint", "shingles")
-    distinct = carriers.dropDuplicates(["fingerprint"])
-    sets = saved(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    share = _as_fraction(threshold)
+    profiles, sets = _distinct_sets(documents, width, share)
     linked = linked_sets(sets, saved(candidate_lists(sets, share, boundary)), share, block_sets)
+    classes = with_component(_representatives(profiles, sets), "set_id", linked)
+    classes = with_group_value(classes, "component", "component_id", F.min, "class_id", "set_id")
+    return _labelled(profiles, saved(classes.select("fingerprint", "component_id")), "component_id")
+
+
+def jaccard_pairs(
+    documents: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    boundary: int | None = None,
+    block_sets: int = 512,
+) -> tuple[DataFrame, DataFrame]:
+    """Give the join itself: all links between classes of equal sets, and the classes' members.
 
-    suspects = profiles.filter(F.isnotnull("fingerprint"))
-    firsts = suspects.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    classes = with_component(sets.drop("shingles").join(firsts, "fingerprint"), "set_id", linked)
-    classes = with_group_value(classes, "component", "component_id", F.min, "doc_id", "set_id")
-    grouped = suspects.join(saved(classes.select("fingerprint", "component_id")), "fingerprint")
-    alone = profiles.filter(F.isnull("fingerprint")).withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id", "text_hash"]
-    return grouped.select(columns).union(alone.select(columns))
+    A link has class_a, class_b and the sizes of their intersection and union. A member has doc_id,
+    n_shingles, class_id (the class's least doc_id) and text_hash. A mass of different near copies
+    has quadratically many links; `jaccard_components` avoids them, and treats odd rows alike.
+    """
+    share = _as_fraction(threshold)
+    profiles, sets = _distinct_sets(documents, width, share)
+    links = similar_sets(sets, saved(candidate_lists(sets, share, boundary)), share, block_sets)
+    classes = saved(_representatives(profiles, sets))
+    for end in "ab":
+        links = links.join(classes.selectExpr(f"set_id AS {end}", f"class_id AS of_{end}"), end)
+    ends = F.array_sort(F.array("of_a", "of_b"))
+    ends = ends[0].alias("class_a"), ends[1].alias("class_b")
+    return links.select(*ends, "intersection", "union"), _labelled(profiles, classes, "class_id")
 
 
 def drop_near_copies(documents: DataFrame, **settings) -> DataFrame:
@@ -79,6 +90,35 @@ def drop_near_copies(documents: DataFrame, **settings) -> DataFrame:
     return kept.select("row.*")
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    share = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < share <= 1:
+        raise ValueError(f"a threshold is above 0 and at most 1, not {threshold}")
+    return share
+
+
+def _distinct_sets(documents: DataFrame, width: int, share: Fraction) -> tuple[DataFrame, ...]:
+    """Give the `_profiles` of all documents, and each set that may have a link once."""
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    screened = texts.join(saved(_own_shingles(texts, width, share)), "doc_id", "left")
+    profiles = saved(_profiles(screened, width, share))
+    carriers = profiles.filter(F.size("shingles") > 0).select("fingerprint", "shingles")
+    distinct = carriers.dropDuplicates(["fingerprint"])
+    return profiles, saved(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+
+
+def _representatives(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    firsts = profiles.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+    return sets.drop("shingles").join(firsts, "fingerprint")
+
+
+def _labelled(profiles: DataFrame, classes: DataFrame, label: str) -> DataFrame:
+    """Give each document the label of its set, or its own id if it can have no link."""
+    columns = ["doc_id", "n_shingles", label, "text_hash"]
+    alone = profiles.filter(F.isnull("fingerprint")).withColumn(label, F.col("doc_id"))
+    return profiles.join(classes, "fingerprint").select(columns).union(alone.select(columns))
+
+
 def _own_shingles(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Count per document the shingles in a fixed range of hashes that no other document has.
 

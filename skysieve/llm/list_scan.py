@@ -28,30 +28,34 @@ def linked_sets(sets: DataFrame, lists: DataFrame, share: Fraction, block_sets:
     and its members need never be compared again. Then all other blocks that share a list meet.
     """
     budget = block_sets * _LEAST_WEIGHT
-    typical = with_group_value(lists, "key", "home", F.min, F.struct("rarity", "set_id"), "set_id")
-    weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight")
-    members = saved(typical.groupBy("set_id").agg(F.min("home")["set_id"].alias("home"), weight))
-
+    members = _members(lists)
     crowded = saved(_cut(members, "home", budget).filter("parts > 1"))
-    if crowded.isEmpty():
-        known = members.select("set_id", "home").limit(0)
-        members = members.withColumn("mass", F.lit(None).cast("struct<weight: long, id: long>"))
-    else:
+    known = members.select("set_id", "home").limit(0)
+    if not crowded.isEmpty():
         known = connected_components(_links(_with_first_block(crowded), sets, share))
         members = with_component(members, "set_id", known)
         members = with_group_value(members, "component", "total", F.sum, "weight", "set_id")
         mass = F.struct(F.col("total").alias("weight"), F.col("component").alias("id"))
         mass = F.when(F.col("total") > budget / 4, mass).alias("mass")
         members = saved(members.select("set_id", "home", "weight", mass))
-
-    # Set ids are not negative, so a mass and a home never fall into the same family.
-    families = members.withColumn("family", F.coalesce(-1 - F.col("mass.id"), "home"))
-    block = F.struct("family", "part").alias("block")
-    blocks = _cut(families, "family", budget).select("set_id", "mass", block)
-    links = _links(_sharing_a_list(lists.join(blocks, "set_id")), sets, share)
+    links = _links(_sharing_a_list(lists, members, budget), sets, share)
     return connected_components(links.union(known))
 
 
+def similar_sets(sets: DataFrame, lists: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
+    """Give every similar pair of sets a < b, with the sizes of their intersection and union."""
+    tiles = _sharing_a_list(lists, _members(lists), block_sets * _LEAST_WEIGHT)
+    return _links(tiles, sets, share, spanning=False).distinct()
+
+
+def _members(lists: DataFrame) -> DataFrame:
+    """Give each listed set its ``home`` and ``weight``, and no ``mass`` as yet."""
+    typical = with_group_value(lists, "key", "home", F.min, F.struct("rarity", "set_id"), "set_id")
+    weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight")
+    members = saved(typical.groupBy("set_id").agg(F.min("home")["set_id"].alias("home"), weight))
+    return members.withColumn("mass", F.lit(None).cast("struct<weight: long, id: long>"))
+
+
 def _cut(members: DataFrame, family: str, budget: int) -> DataFrame:
     """Deal each family into enough ``parts`` for one to weigh about ``budget`` at most."""
     totals = with_group_value(members, family, "total", F.sum, "weight", "set_id")
@@ -66,12 +70,17 @@ def _with_first_block(crowded: DataFrame) -> DataFrame:
     return dealt.select("set_id", F.struct("home", "part").alias("tile"))
 
 
-def _sharing_a_list(lists: DataFrame) -> DataFrame:
+def _sharing_a_list(lists: DataFrame, members: DataFrame, budget: int) -> DataFrame:
     """Send to a tile of two blocks those of their sets that share a list and might match.
 
     The blocks of a list's greatest mass stand on one side of the join only, and so never meet.
     """
-    entries = lists.groupBy("key", "block", "mass").agg(
+    # Set ids are not negative, so a mass and a home never fall into the same family.
+    families = members.withColumn("family", F.coalesce(-1 - F.col("mass.id"), "home"))
+    block = F.struct("family", "part").alias("block")
+    blocks = _cut(families, "family", budget).select("set_id", "mass", block)
+    entries = lists.join(blocks, "set_id").groupBy("key", "block", "mass")
+    entries = entries.agg(
         F.collect_list("set_id").alias("sets"),
         F.min("size").alias("size"),
         F.max("reach").alias("reach"),
@@ -88,21 +97,26 @@ def _sharing_a_list(lists: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _links(tiles: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """Compare the sets of each tile exactly, and give a spanning forest of their links."""
+def _links(tiles: DataFrame, sets: DataFrame, share: Fraction, spanning: bool = True) -> DataFrame:
+    """Compare the sets of each tile exactly, and give their links or a spanning forest of them."""
+    columns = ["a", "b"] if spanning else ["a", "b", "intersection", "union"]
 
     def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("set_id")
         ids, shingles = tile["set_id"].to_numpy(), tile["shingles"].combine_chunks()
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)
         common = _overlaps(shingles.flatten().to_numpy(), sizes)
         union = sizes[:, None] + sizes - common
-        a, b = np.nonzero(np.triu(common * share.denominator >= union * share.numerator, 1))
-        return pa.table(list(least_connected(ids[a], ids[b])), ["a", "b"])
+        similar = common * share.denominator >= union * share.numerator
+        a, b = np.nonzero(similar & (ids[:, None] < ids))
+        if spanning:
+            return pa.table(list(least_connected(ids[a], ids[b])), columns)
+        return pa.table([ids[a], ids[b], common[a, b], union[a, b]], columns)
 
     filled = tiles.join(sets.select("set_id", "shingles"), "set_id")
     # Tiles with equal hashes are compared as one, which finds the same links.
     by_tile = filled.withColumn("tile", F.xxhash64("tile")).groupBy("tile")
-    return by_tile.applyInArrow(compare, "a long, b long")
+    return by_tile.applyInArrow(compare, ", ".join(f"{name} long" for name in columns))
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
