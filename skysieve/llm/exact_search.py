@@ -86,8 +86,8 @@ class SortedShard:
                 break
             stop = start + min(max(start, k + 1), _VECTORS_AT_ONCE)
             bounds = summaries[active] @ self.summaries[start:stop].T
-            hopeful = (bounds >= bar[active, None]) & (own_ids[active, None] != self.ids[start:stop])
-            rows, places = np.nonzero(hopeful)
+            is_other = own_ids[active, None] != self.ids[start:stop]
+            rows, places = np.nonzero((bounds >= bar[active, None]) & is_other)
             rows, places = active[rows], start + places
             scores = self._products(queries, rows, places)
             good = scores >= bar[rows]

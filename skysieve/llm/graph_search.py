@@ -127,7 +127,7 @@ def _search(block: pa.Table, shard: pa.Table, k: int, beam: int) -> tuple[np.nda
 
 
 def _leading_members(shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's rows that can be among a query's best k: up to k copies of its k + 1 least ids."""
+    """Each node's rows that can be among the best k: up to k copies of its k + 1 least ids."""
     ids, copies = shard["vec_ids"].combine_chunks(), shard["copies"].combine_chunks()
     sizes = ids.value_lengths().to_numpy()
     repeats = np.minimum(copies.flatten().to_numpy(), k) * (places_within(sizes) <= k)

@@ -30,9 +30,10 @@ class Condition(NamedTuple):
 
 
 Rule = tuple[Condition, ...]
+Statistics = Mapping[str, np.ndarray]
 
 
-def holds(rule: Rule, statistics: Mapping[str, np.ndarray] | Column) -> np.ndarray | Column:
+def holds(rule: Rule, statistics: Statistics | Column) -> np.ndarray | Column:
     """Test a rule on arrays by name, or compile it against a struct column."""
     tests = (statistics[s] > cut if above else statistics[s] <= cut for s, above, cut in rule)
     return reduce(and_, tests)
@@ -57,13 +58,14 @@ class RuleEnsemble:
 
 
 def fit_rules(
-    statistics: Mapping[str, np.ndarray], labels: np.ndarray, trees: int, depth: int, penalty: float
+    statistics: Statistics, labels: np.ndarray, trees: int, depth: int, penalty: float
 ) -> RuleEnsemble:
     """Fit labels between 0 and 1. Without rules to be found, the result is their smoothed mean."""
     prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     rules = _tree_paths(statistics, labels, prior, trees, depth) if len(set(labels)) > 1 else []
     # Of rules that select the same rows, the shortest stands for all.
-    distinct = {np.packbits(holds(r, statistics)).tobytes(): r for r in sorted(rules, key=len)[::-1]}
+    longest_first = sorted(rules, key=len)[::-1]
+    distinct = {np.packbits(holds(rule, statistics)).tobytes(): rule for rule in longest_first}
     if not distinct:
         return RuleEnsemble(prior, {})
     design = np.column_stack([holds(rule, statistics) for rule in distinct.values()])
@@ -72,7 +74,7 @@ def fit_rules(
 
 
 def _tree_paths(
-    statistics: Mapping[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
+    statistics: Statistics, labels: np.ndarray, prior: float, trees: int, depth: int
 ) -> list[Rule]:
     random, log_odds, rules = np.random.default_rng(0), np.full(len(labels), prior), []
     for _ in range(trees):
@@ -81,13 +83,14 @@ def _tree_paths(
         rows = np.flatnonzero(random.random(len(labels)) < 0.7)
         for leaf in filter(None, _leaves(statistics, errors, rows, (), depth)):
             inside = holds(leaf, statistics)
-            log_odds[inside] += _LEARNING_RATE * errors[inside].sum() / (curvature[inside].sum() + 1)
+            newton_step = errors[inside].sum() / (curvature[inside].sum() + 1)
+            log_odds[inside] += _LEARNING_RATE * newton_step
             rules += [leaf[:length] for length in range(1, len(leaf) + 1)]
     return list(dict.fromkeys(rules))
 
 
 def _leaves(
-    statistics: Mapping[str, np.ndarray], errors: np.ndarray, rows: np.ndarray, path: Rule, depth: int
+    statistics: Statistics, errors: np.ndarray, rows: np.ndarray, path: Rule, depth: int
 ) -> Iterator[Rule]:
     """Grow a least-squares tree on some rows, and give the path to each of its leaves."""
     gain = 0.0
@@ -99,7 +102,8 @@ def _leaves(
         return
     for above in (False, True):
         side = rows[(statistics[name][rows] > threshold) == above]
-        yield from _leaves(statistics, errors, side, (*path, Condition(name, above, threshold)), depth)
+        longer = (*path, Condition(name, above, threshold))
+        yield from _leaves(statistics, errors, side, longer, depth)
 
 
 def _best_cut(values: np.ndarray, errors: np.ndarray) -> tuple[float, float]:
@@ -118,7 +122,8 @@ def _lasso_logistic(
     """Accelerated proximal gradient descent, on the distinct rows of a centred design."""
     packed = np.ascontiguousarray(np.packbits(design, axis=1))
     _, first, pattern = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), True, True)
-    shares, positives = np.bincount(pattern) / len(labels), np.bincount(pattern, labels) / len(labels)
+    shares = np.bincount(pattern) / len(labels)
+    positives = np.bincount(pattern, labels) / len(labels)
     means = design.mean(axis=0)
     rows = np.column_stack([np.ones(len(first)), design[first] - means]).astype(np.float32)
     step = 4 / np.linalg.eigvalsh((rows.T * shares) @ rows)[-1]

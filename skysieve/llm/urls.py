@@ -56,7 +56,7 @@ def filter_urls(
     aliases = with_component(aliases, "address", connected_components(edges))
     # "allow" sorts before "block", so the least decision gives it precedence.
     aliases = with_group_value(aliases, "component", "shared", F.min, "own", "address")
-    decided = saved(aliases.filter("own IS NULL AND shared IS NOT NULL").select("address", "shared"))
+    decided = saved(aliases.filter("own IS NULL").select("address", "shared").dropna())
 
     url = whole_text("url")
     judged = _with_rule(pages.select("page_id", "url", _address(url).alias("address")), url, rules)
@@ -80,7 +80,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
     stated = F.transform(tags, lambda tag: F.regexp_extract(tag, _TARGET, 1))
     untracked = F.rtrim(F.regexp_replace(url, f"(?<=[?&]){_TRACKING}&?", ""), F.lit("?&"))
     implied = F.when(url.rlike(rf"\?(?:[^?]*&)?{_TRACKING}"), untracked)
-    found = pages.select(url.alias("source"), F.explode(F.array_append(stated, implied)).alias("to"))
+    references = F.array_append(stated, implied)
+    found = pages.select(url.alias("source"), F.explode(references).alias("to"))
     found = found.filter(F.col("source").contains("://") & (F.col("to") != ""))
     reference = F.replace(F.substring_index("to", "#", 1), F.lit("&amp;"), F.lit("&"))
     found = computed_once(found.select("source", _resolved(F.col("source"), reference).alias("to")))

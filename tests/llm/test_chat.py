@@ -52,7 +52,7 @@ def test_random_logs_fold_as_step_by_step(spark):
     random.shuffle(rows)
     expected = Counter((*key, role, text) for key, (stands, role, text) in state.items() if stands)
     folded = fold_events(table(spark, rows, EVENTS), section_turns=5)
-    assert tuples(folded.drop("section")) == expected
+    assert tuples(folded.drop("section", "first_seq")) == expected
 
 
 @pytest.mark.parametrize("template", [Template(), Template("<<", "##", "#>", "$$", ("..",))])

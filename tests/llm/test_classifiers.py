@@ -12,8 +12,17 @@ from skysieve.llm.language import LanguageModel, codewords, fit_languages, ident
 from skysieve.llm.quality import fit_quality, score_quality
 from skysieve.llm.rule_fit import fit_rules, holds
 from skysieve.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, plan_of, prose, runs_python
-from tests.llm.corpus import sample_rows, table, tuples
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    cluttered,
+    documents,
+    plan_of,
+    prose,
+    runs_python,
+    sample_rows,
+    table,
+    tuples,
+)
 
 LABELLED = "text string, lang string"
 LABELS = "doc_id long, quality int"

@@ -104,7 +104,7 @@ def test_a_mass_of_near_copies_takes_linear_work(spark, monkeypatch):
         return links(tiles, *arguments)
 
     monkeypatch.setattr(list_scan, "_links", counting)
-    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 :]]) for n in range(1500)]
+    texts = [" ".join([*original[: n % 200], f"new{n}", *original[n % 200 :]]) for n in range(1500)]
     found = jaccard_components(documents(spark, texts), block_sets=32)
     assert tuples(found, "component_id") == {(0,): len(texts)}
     assert sum(shipped) < 3 * len(texts)
@@ -124,7 +124,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other, third = (prose(Random(seed), 80) for seed in range(3))
     kept = [(3, one, "x"), (5, other, "x"), (None, third, "x"), (8, None, "x"), (9, "", "x")]
     dropped = [(3, one, "x"), (3, one, "y"), (5, one + " more", "x"), (None, other.upper(), "x")]
-    rows = cluttered(table(spark, dropped + kept, "doc_id long, text string, key string"), "row copy")
+    rows = table(spark, dropped + kept, "doc_id long, text string, key string")
+    rows = cluttered(rows, "row copy")
     remaining = drop_near_copies(rows)
     assert remaining.columns == rows.columns
     assert tuples(remaining, "doc_id", "text", "key") == Counter(kept)

@@ -26,8 +26,8 @@ def pieces_by_hand(path, numbered_texts, size):
 
 
 def gapless_fills(packed):
-    fills = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    fills, places = defaultdict(int), packed.select("sequence_id", "offset", "length").fillna(0)
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == fills[sequence]
         fills[sequence] += length
     return list(fills.values())
@@ -68,11 +68,12 @@ def test_underfull_bins_of_many_groups_are_merged(spark):
 
 
 def test_odd_pieces(spark):
-    pieces = table(spark, [(None, 6), (None, 6), (1, 4), (1, 4), (2, 11), (3, None)], "id int, length int")
+    rows = [(None, 6), (None, 6), (1, 4), (1, 4), (2, 11), (3, None)]
+    pieces = table(spark, rows, "id int, length int")
     packed = pack_sequences(cluttered(pieces, "item size row bin offset sequence_id"), 10)
     assert tuples(packed, "id", "length") == tuples(pieces)
     assert tuples(packed, "item", "row") == {("clutter", "clutter"): 6}
-    assert sorted(gapless_fills(packed.select("sequence_id", "offset", "length").fillna(0))) == [10, 10, 11]
+    assert sorted(gapless_fills(packed)) == [10, 10, 11]
 
 
 def test_an_empty_table(spark):

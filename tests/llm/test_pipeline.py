@@ -21,7 +21,7 @@ def test_each_stage_drops_what_it_should_and_keeps_clean_documents(spark, sample
     text = long["text"]
     planted = [(-1, None), (-2, "123 456"), (-3, text.replace(" ", "### "))]
     planted += [(10**6, text), (10**6 + 1, text + " The end."), tuple(long.values())]
-    docs = read_table(spark, sample_dir, "documents").union(table(spark, planted, SCHEMAS["documents"]))
+    docs = table(spark, [*(row.values() for row in rows), *planted], SCHEMAS["documents"])
     docs = cluttered(docs, "score ambiguous predicted document length")
 
     dropped = []

@@ -54,7 +54,8 @@ def cloud(kind, count=3_000, width=32):
 @pytest.mark.parametrize("kind", ["uneven lengths", "copies"])
 def test_exact_search_over_many_shards_and_blocks(spark, kind):
     vectors = quantized(table(spark, cloud(kind), VECTORS))
-    found = exact_top_k(vectors, vectors.filter("vec_id % 20 = 0"), 5, shard_size=700, block_size=60)
+    asked = vectors.filter("vec_id % 20 = 0")
+    found = exact_top_k(vectors, asked, 5, shard_size=700, block_size=60)
     assert tuples(found) == by_brute_force(floored(cloud(kind)), lambda i: i % 20 == 0, 5)
 
 

@@ -34,7 +34,8 @@ def hard_texts(library):
     random = Random(1)
     pieces = [library.id_to_piece(i).replace("▁", random.choice(" ▁")) for i in range(32_000)]
     glued = ["".join(random.choices(pieces, k=20)) for _ in range(300)]
-    runs = ["".join(random.choices(few, k=300)) for few in ("ab ", "-= ", "*/", "  \n", "aelnt") * 20]
+    alphabets = ["ab ", "-= ", "*/", "  \n", "aelnt"]
+    runs = ["".join(random.choices(few, k=300)) for few in alphabets * 20]
     return [*glued, *(text.replace(" ", "") for text in glued), *runs, *ODD_TEXTS[1:-1]]
 
 
