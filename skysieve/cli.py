@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _generate(store: Store, options: argparse.Namespace) -> dict:
     """Write a reproducible test feed with known faults."""
     path = options.output or f"{store.folder}/raw"
-    settings = {name: getattr(options, name) for name in ("satellites", "records", "seed")}
+    names = ("satellites", "records", "seed", "start", "step_seconds", "as_of")
+    settings = {name: getattr(options, name) for name in names}
     return {"lines": generate.generate_feed(store.spark, path, **settings), "path": path}
 
 
@@ -71,7 +72,7 @@ def _recover(store: Store, options: argparse.Namespace) -> dict:
 def _correct(store: Store, options: argparse.Namespace) -> dict:
     """Apply a Parquet table of corrections and update the daily summary."""
     delivered = store.spark.read.schema(TABLE_SCHEMAS["corrections"]).parquet(options.path)
-    if not corrections.daily_summary_table(store).exists():
+    if corrections.versions_behind(store) != 0:
         corrections.build_daily_summary(store)
     changed = corrections.apply_corrections(store, delivered, options.as_of)
     corrections.refresh_daily_summary(store, changed)
@@ -98,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
                 "--satellites": {"type": int, "default": 3},
                 "--records": {"type": int, "default": 1_000},
                 "--seed": {"type": int, "default": 42},
+                "--start": {"type": datetime.fromisoformat, "help": "time of the first records"},
+                "--step-seconds": {"type": float, "help": "default: 60, or less to end in time"},
                 "--output": {"help": "folder to write (default: raw in the data folder)"},
             },
         ),

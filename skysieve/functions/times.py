@@ -22,12 +22,12 @@ def instant(value: datetime | Column | None = None) -> Column:
     return F.lit(value or datetime.now(UTC))
 
 
-def period_index(time: Column | str, seconds: int) -> Column:
+def period_index(time: Column | str, seconds: Column | int) -> Column:
     """Number the period of ``seconds`` that holds ``time``, counting from the Unix epoch."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: Column | str, seconds: int) -> Column:
+def period_start(time: Column | str, seconds: Column | int) -> Column:
     """Give the start of the period of ``seconds`` that holds ``time``."""
     return F.timestamp_seconds(period_index(time, seconds) * seconds)
 

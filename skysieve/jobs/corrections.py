@@ -62,25 +62,40 @@ def daily_summary_table(store: Store) -> StoredTable:
     return store.table("daily_summary", "day")
 
 
+def versions_behind(store: Store) -> int | None:
+    """Count the commits to the stored table that the summary has not seen; None without one."""
+    seen = daily_summary_table(store).snapshot().notes.get("table_version")
+    return None if seen is None else store.telemetry.snapshot().version - seen
+
+
 def build_daily_summary(store: Store) -> None:
     """Summarise the whole stored table afresh."""
-    summary = daily_summary(store.telemetry.read()).withColumn("refreshed", F.lit(False))
-    daily_summary_table(store).replace(summary, allow_empty=True)
+    source = store.telemetry.snapshot()
+    summary = daily_summary(store.telemetry.read(snapshot=source))
+    daily_summary_table(store).replace(
+        summary.withColumn("refreshed", F.lit(False)),
+        {"table_version": source.version},
+        allow_empty=True,
+    )
 
 
 def refresh_daily_summary(store: Store, changed_events: DataFrame) -> None:
     """Renew the summary rows of the satellite-days on which events changed, marking them so.
 
     They are computed again from the records, since a maximum cannot be lowered by arithmetic.
+    The events are those of the table's last commit. A summary that has missed more is rebuilt.
     """
-    summary = daily_summary_table(store)
+    if versions_behind(store) not in (0, 1):
+        build_daily_summary(store)
+    summary, source = daily_summary_table(store), store.telemetry.snapshot()
     day = utc_day("timestamp").alias("day")
     touched = Lookup(changed_events.select("satellite_id", day).distinct())
     days = summary.days_of(touched.rows)
-    records = store.telemetry.read(days).select("*", day)
+    records = store.telemetry.read(days, source).select("*", day)
     renewed = daily_summary(join_lookup(records, touched, _SATELLITE_DAY, "left_semi"))
     others = summary.read(days).join(touched.rows, _SATELLITE_DAY, "left_anti")
-    summary.replace_days(days, others.unionByName(renewed.withColumn("refreshed", F.lit(True))))
+    rows = others.unionByName(renewed.withColumn("refreshed", F.lit(True)))
+    summary.replace_days(days, rows, {"table_version": source.version})
 
 
 def _set_aside(table: StoredTable, unusable: DataFrame) -> None:

@@ -1,10 +1,13 @@
 """Writing a dirty JSON Lines feed of any size, with known faults, for load and quality tests."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skysieve.functions.times import MICROS
 from skysieve.operators.synthetic import (
+    check_satellites,
+    default_start,
     inject_anomalies,
     inject_corruption,
     retransmission_plan,
@@ -23,13 +26,22 @@ def feed_lines(
     corruption_rate: float = 0.01,
     retransmission_rate: float = 0.01,
     start: datetime | None = None,
-    step_seconds: float = 60.0,
+    step_seconds: float | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Build the lines of a feed in row order, each with the faults that were planted in it.
 
     A record is a function of its position. So a retransmission is made by building the record
     of its original's position again, and nothing is shuffled.
+
+    Only lines with a planted fault are invalid. For that, no record lies after ``as_of``, by
+    default now: the usual step of a minute shrinks as needed, and a given one that is too long is
+    refused.
     """
+    check_satellites(satellites)
+    start = start or default_start(seed)
+    steps = max(1, (records - 1) // satellites)
+    step_seconds = _fitting_step(start, as_of or datetime.now(UTC), steps, step_seconds)
     plan = retransmission_plan(spark, records, retransmission_rate, seed)
     clean = with_clean_record(plan, "original", satellites, seed, start, step_seconds)
     lines = inject_corruption(inject_anomalies(clean, anomaly_rate, seed), corruption_rate, seed)
@@ -49,3 +61,13 @@ def generate_feed(
     Read in order of name, its files hold the lines in row order.
     """
     return write_lines(feed_lines(spark, satellites, records, seed, **settings), output_path)
+
+
+def _fitting_step(start: datetime, end: datetime, steps: int, wanted: float | None) -> float:
+    if start.utcoffset() is None or end.utcoffset() is None:
+        raise ValueError("the start and the end of a feed need a time zone")
+    longest = (end - start) // timedelta(microseconds=steps) / MICROS
+    step = min(60.0, longest) if wanted is None else wanted
+    if not 1 / MICROS <= step <= longest:
+        raise ValueError(f"{steps} steps of {step} seconds from {start} do not end by {end}")
+    return step

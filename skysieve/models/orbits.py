@@ -10,6 +10,7 @@ from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from skysieve.functions.times import MAX_GAP_SECONDS, period_index, seconds_between
 from skysieve.primitives.blocks import with_previous
 from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.running import with_overall_position
 from skysieve.schema import EVENT, SENSORS
 from skysieve.session import checkpointed
 
@@ -72,12 +73,14 @@ def unusual_sequences(
     records: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     stretch_seconds: int = 900,
-    places: int = 100,
 ) -> DataFrame:
-    """Rank the stretches without any anomaly by how far they depart from the orbit's normal shape.
+    """Rank all stretches without any anomaly by how far they depart from the orbit's normal shape.
 
     ``score`` is the root mean square of `orbit_departures` over all sensors, so about 1 for an
     ordinary stretch. leading_metric departs most, by leading_departure on average.
+
+    A record can be judged only where its arc has a norm. A stretch with few judged_records is
+    flagged as ``sparse`` and placed after the others, and one with none has no score.
     """
     limited = {
         name: F.signum(name) * F.least(F.abs(name), F.lit(_MAX_DEPARTURE)) for name in SENSORS
@@ -91,31 +94,33 @@ def unusual_sequences(
         for name in SENSORS
     ]
     mean_square = F.aggregate("sensors", F.lit(0.0), lambda s, x: s + x["square"]) / len(SENSORS)
-    ranking = [F.desc("score"), "satellite_id", "started_at"]
-    best = (
+    leading, judged = F.array_max("sensors"), F.col("judged_records") > 0
+    stretches = (
         orbit_departures(records, thresholds)
         .groupBy("satellite_id", period_index("timestamp", stretch_seconds))
         .agg(
             F.min("timestamp").alias("started_at"),
             F.max("timestamp").alias("ended_at"),
-            F.count(F.coalesce(*SENSORS)).alias("records"),
+            F.count("*").alias("records"),
+            F.count(F.coalesce(*SENSORS)).alias("judged_records"),
             F.bool_or("anomalous").alias("anomalous"),
             F.array(*per_sensor).alias("sensors"),
         )
-        .filter(~F.col("anomalous") & (F.col("records") >= _MIN_RECORDS))
-        .select(
-            "satellite_id",
-            "started_at",
-            "ended_at",
-            "records",
-            F.sqrt(mean_square).alias("score"),
-            F.array_max("sensors")["metric"].alias("leading_metric"),
-            F.array_max("sensors")["departure"].alias("leading_departure"),
+        .filter(~F.col("anomalous"))
+        .withColumns(
+            {
+                "sparse": F.col("judged_records") < _MIN_RECORDS,
+                "score": F.when(judged, F.sqrt(mean_square)),
+                "leading_metric": F.when(judged, leading["metric"]),
+                "leading_departure": leading["departure"],
+            }
         )
-        .orderBy(*ranking)
-        .limit(places)
     )
-    return best.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
+    columns = ["satellite_id", "started_at", "ended_at", "records", "judged_records", "sparse"]
+    columns += ["score", "leading_metric", "leading_departure"]
+    ranking = ["sparse", F.desc("score"), "satellite_id", "started_at"]
+    ranked = with_overall_position(stretches.select(columns), ranking)
+    return ranked.select((F.col("position") + 1).alias("place"), *columns)
 
 
 def _norms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,22 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.records import varies
+from skysieve.models.centres import starting_centres
 from skysieve.schema import EVENT, SENSORS
 
 # The grid has five steps per sensor, so at most 5**7 cells; they meet at these deviations.
 _GRID_EDGES = (-2.5, -0.5, 0.5, 2.5)
 
-_STARTS = 16
-_MAX_PASSES = 50
-
 
 def operating_regimes(
-    records: DataFrame, regimes: int = 6, seed: int = 42, unsettled_share: float = 0.01
+    records: DataFrame,
+    regimes: int = 6,
+    seed: int = 42,
+    unsettled_share: float = 0.01,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Give each record its ``regime``, numbered by falling size, and its distance from the mean.
 
     Passes end once no more than ``unsettled_share`` of the records lie nearer to the mean of
-    another regime. There are fewer regimes only if there are fewer distinct points.
+    another regime; it is an error if ``max_passes`` do not get there. There are fewer regimes
+    only if there are fewer distinct points.
     """
     points = _standardised(records)
     centres = _best_start(points, regimes, seed)
@@ -33,7 +36,7 @@ def operating_regimes(
         return points.select(*EVENT, F.lit(0).alias("regime"), F.lit(0.0).alias("distance"))
 
     sizes, means, _ = _assign(points, centres, centres)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         if np.count_nonzero(sizes) < regimes and (halves := _split_widest(points, centres)):
             widest, low, high = halves
             others = means[(sizes > 0) & (np.arange(len(sizes)) != widest)]
@@ -44,6 +47,8 @@ def operating_regimes(
         if moved <= unsettled_share * sizes.sum():
             break
         centres, sizes, means = means, next_sizes, next_means
+    else:
+        raise RuntimeError(f"the regimes have not settled after {max_passes} passes")
 
     by_size = np.lexsort([*means.round(6).T, -sizes])
     own_mean = [f"mean[{place}]" for place in range(len(SENSORS))]
@@ -125,28 +130,4 @@ def _best_start(points: DataFrame, regimes: int, seed: int) -> np.ndarray:
     cells = np.array(sorted(summary.collect()), dtype=float)
     if not len(cells):
         return cells
-    weights, means = cells[:, 1], cells[:, 2:].round(9)
-    random = np.random.default_rng(seed)
-    starts = (_weighted_k_means(means, weights, regimes, random) for _ in range(_STARTS))
-    return min(starts, key=lambda start: start[0])[1]
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < count and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    nearest = None
-    for _ in range(_MAX_PASSES):
-        previous, nearest = nearest, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        for index in np.unique(nearest):
-            members = nearest == index
-            centres[index] = np.average(points[members], axis=0, weights=weights[members])
-    return weights @ distances(centres).min(axis=1), centres
+    return starting_centres(cells[:, 2:].round(9), cells[:, 1], regimes, seed)

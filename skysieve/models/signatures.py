@@ -1,13 +1,12 @@
 """Recurring kinds of fault, found by clustering the course of all sensors through each episode."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from skysieve.functions.times import MAX_GAP_SECONDS, period_index, seconds_between, shifted
+from skysieve.models.centres import starting_centres
 from skysieve.primitives.joins import join_lookup
 from skysieve.primitives.runs import with_chain
 from skysieve.primitives.shaping import small_table
@@ -26,6 +25,13 @@ _SATURATION = 3.0
 # A sensor is named in a description if its levelled departure, from -1 to 1, exceeds this.
 _NOTABLE = 0.35
 
+# Courses are multiples of this, so that their sums are exact in any order.
+_RESOLUTION = 2.0**-12
+
+# Episodes on which starting centres are tried, and the move below which a centre has settled.
+_STARTING_EPISODES = 2_000
+_SETTLED = 0.01
+
 _EPISODE = ["satellite_id", "started_at", "ended_at", "anomalous_records"]
 
 
@@ -35,16 +41,19 @@ def fault_signatures(
     signatures: int = 10,
     seed: int = 42,
 ) -> DataFrame:
-    """Assign every fault episode to one of at most ``signatures`` kinds, numbered by frequency.
+    """Assign every fault episode to a kind, numbered by frequency.
 
-    Clusters that read the same in words are one kind. Each row also has that description, the
-    kind's number of episodes and of satellites, and the episode's ``distance`` from the typical
-    course of its cluster; a large one marks a novel fault.
+    Lasting episodes and lone records are clustered apart, each into at most ``signatures``
+    clusters, and clusters that read the same in words are one kind. Each row also has that
+    description, the kind's number of episodes and of satellites, and the episode's ``distance``
+    from the typical course of its cluster; a large one marks a novel fault.
     """
     spark = records.sparkSession
-    # Spark ML's random start depends on the order of rows, so that is made definite.
-    courses = checkpointed(episode_courses(records, thresholds).sortWithinPartitions(*_EPISODE))
-    described = _clustered(courses, signatures, seed)
+    courses = checkpointed(episode_courses(records, thresholds))
+    lasts = F.col("anomalous_records") > 1
+    described = _clustered(courses.filter(lasts), "lasting", signatures, seed).union(
+        _clustered(courses.filter(~lasts), "momentary", signatures, seed)
+    )
     sizes = described.groupBy("description").agg(F.count("*"), F.count_distinct("satellite_id"))
     by_frequency = sorted(sizes.collect(), key=lambda size: (-size[1], size[0]))
     kinds = small_table(
@@ -61,8 +70,7 @@ def episode_courses(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     """Describe each episode by its ``course``: per phase and sensor, the departure from normal.
 
     An episode here chains a satellite's anomalous records of any metric, so a fault that trips
-    several limits is one. Normal is the satellite's own, which makes satellites comparable. The
-    last element tells a lasting fault from a lone record.
+    several limits is one. Normal is the satellite's own, which makes satellites comparable.
     """
     time, slot = F.col("timestamp"), period_index("timestamp", MAX_GAP_SECONDS)
     first, last = shifted("started_at", -MAX_GAP_SECONDS), shifted("ended_at", MAX_GAP_SECONDS)
@@ -93,10 +101,10 @@ def episode_courses(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         .agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in SENSORS))
     )
     course = [_departure(name, part) * _PHASES[part] for part in _PHASES for name in SENSORS]
-    lasts = (F.col("anomalous_records") > 1).cast("double")
+    course = [F.rint(value / _RESOLUTION) * _RESOLUTION for value in course]
     episodes = around.withColumn("phase", phase).groupBy(*_EPISODE).agg(*phase_means)
     return join_lookup(episodes, normal, ["satellite_id"], "left", spread="started_at").select(
-        *_EPISODE, F.array(*course, lasts).alias("course")
+        *_EPISODE, F.array(*course).alias("course")
     )
 
 
@@ -131,30 +139,42 @@ def _departure(name: str, phase: str) -> Column:
     return F.zeroifnull(F.signum(deviations) * F.tanh(excess / _SATURATION))
 
 
-def _clustered(courses: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add the ``description`` of each course's nearest k-means centre, and the ``distance``."""
-    if courses.isEmpty():
-        assigned, centres = courses.withColumn("cluster", F.lit(0)), []
-    else:
-        examples = courses.withColumn("features", array_to_vector("course"))
-        model = KMeans(k=count, seed=seed, maxIter=15, predictionCol="cluster").fit(examples)
-        assigned, centres = model.transform(examples), model.clusterCenters()
-    clusters = small_table(
-        courses.sparkSession,
-        [(cluster, _describe(centre), centre.tolist()) for cluster, centre in enumerate(centres)],
-        "cluster int, description string, centre array<double>",
-    )
-    squares = F.zip_with("course", "centre", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(clusters), "cluster").withColumn("distance", distance)
+def _clustered(courses: DataFrame, duration: str, count: int, seed: int) -> DataFrame:
+    """Give the ``description`` of each course's nearest k-means centre, and the ``distance``.
+
+    The centres start from episodes chosen by a hash of their key, and then settle on all.
+    """
+    chosen = courses.orderBy(F.xxhash64(*_EPISODE)).limit(_STARTING_EPISODES).collect()
+    points = np.array([row.course for row in chosen] or [[0.0] * len(_PHASES) * len(SENSORS)])
+    centres = starting_centres(points, np.ones(len(points)), count, seed)
+    mean_course = F.array(*(F.avg(F.col("course")[place]) for place in range(points.shape[1])))
+    while True:
+        before, assigned = centres.copy(), courses.withColumn("nearest", _nearest(centres))
+        for cluster, mean in assigned.groupBy("nearest.cluster").agg(mean_course).collect():
+            centres[cluster] = mean
+        if np.abs(centres - before).max() < _SETTLED:
+            break
+    descriptions = F.lit([f"{duration}: {_describe(centre)}" for centre in centres])
+    description = F.get(descriptions, "nearest.cluster").alias("description")
+    return assigned.select(*_EPISODE, description, "nearest.distance")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def measure(centre: Column, cluster: Column) -> Column:
+        squares = F.zip_with("course", centre, lambda a, b: (a - b) * (a - b))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    known = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(known, measure))
 
 
 def _describe(centre: np.ndarray) -> str:
-    phases = dict(zip(_PHASES, centre[:-1].reshape(len(_PHASES), len(SENSORS))))
+    phases = dict(zip(_PHASES, centre.reshape(len(_PHASES), len(SENSORS))))
     during = (phases["first_half"] + phases["second_half"]) / 2
     notable = [
-        f"{SENSORS[index]} {'high' if during[index] > 0 else 'low'}"
-        for index in np.argsort(-np.abs(during))
-        if abs(during[index]) > _NOTABLE
+        f"{name} {'high' if departure > 0 else 'low'}"
+        for name, departure in zip(SENSORS, during)
+        if abs(departure) > _NOTABLE
     ]
-    return f"{'lasting' if centre[-1] > 0.5 else 'momentary'}: {', '.join(notable) or 'mixed'}"
+    return ", ".join(notable) or "mixed"

@@ -27,13 +27,11 @@ def trusted_packets(packets: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def trusted_packets_with_duplicates(packets: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Give the trusted packets with ``duplicates``, the event's number of other valid packets."""
-    return (
-        packets.filter(record_is_valid(as_of))
-        .groupBy(*EVENT)
-        .agg(_first_packet().alias("kept"), (F.count_distinct("packet_id") - 1).alias("duplicates"))
-        .select(*EVENT, "kept.*", "duplicates")
-        .select("packet_id", "received_at", *FIELD_NAMES, "duplicates")
-    )
+    copies = packets.filter(record_is_valid(as_of)).groupBy(*EVENT)
+    counts = copies.agg((F.count_distinct("packet_id") - 1).alias("duplicates"))
+    kept = trusted_packets(packets, as_of).join(counts.filter("duplicates > 0"), EVENT, "left")
+    duplicates = F.zeroifnull("duplicates").alias("duplicates")
+    return kept.select("packet_id", "received_at", *FIELD_NAMES, duplicates)
 
 
 def duplicate_conflicts(packets: DataFrame, as_of: AsOf = None) -> DataFrame:
@@ -44,7 +42,7 @@ def duplicate_conflicts(packets: DataFrame, as_of: AsOf = None) -> DataFrame:
     disputed = (
         valid.groupBy(*EVENT)
         .agg(
-            _first_packet().alias("kept"),
+            F.min(F.struct(*ARRIVAL_ORDER, *OBSERVED)).alias("kept"),
             (F.min(observed) != F.max(observed)).alias("is_disputed"),
             F.collect_set("salt").alias("salts"),
         )
@@ -63,7 +61,3 @@ def duplicate_conflicts(packets: DataFrame, as_of: AsOf = None) -> DataFrame:
         .filter(F.col("differing_fields") != "")
         .distinct()
     )
-
-
-def _first_packet() -> Column:
-    return F.min(F.struct(*ARRIVAL_ORDER, *OBSERVED))

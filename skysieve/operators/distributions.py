@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.records import varies
 from skysieve.functions.times import instant
 from skysieve.primitives.running import with_ranks
-from skysieve.primitives.shaping import readings
+from skysieve.primitives.shaping import readings, stacked
 from skysieve.schema import SENSORS
 
 _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -18,21 +18,21 @@ _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 def metric_correlations(records: DataFrame) -> DataFrame:
     """Give each satellite's Pearson correlation of every two sensors; null if one is constant."""
     pairs = list(combinations(sorted(SENSORS), 2))
-    paired = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
-    a, b = F.col("readings.a"), F.col("readings.b")
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    return (
-        records.select("satellite_id", F.posexplode(paired).alias("pair", "readings"))
-        .groupBy("satellite_id", "pair")
-        .agg(
-            F.get(firsts, "pair").alias("metric_a"),
-            F.get(seconds, "pair").alias("metric_b"),
-            F.count("*").alias("records"),
-            F.when(varies(a) & varies(b), correlation).alias("correlation"),
-        )
-        .drop("pair")
+    moments = records.groupBy("satellite_id").agg(
+        F.count("*").alias("records"),
+        *(F.when(varies(name), F.stddev_pop(name)).alias(name) for name in SENSORS),
+        *(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs),
+    )
+    per_pair = (
+        {
+            "metric_a": a,
+            "metric_b": b,
+            "records": F.col("records"),
+            "correlation": F.try_divide(f"{a}_with_{b}", F.col(a) * F.col(b)),
+        }
+        for a, b in pairs
     )
+    return moments.select("satellite_id", stacked(per_pair))
 
 
 def distribution_drift(records: DataFrame, recent_from: datetime) -> DataFrame:

@@ -1,24 +1,20 @@
 """Resampling, smoothing and thinning of sensor series with irregular timestamps."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from types import MappingProxyType
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.functions.times import (
-    MAX_GAP_SECONDS,
-    MICROS,
-    period_index,
-    period_start,
-    seconds_between,
-)
-from skysieve.primitives.blocks import block_seconds, time_block, with_next
+from skysieve.functions.times import MAX_GAP_SECONDS, period_index, period_start, seconds_between
+from skysieve.operators import thinning
+from skysieve.primitives.blocks import block_widths, time_block, with_next
 from skysieve.primitives.running import with_position
 from skysieve.primitives.shaping import named
 from skysieve.schema import EVENT
+from skysieve.session import checkpointed
 
 RESAMPLED = ("battery_voltage", "cpu_temperature", "signal_strength_db")
 
@@ -31,9 +27,6 @@ ALLOWED_ERRORS = MappingProxyType(
     {"battery_voltage": 0.1, "cpu_temperature": 5.0, "signal_strength_db": 10.0}
 )
 
-# Lets a reading lie exactly the allowed error from a line despite floating-point error.
-_SLACK = 5e-10
-
 # After this many half-lives a weight is 3e-39, far below the precision of a double.
 _FORGOTTEN_HALF_LIVES = 128
 
@@ -78,10 +71,11 @@ def smooth(
     """Smooth readings exponentially: the weight of the past halves every ``half_life_seconds``.
 
     The recurrence is linear. So each time block is smoothed as if the series began there, and
-    the error of that fresh start, which decays like any other weight, is added afterwards.
+    the error of that fresh start, which decays like any other weight, is added afterwards. The
+    errors of all earlier starts add up by the same scaled running sum as the readings do.
     """
     longest = _FORGOTTEN_HALF_LIVES * half_life_seconds
-    width = min(block_seconds(records), longest)
+    width = block_widths(records).column(lambda seconds: min(seconds, longest))
     block = ["satellite_id", "block_start"]
 
     def decay(start: Column | str, end: Column | str) -> Column:
@@ -106,21 +100,23 @@ def smooth(
         F.min(F.struct("timestamp", *metrics)).alias("first"),
         F.max(F.struct("timestamp", *metrics)).alias("last"),
     )
-    blocks = Window.partitionBy("satellite_id").orderBy(F.unix_seconds("first.timestamp"))
+    blocks = Window.partitionBy("satellite_id").orderBy("block_start")
     before, began = F.col("before"), F.col("first.timestamp")
-    remembered = decay(before["timestamp"], began)
-    errors = {name: (before[name] - F.col("first")[name]) * remembered for name in metrics}
-    restart = F.when(before.isNotNull(), F.struct(began, *named(errors)))
+    # A start counts in its own era and is lent to the next, by whose end it is forgotten.
+    era = period_index(began, longest)
+    in_era = Window.partitionBy("satellite_id", "era").orderBy("block_start")
+    scale = decay(F.timestamp_seconds(F.col("era") * longest), began)
 
     def total_error(name: str) -> Column:
-        return F.aggregate(
-            "restarts", F.lit(0.0), lambda total, r: total + r[name] * decay(r["timestamp"], began)
-        ).alias(name)
+        error = (before[name] - F.col("first")[name]) * decay(before["timestamp"], began)
+        return F.zeroifnull(F.sum(error / scale).over(in_era) * scale).alias(name)
 
     corrections = (
         edges.withColumn("before", F.lag("last").over(blocks))
-        .withColumn("restarts", F.collect_list(restart).over(blocks.rangeBetween(-longest, 0)))
-        .select(*block, F.struct(began, *map(total_error, metrics)).alias("error"))
+        .withColumn("era", F.explode(F.array(era, era + 1)))
+        .withColumn("error", F.struct(began, *map(total_error, metrics)))
+        .filter(F.col("era") == era)
+        .select(*block, "error")
     )
     remaining = decay("error.timestamp", "timestamp")
     smoothed = {
@@ -133,60 +129,41 @@ def compress(
     records: DataFrame,
     allowed_errors: Mapping[str, float] = ALLOWED_ERRORS,
     chunk_records: int = 50_000,
+    fan_in: int = 128,
 ) -> DataFrame:
     """Keep few readings, such that straight lines between them stay near all the dropped ones.
 
     The ends of a series and the readings on either side of a silence are always kept. A task
-    gets at most ``chunk_records`` consecutive records of a series. Each cut between two chunks
-    keeps at most two readings that could have been dropped.
+    thins at most ``chunk_records`` consecutive records of a series. The seams between ``fan_in``
+    chunks are then mended from outlines of the chunks' ends, then those between such spans, and
+    so on, so that no reading is kept merely for lying at a cut.
     """
-    allowed_errors = dict(allowed_errors)
+    errors = dict(allowed_errors)
 
     def thin(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values("micros")
-        micros, parts = chunk["micros"].to_numpy(), []
-        for name, error in allowed_errors.items():
-            kept = chunk.iloc[_corners(micros, chunk[name].to_numpy(), error)]
-            parts.append(kept[["satellite_id", "micros"]].assign(metric=name, value=kept[name]))
-        return pd.concat(parts)
+        return pd.concat(thinning.thin_chunk(chunk, name, error) for name, error in errors.items())
+
+    def mend(ends: pd.DataFrame) -> pd.DataFrame:
+        return thinning.mend_seams(ends, errors[ends["metric"].iloc[0]], fan_in)
 
     numbered = with_position(
         records, keys=["satellite_id"], order=["timestamp"], bucket=time_block(records)
     )
-    return (
-        numbered.select(
-            "satellite_id",
-            F.floor(F.col("position") / chunk_records).alias("chunk"),
-            F.unix_micros("timestamp").alias("micros"),
-            *allowed_errors,
-        )
-        .groupBy("satellite_id", "chunk")
-        .applyInPandas(thin, "satellite_id string, micros long, metric string, value double")
-        .select("satellite_id", F.timestamp_micros("micros").alias("timestamp"), "metric", "value")
+    chunks = numbered.select(
+        "satellite_id",
+        F.floor(F.col("position") / chunk_records).alias("span"),
+        F.unix_micros("timestamp").alias("micros"),
+        *errors,
     )
-
-
-def _corners(micros: np.ndarray, values: np.ndarray, error: float) -> list[int]:
-    """Pick positions by always drawing the longest possible line, so that none is superfluous."""
-    after_silence = np.flatnonzero(np.diff(micros) > MAX_GAP_SECONDS * MICROS) + 1
-    kept = []
-    for start, stop in zip([0, *after_silence], [*after_silence, len(micros)]):
-        kept.append(start)
-        while (anchor := kept[-1]) < stop - 1:
-            kept.append(anchor + _farthest(micros[anchor:stop], values[anchor:stop], error))
-    return kept
-
-
-def _farthest(micros: np.ndarray, values: np.ndarray, error: float, ahead: int = 64) -> int:
-    """Find the last point that a line from the first reaches within ``error`` of all between.
-
-    Every point narrows the range of admissible slopes. The search ends once it is empty.
-    """
-    while True:
-        run, rise = micros[1:ahead] - micros[0], values[1:ahead] - values[0]
-        lowest = np.maximum.accumulate((rise - error - _SLACK) / run)
-        highest = np.minimum.accumulate((rise + error + _SLACK) / run)
-        if ahead >= len(micros) or lowest[-1] > highest[-1]:
-            slope = rise / run
-            return np.flatnonzero((lowest <= slope) & (slope <= highest))[-1] + 1
-        ahead *= 4
+    points = chunks.groupBy("satellite_id", "span").applyInPandas(thin, thinning.POINTS)
+    longest = records.groupBy("satellite_id").count().agg(F.max("count")).first()[0] or 0
+    settled, reach = [], chunk_records
+    while reach < longest:
+        points, reach = checkpointed(points), reach * fan_in
+        settled.append(points.filter(~F.col("at_end")))
+        ends = points.filter("at_end").withColumn("parent", F.floor(F.col("span") / fan_in))
+        spans = ends.groupBy("satellite_id", "metric", "parent")
+        points = spans.applyInPandas(mend, thinning.POINTS)
+    kept = reduce(DataFrame.union, settled, points).filter("kept")
+    time = F.timestamp_micros("micros").alias("timestamp")
+    return kept.select("satellite_id", time, "metric", "value")

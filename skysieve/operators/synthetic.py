@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.draws import Draws, check_probability
 from skysieve.functions.json_values import json_line
 from skysieve.functions.times import MICROS, instant, period_index
-from skysieve.primitives.blocks import block_seconds
-from skysieve.primitives.running import with_position
+from skysieve.primitives.running import with_overall_position
 from skysieve.schema import EVENT, FIELD_NAMES
 
 # Clean readings drawn uniformly, as (low, high, decimals).
@@ -45,6 +44,9 @@ _CORRUPTIONS = {
     "number": ("cpu_temperature", "not-a-number"),
 }
 
+# An id has three digits.
+MAX_SATELLITES = 999
+
 _RECORDS_PER_TASK = 2_000_000
 
 # Spark numbers output files with five digits, so more of them would not sort in row order.
@@ -58,6 +60,17 @@ def synthetic_table(
     return with_clean_record(_positions(spark, records), "row_index", satellites, seed)
 
 
+def check_satellites(satellites: int) -> None:
+    """Refuse a fleet that is empty or would need invalid ids."""
+    if not 1 <= satellites <= MAX_SATELLITES:
+        raise ValueError(f"a fleet has 1 to {MAX_SATELLITES} satellites, not {satellites}")
+
+
+def default_start(seed: int) -> datetime:
+    """Give the day of 2025 that a seed picks."""
+    return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=seed % 365)
+
+
 def with_clean_record(
     positions: DataFrame,
     position: str,
@@ -68,12 +81,10 @@ def with_clean_record(
 ) -> DataFrame:
     """Add the twelve fields of the clean record that belongs to the column ``position``.
 
-    The satellites report in turn, once per step. By default they start on a day of 2025 that
-    the seed picks; a very long feed needs an earlier start or a shorter step to stay in the past.
+    The satellites report in turn, once per step, from ``start`` or else from `default_start`.
     """
-    if satellites < 1:
-        raise ValueError(f"a fleet needs a satellite, not {satellites}")
-    start = start or datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=seed % 365)
+    check_satellites(satellites)
+    start = start or default_start(seed)
     index, draws = F.col(position), Draws(seed, position)
     elapsed = F.floor(index / satellites) * round(step_seconds * MICROS)
     time = F.timestamp_micros(F.unix_micros(instant(start)) + elapsed)
@@ -153,14 +164,8 @@ def inject_retransmissions(
 ) -> DataFrame:
     """Number records in time order, and replace a random share by copies of the one before."""
     check_probability(probability)
-    # A bucket holds the whole fleet, so it is much shorter than one satellite's time block.
-    bucket_seconds = max(1, block_seconds(records) // 30)
-    numbered = with_position(
-        records,
-        keys=[],
-        order=["timestamp", "satellite_id"],
-        bucket=period_index("timestamp", bucket_seconds),
-    ).withColumnRenamed("position", "original")
+    numbered = with_overall_position(records, ["timestamp", "satellite_id"])
+    numbered = numbered.withColumnRenamed("position", "original")
     plan = retransmission_plan(records.sparkSession, records.count(), probability, seed)
     return plan.join(numbered, "original").select("row_index", "is_copy", *records.columns)
 

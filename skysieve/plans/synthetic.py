@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skysieve.jobs import generate
 from skysieve.operators import synthetic
-from skysieve.plans.settings import GENERATED_SATELLITES
+from skysieve.plans.settings import AS_OF, GENERATED_SATELLITES
 from skysieve.schema import EVENT
-from skysieve.session import scratch_folder
+from skysieve.session import checkpointed, scratch_folder
+from skysieve.sources.jsonl import write_lines
 from skysieve.sources.tables import read_table
 
 
@@ -19,9 +20,9 @@ def synthetic_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_feed(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write a dirty JSON Lines feed, and return its lines with the faults planted in each."""
     size = read_table(spark, data_dir, "telemetry").count()
-    path = output_path or scratch_folder(spark, "feed")
-    written = generate.generate_feed(spark, path, GENERATED_SATELLITES, size)
-    return generate.feed_lines(spark, GENERATED_SATELLITES, written)
+    lines = checkpointed(generate.feed_lines(spark, GENERATED_SATELLITES, size, as_of=AS_OF))
+    write_lines(lines, output_path or scratch_folder(spark, "feed"))
+    return lines
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Records must be unique per satellite and timestamp. Results never depend on the block width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,27 +19,52 @@ RECORDS_PER_BLOCK = 5_000_000
 _STORED_RECORD_BYTES = 32
 
 
-def block_seconds(
-    rows: DataFrame, time: str = "timestamp", records_per_block: int = RECORDS_PER_BLOCK
-) -> int:
-    """Choose the width of time blocks: an hour, or less if that could hold too many records.
+@dataclass(frozen=True)
+class BlockWidths:
+    """The ``usual`` seconds in a time block, and the satellites of each ``narrower`` width."""
 
-    The rate is that of any satellite's busiest minute, which takes a pass over two columns to
+    usual: int
+    narrower: Mapping[int, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def least(self) -> int:
+        """The narrowest width of any satellite."""
+        return min([self.usual, *self.narrower])
+
+    def column(self, adjusted: Callable[[int], int] = int) -> Column:
+        """The width for each row's satellite, or what ``adjusted`` makes of it."""
+        own = [
+            F.when(F.col("satellite_id").isin(*satellites), adjusted(width))
+            for width, satellites in self.narrower.items()
+        ]
+        return F.coalesce(*own, F.lit(adjusted(self.usual))).cast("long")
+
+
+def block_widths(
+    rows: DataFrame, time: str = "timestamp", records_per_block: int | None = None
+) -> BlockWidths:
+    """Choose each satellite's width: an hour, or less if that could hold too many records.
+
+    The rate is that of the satellite's busiest minute, which takes a pass over two columns to
     find. That is saved if the session sets `BLOCK_SECONDS`, or if Spark expects all of ``rows``
-    to be no larger than one block.
+    to be no larger than one block. Widths within a factor of two of each other are made one.
     """
+    most = records_per_block or RECORDS_PER_BLOCK
     if width := tuning(rows.sparkSession, BLOCK_SECONDS):
-        return width
-    if _expected_bytes(rows) <= records_per_block * _STORED_RECORD_BYTES:
-        return HOUR
+        return BlockWidths(width)
+    if _expected_bytes(rows) <= most * _STORED_RECORD_BYTES:
+        return BlockWidths(HOUR)
     minutes = rows.groupBy("satellite_id", period_index(time, 60)).count()
-    busiest = minutes.agg(F.max("count")).first()[0] or 1
-    return max(1, min(HOUR, 60 * records_per_block // busiest))
+    fitting = F.greatest(F.floor(60 * most / F.max("count")), F.lit(1)).alias("width")
+    dense = minutes.groupBy("satellite_id").agg(fitting).filter(F.col("width") < HOUR)
+    alike = dense.groupBy(F.floor(F.log2("width")))
+    groups = alike.agg(F.min("width"), F.collect_list("satellite_id")).collect()
+    return BlockWidths(HOUR, {width: satellites for _, width, satellites in groups})
 
 
 def time_block(rows: DataFrame, time: str = "timestamp") -> Column:
-    """Number the block that holds ``time``, at the width that suits ``rows``."""
-    return period_index(time, block_seconds(rows, time))
+    """Number the block that holds ``time``, at the width that suits the row's satellite."""
+    return period_index(time, block_widths(rows, time).column())
 
 
 def with_previous(records: DataFrame, fields: Sequence[str], within: int) -> DataFrame:
@@ -65,16 +91,16 @@ def _with_nearest(
     records: DataFrame, name: str, offer: Column, within: int, later: bool
 ) -> DataFrame:
     """Give each record the nearest other one's non-null ``offer``, a struct led by its time."""
-    offering, width = records.withColumn("offer", offer), block_seconds(records)
-    if width >= within:
-        found = _by_lending(offering, width, within, later)
+    offering, widths = records.withColumn("offer", offer), block_widths(records)
+    if widths.least >= within:
+        found = _by_lending(offering, widths.column(), within, later)
     else:
-        found = _by_carrying(offering, width, later)
+        found = _by_carrying(offering, widths.column(), later)
     is_near = F.abs(seconds_between("timestamp", "offer_so_far.timestamp")) <= within
     return found.select(*records.columns, F.when(is_near, F.col("offer_so_far")).alias(name))
 
 
-def _by_lending(records: DataFrame, width: int, within: int, later: bool) -> DataFrame:
+def _by_lending(records: DataFrame, width: Column, within: int, later: bool) -> DataFrame:
     """Copy the records near a block's edge into its neighbour: one scan and one shuffle."""
     own = period_index("timestamp", width)
     neighbour = period_index(shifted("timestamp", -within if later else within), width)
@@ -90,7 +116,7 @@ def _by_lending(records: DataFrame, width: int, within: int, later: bool) -> Dat
     )
 
 
-def _by_carrying(records: DataFrame, width: int, later: bool) -> DataFrame:
+def _by_carrying(records: DataFrame, width: Column, later: bool) -> DataFrame:
     """Pass one offer from block to block, where lending would copy each record many times."""
     return with_running(
         records,

@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.session import checkpointed
 
 
@@ -24,21 +25,22 @@ def components_along_time(edges: DataFrame, fan_in: int = 64) -> DataFrame:
         span *= fan_in
         spanned = edges.withColumn("span", F.floor(F.col("step_a") / span))
         inside = F.col("span") == F.floor(F.col("step_b") / span)
-        merged = checkpointed(
+        merged = Lookup(
             spanned.filter(inside)
             .select("span", "a", "b")
             .groupBy("span")
             .applyInPandas(_least_connected, "old long, new long")
         )
-        members = _renamed(members, "component", merged)
+        members = _renamed(members, "component", merged, spread="node")
         seams = spanned.filter(~inside).drop("span")
         edges = checkpointed(_renamed(_renamed(seams, "a", merged), "b", merged).distinct())
     return members
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _renamed(rows: DataFrame, column: str, names: Lookup, spread: str | None = None) -> DataFrame:
+    keyed = rows.withColumn("old", F.col(column))
+    joined = join_lookup(keyed, names, ["old"], "left", spread=spread)
+    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
 
 def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

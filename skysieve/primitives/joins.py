@@ -13,6 +13,9 @@ from skysieve.session import BROADCAST_ROWS, checkpointed, tuning
 
 SALTS = 64
 
+# A join salts this many of its most frequent keys. No other has a thousandth of the rows.
+HOT_KEYS = 1_000
+
 
 def salt(spread: Column | str) -> Column:
     """Deal rows out over `SALTS` subgroups by a column that varies within a key."""
@@ -39,17 +42,23 @@ def join_lookup(
     """Join facts to a lookup without piling up a hot key.
 
     A lookup whose count is small is broadcast, and the facts stay where they are. Otherwise the
-    facts of each key are dealt out by ``spread`` and the lookup is repeated for each share; pass
-    None if no key can be hot. ``how`` is an inner or left kind of join, and ``where`` a further
-    join condition.
+    facts of the most frequent keys are dealt out by ``spread``, and those keys' entries repeated
+    for each share; pass None if no key can be hot. ``how`` is an inner or left kind of join, and
+    ``where`` a further join condition.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup(lookup)
     entries = lookup.rows
     if lookup.size <= tuning(facts.sparkSession, BROADCAST_ROWS):
         entries = F.broadcast(entries)
     elif spread is not None:
-        facts = facts.withColumn("_salt", salt(spread))
-        entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        frequent = facts.groupBy(*keys).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot"))
+        hot = F.broadcast(checkpointed(frequent.limit(HOT_KEYS)))
+        shares = F.when(F.isnull("_hot"), 1).otherwise(SALTS)
+        one_share, all_shares = salt(spread) % shares, F.explode(F.sequence(F.lit(0), shares - 1))
+        facts, entries = (
+            rows.join(hot, list(keys), "left").select(*rows.columns, share.alias("_salt"))
+            for rows, share in ((facts, one_share), (entries, all_shares))
+        )
         keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = reduce(and_, (F.col(key) == F.col(other) for key, other in renamed.items()))

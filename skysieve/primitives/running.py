@@ -1,12 +1,15 @@
 """Running sums and extremes over groups of any size, and exact ranks built on them."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value buckets per factor of e, which makes each about 0.8% wide.
-_BUCKETS_PER_LOG_UNIT = 128
+from skysieve.session import checkpointed
+
+# Spark's generated ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def with_running(
@@ -65,6 +68,20 @@ def with_position(
     return counted.select(*rows.columns, (F.col("_one_so_far") - 1).alias("position"))
 
 
+def with_overall_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` among all rows, counted from 0, with one shuffle and no window.
+
+    Rows are sorted in ranges of equal size, and only the sizes of the ranges are collected.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = checkpointed(in_order.withColumn("position", F.monotonically_increasing_id()))
+    part = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes = dict(counted.groupBy(part).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    starts = F.from_json(F.lit(str(list(before))), "array<long>")
+    return counted.withColumn("position", F.get(starts, part) + F.col("position") % 2**_ROW_BITS)
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the ``copies`` of each ``value`` per group. Sensors repeat values, so this is small."""
     return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
@@ -75,11 +92,13 @@ def with_ranks(
 ) -> DataFrame:
     """Sum counts up along ``value``, which gives the exact distribution of each group.
 
-    Spark's own exact percentiles hold all values of a group in one buffer. Here a group is cut
-    into buckets on a logarithmic scale, which needs no knowledge of the range of its values.
+    Spark's own exact percentiles hold all values of a group in one buffer. Here the values are
+    cut into ranges of equal size, however closely they lie together.
     """
-    bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BUCKETS_PER_LOG_UNIT)
-    return with_running(counts, F.sum, columns, keys=keys, order=["value"], bucket=bucket)
+    ranges = counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id())
+    return with_running(
+        checkpointed(ranges), F.sum, columns, keys=keys, order=["value"], bucket=F.col("_range")
+    ).drop("_range")
 
 
 def percentile_of_ranks(percent: int) -> Column:

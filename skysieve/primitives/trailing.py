@@ -5,7 +5,7 @@ grows with the square of the reporting rate. Here time is cut into periods as lo
 A frame is then the tail of one period plus the head of the next, and both are running
 aggregates (van Herk 1992; Gil and Werman 1993). Nothing is subtracted, so minima and maxima
 work and variances lose no precision. For a dense feed the periods are shorter, and the totals
-of the whole periods between tail and head are merged in.
+of the whole periods between tail and head are pooled in the same way, one level up.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skysieve.functions.times import MICROS, period_index
-from skysieve.primitives.blocks import block_seconds
+from skysieve.primitives.blocks import block_widths
 from skysieve.primitives.shaping import named
 
 _PERIOD = ["satellite_id", "_period"]
@@ -26,37 +26,39 @@ _PERIOD = ["satellite_id", "_period"]
 class Measure:
     """An aggregate of ``value`` that can be taken over parts of a frame and merged.
 
-    ``part`` aggregates over the given window, or over a group if that is None.
+    ``part`` aggregates values over the given window, or over a group if that is None. ``pool``
+    aggregates such parts over a running window, and ``merge`` combines two.
     """
 
     value: Column
     part: Callable[[Column, WindowSpec | None], Column]
+    pool: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def count_of(condition: Column) -> Measure:
     """Count the records that meet a condition."""
-    return Measure(condition, lambda value, frame: _over(F.count_if(value), frame), add)
+    return sum_of(condition.cast("long"))
 
 
 def sum_of(value: Column) -> Measure:
     """Add the values up, giving 0 if there are none."""
-    return Measure(value, lambda value, frame: F.zeroifnull(_over(F.sum(value), frame)), add)
+    return _repeatable(value, lambda value, frame: F.zeroifnull(_over(F.sum(value), frame)), add)
 
 
 def least_of(value: Column) -> Measure:
     """Take the least non-null value."""
-    return Measure(value, lambda value, frame: _over(F.min(value), frame), F.least)
+    return _repeatable(value, lambda value, frame: _over(F.min(value), frame), F.least)
 
 
 def greatest_of(value: Column) -> Measure:
     """Take the greatest non-null value."""
-    return Measure(value, lambda value, frame: _over(F.max(value), frame), F.greatest)
+    return _repeatable(value, lambda value, frame: _over(F.max(value), frame), F.greatest)
 
 
 def moments_of(value: Column) -> Measure:
     """Give a struct of ``count``, ``mean`` and population ``variance``; all 0 without values."""
-    return Measure(value, _moments, _merge_moments)
+    return Measure(value, _moments, _pool_moments, _merge_moments)
 
 
 def with_trailing(records: DataFrame, seconds: int, measures: Mapping[str, Measure]) -> DataFrame:
@@ -64,46 +66,60 @@ def with_trailing(records: DataFrame, seconds: int, measures: Mapping[str, Measu
 
     The start of that time is included and the record itself is not.
     """
-    widths = range(min(seconds, block_seconds(records)), 0, -1)
-    width = next(width for width in widths if seconds % width == 0)
-    periods = seconds // width
+
+    def dividing(most: int) -> int:
+        return next(width for width in range(min(seconds, most), 0, -1) if seconds % width == 0)
 
     def parts(included: Column, frame: WindowSpec | None) -> Column:
         values = {name: m.part(F.when(included, m.value), frame) for name, m in measures.items()}
         return F.struct(*named(values))
 
+    def pools(included: Column, frame: WindowSpec) -> Column:
+        total = F.when(included, F.col("_total"))
+        return F.struct(*named({name: m.pool(total[name], frame) for name, m in measures.items()}))
+
     def merge(a: Column, b: Column) -> Column:
         return F.struct(*named({name: m.merge(a[name], b[name]) for name, m in measures.items()}))
 
-    # Every record appears in its own period, and is lent to the one a frame's length later.
+    widths = block_widths(records)
+    width, periods = widths.column(dividing), widths.column(lambda w: seconds // dividing(w))
     placed = records.withColumn("_period", period_index("timestamp", width))
-    lent, phase = F.col("_lent"), F.pmod(F.unix_micros("timestamp"), F.lit(width * MICROS))
-    so_far = Window.partitionBy(*_PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-    head = parts(~lent, so_far.orderBy("_phase"))
-    tail = parts(lent, so_far.orderBy(F.desc("_phase"), F.desc("_lent")))
-    framed = (
-        placed.withColumn("_lent", F.explode(F.lit([False, True])))
-        .withColumns({"_period": F.col("_period") + lent.cast("int") * periods, "_phase": phase})
-        .withColumns({"_head": head, "_tail": tail})
-        .filter(~lent)
-        .withColumn("_frame", merge(F.col("_tail"), F.col("_head")))
-    )
-    if periods > 1:
-        totals = placed.groupBy(*_PERIOD).agg(parts(F.lit(True), None).alias("_total"))
+    phase = F.pmod(F.unix_micros("timestamp"), width * MICROS)
+    framed = _with_frame(placed, "_period", phase, periods, parts, merge)
+    if widths.least < seconds:
+        totals = placed.filter(periods > 1).groupBy(*_PERIOD)
+        totals = totals.agg(parts(F.lit(True), None).alias("_total"))
+        eras = totals.withColumn("_era", F.floor(F.col("_period") / (periods - 1)))
+        inner = _with_frame(eras, "_era", F.pmod("_period", periods - 1), F.lit(1), pools, merge)
         ends, between = F.col("_frame"), F.col("_between")
+        framed = framed.join(inner.select(*_PERIOD, ends.alias("_between")), _PERIOD, "left")
         whole = F.when(between.isNull(), ends).otherwise(merge(ends, between))
-        framed = framed.join(_between(totals, periods, merge), _PERIOD).withColumn("_frame", whole)
+        framed = framed.withColumn("_frame", whole)
     return framed.select(*records.columns, "_frame.*")
 
 
-def _between(
-    totals: DataFrame, periods: int, merge: Callable[[Column, Column], Column]
+def _with_frame(
+    rows: DataFrame, period: str, phase: Column, lag: Column, aggregate: Callable, merge: Callable
 ) -> DataFrame:
-    """Merge the totals of the whole periods that lie inside all frames of each period."""
-    inside = Window.partitionBy("satellite_id").orderBy("_period").rangeBetween(1 - periods, -1)
-    merged = F.aggregate(F.slice("_inside", 2, periods), F.get("_inside", 0), merge)
-    listed = totals.withColumn("_inside", F.collect_list("_total").over(inside))
-    return listed.select(*_PERIOD, merged.alias("_between"))
+    """Merge the rows before ``phase`` in the own period with those from it on, ``lag`` earlier.
+
+    For that, every row appears in its own period and is lent to the later one.
+    """
+    lent = F.col("_lent")
+    so_far = Window.partitionBy("satellite_id", period).rowsBetween(Window.unboundedPreceding, -1)
+    head = aggregate(~lent, so_far.orderBy("_phase"))
+    tail = aggregate(lent, so_far.orderBy(F.desc("_phase"), F.desc("_lent")))
+    return (
+        rows.withColumn("_lent", F.explode(F.lit([False, True])))
+        .withColumns({period: F.col(period) + lent.cast("int") * lag, "_phase": phase})
+        .withColumns({"_head": head, "_tail": tail})
+        .filter(~lent)
+        .withColumn("_frame", merge(F.col("_tail"), F.col("_head")))
+    )
+
+
+def _repeatable(value: Column, part: Callable, merge: Callable) -> Measure:
+    return Measure(value, part, part, merge)
 
 
 def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
@@ -118,6 +134,19 @@ def _moments(value: Column, frame: WindowSpec | None) -> Column:
     )
 
 
+def _pool_moments(part: Column, frame: WindowSpec) -> Column:
+    """Sums are taken about the first mean of the frame, which keeps them from cancelling out."""
+    through_here = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    origin = F.first(F.when(part["count"] > 0, part["mean"]), ignorenulls=True).over(through_here)
+    step, count = part["mean"] - origin, F.sum(part["count"]).over(frame)
+    moved, square = (
+        F.try_divide(F.sum(part["count"] * value).over(frame), count)
+        for value in (step, part["variance"] + step * step)
+    )
+    pooled = {"count": count, "mean": origin + moved, "variance": F.abs(square - moved * moved)}
+    return F.struct(*(F.zeroifnull(value).alias(name) for name, value in pooled.items()))
+
+
 def _merge_moments(a: Column, b: Column) -> Column:
     """Pool two sets of moments (Chan, Golub and LeVeque 1979)."""
     count = a["count"] + b["count"]

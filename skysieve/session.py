@@ -2,6 +2,7 @@
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ BROADCAST_ROWS = "spark.skysieve.broadcastRows"
 
 _DEFAULTS = {BLOCK_SECONDS: 0, BROADCAST_ROWS: 500_000}
 
+# Per session and key: the value from before, then those of the open `setting` blocks.
+_HELD_SETTINGS: dict[tuple[SparkSession, str], list] = {}
+_SETTING_LOCK = threading.Lock()
+
 
 def build_session(app_name: str = "skysieve", settings: dict | None = None) -> SparkSession:
     """Start or join a session. The library works in any session; this one just suits it."""
@@ -41,16 +46,25 @@ def tuning(spark: SparkSession, key: str) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Hold a session setting for the duration of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Hold a session setting for the duration of a block.
+
+    Blocks of several threads may overlap. The earlier value returns when the last one ends.
+    """
+    with _SETTING_LOCK:
+        held = _HELD_SETTINGS.setdefault((spark, key), [spark.conf.get(key, None)])
+        spark.conf.set(key, value)
+        held.append(value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _SETTING_LOCK:
+            del held[len(held) - 1 - held[::-1].index(value)]
+            if len(held) == 1:
+                del _HELD_SETTINGS[spark, key]
+            if held[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, held[-1])
 
 
 def shared_folder(spark: SparkSession) -> str:

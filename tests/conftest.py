@@ -34,13 +34,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the sample data folders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample data folder large enough for statistics and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +61,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def _data_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)

@@ -127,6 +127,16 @@ def test_a_refresh_lowers_maxima_and_drops_emptied_days(spark, store):
     )
 
 
+def test_a_summary_that_has_missed_a_load_is_rebuilt(spark, store):
+    publish.publish_records(store, frame(spark, "telemetry", [record(0)]))
+    corrections.build_daily_summary(store)
+    publish.publish_records(store, frame(spark, "telemetry", [record(DAY, "SAT-002"), record(DAY)]))
+    deletion = frame(spark, "corrections", [correction(1, 0, "DELETE", DAY)])
+    corrections.refresh_daily_summary(store, corrections.apply_corrections(store, deletion))
+    summary = corrections.daily_summary_table(store).read()
+    assert_rows(summary.select("satellite_id"), [("SAT-002",)])
+
+
 def replay_outcomes(lines):
     def event_of(text, repair):
         try:

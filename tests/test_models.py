@@ -156,6 +156,25 @@ def test_there_are_fewer_regimes_only_with_fewer_points(spark, nearby_points, ex
     assert_rows(found, [(regime,) for regime in range(expected)])
 
 
+def test_regimes_that_do_not_settle_are_refused(records):
+    with pytest.raises(RuntimeError, match="not settled"):
+        regimes.operating_regimes(records, unsettled_share=0, max_passes=1)
+
+
+def test_every_stretch_is_placed_and_sparse_ones_come_last(spark):
+    random, rows, planted = Random(2), [record(0, "SAT-009")], set()
+    for number, metric in enumerate(["battery_voltage", "solar_panel_current", "angular_velocity"]):
+        series, start = list(orbiting(f"SAT-00{number}", 3_000, random)), 600 * (number + 1)
+        for row in series[start : start + 15]:
+            row[metric] *= 1.06
+        planted.add((f"SAT-00{number}", series[start]["timestamp"], metric))
+        rows += series
+    found = rows_of(orbits.unusual_sequences(frame(spark, "telemetry", rows)))
+    assert [row["place"] for row in found] == list(range(1, 602))
+    assert {(r["satellite_id"], r["started_at"], r["leading_metric"]) for r in found[:3]} == planted
+    assert [(row["place"], row["score"]) for row in found if row["sparse"]] == [(601, None)]
+
+
 def test_a_stretch_out_of_step_with_the_orbit_ranks_first(spark):
     rows = list(orbiting("SAT-001", 3_000, Random(1)))
     # As warm as on the sunny side but half an orbit later, and later on a plain anomaly.
@@ -188,3 +207,20 @@ def test_kinds_of_fault_are_recognised_across_satellites(spark):
     for row in found:
         assert planted[row["satellite_id"], row["started_at"]] in row["description"]
         assert (row["signature_episodes"], row["signature_satellites"]) == (12, 3)
+
+
+def test_lasting_overheating_and_lone_spikes_are_different_kinds_however_split(spark, records):
+    results = []
+    for partitions in (1, 4, 16):
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", partitions),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            results.append(signatures.fault_signatures(records.repartition(partitions)))
+    found = rows_of(results[0])
+    kinds = {row["description"] for row in found}
+    assert {"lasting: cpu_temperature high", "momentary: cpu_temperature high"} <= kinds
+    for row in found:
+        assert row["description"].startswith("lasting") == (row["anomalous_records"] > 1)
+    for other in results[1:]:
+        assert_rows(other, found)

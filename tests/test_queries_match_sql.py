@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from skysieve import plans
+from skysieve.primitives import blocks
 from skysieve.session import BLOCK_SECONDS, BROADCAST_ROWS, setting
 from tests.comparison import assert_matches_sql
 
@@ -39,3 +40,10 @@ def test_tiny_blocks_and_salted_joins_change_nothing(spark, awkward_dir, name):
     query, statement = STATED[name]
     with setting(spark, BLOCK_SECONDS, 97), setting(spark, BROADCAST_ROWS, 0):
         assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["custom_detector", "rolling_outliers", "stuck_sensors"])
+def test_blocks_of_each_satellites_own_width_change_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(blocks, "RECORDS_PER_BLOCK", 40)
+    query, statement = STATED[name]
+    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)

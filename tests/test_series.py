@@ -59,7 +59,7 @@ def hourly_temperatures(rows):
     return {hour: fmean(row["cpu_temperature"] for row in group) for hour, group in hours.items()}
 
 
-@pytest.mark.parametrize("block_seconds", [97, 3_600, 10**9])
+@pytest.mark.parametrize("block_seconds", [1, 97, 3_600, 10**9])
 def test_smoothing(spark, records, fleet, block_seconds):
     expected = []
     for satellite_id, rows in fleet.items():
@@ -164,6 +164,23 @@ def test_compression(records, fleet, chunk_records):
     assert_faithful_and_lean(rows_of(series.compress(records, chunk_records=chunk_records)), fleet)
 
 
+def test_seams_of_tiny_chunks_are_mended_over_several_levels(spark, awkward_dir):
+    records = read_table(spark, awkward_dir, "telemetry")
+    compressed = series.compress(records, chunk_records=7, fan_in=5)
+    assert_faithful_and_lean(rows_of(compressed), by_satellite(read_rows(awkward_dir, "telemetry")))
+
+
+def test_a_long_calm_series_keeps_no_reading_for_a_cut(spark):
+    rows = [
+        record(n, cpu_temperature=41 + math.sin(n), signal_strength_db=-72 + 30 * math.sin(n / 4e4))
+        for n in range(120_000)
+    ]
+    compressed = rows_of(series.compress(frame(spark, "telemetry", rows)))
+    assert_faithful_and_lean(compressed, by_satellite(rows))
+    kept = Counter(row["metric"] for row in compressed)
+    assert kept["battery_voltage"] == kept["cpu_temperature"] == 2
+
+
 def test_anomaly_clusters(records, data_dir):
     def cell_of(row):
         time_cell = math.floor(row["timestamp"].timestamp() / 300)

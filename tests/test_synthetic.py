@@ -11,6 +11,7 @@ import pytest
 from skysieve.jobs.generate import feed_lines, generate_feed
 from skysieve.jobs.ingest import LineCounts, ingest
 from skysieve.operators import synthetic
+from skysieve.operators.validation import judge_lines
 from skysieve.schema import EVENT, FIELD_NAMES
 from skysieve.session import setting
 from skysieve.sources.tables import read_table
@@ -145,3 +146,13 @@ def test_a_copy_repeats_the_nearest_earlier_original(spark, small_dir, probabili
     for index, (row, own) in enumerate(zip(rows, in_order, strict=True)):
         expected = expected if row.pop("is_copy") else own
         assert row == {"row_index": index, **expected}
+
+
+def test_a_feed_never_has_invalid_ids_or_future_times(spark):
+    start, as_of = datetime(2025, 12, 31, 23, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC)
+    lines = feed_lines(spark, 2, 5_000, corruption_rate=0, start=start, as_of=as_of)
+    assert judge_lines(lines, as_of).filter("verdict != 'valid'").isEmpty()
+    with pytest.raises(ValueError, match="do not end by"):
+        feed_lines(spark, 2, 5_000, start=start, step_seconds=60, as_of=as_of)
+    with pytest.raises(ValueError, match="999"):
+        feed_lines(spark, 1_200)
