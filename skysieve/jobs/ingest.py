@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from skysieve.operators.dedup import first_per_event
 from skysieve.operators.validation import has_verdict, judge_lines, rejected_lines, valid_lines
 from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import EVENT, FIELD_NAMES
-from skysieve.sources.jsonl import SCAN_ORDER, number_lines, scan_lines, split_offsets
-from skysieve.sources.parquet import saved
+from skysieve.sources.jsonl import SCAN_ORDER, number_lines, save_scan, scan_lines
 from skysieve.sources.store import StoredTable
 
 _SLOT_SECONDS = 900
@@ -33,8 +32,14 @@ class LineCounts:
 class Ingested:
     """The outcome of reading a feed, as views over one saved table of judged lines."""
 
-    def __init__(self, judged: DataFrame) -> None:
+    def __init__(self, judged: DataFrame, offsets: Lookup) -> None:
         self.judged = judged
+        self._offsets = offsets
+
+    def of_files(self, first: str, last: str) -> "Ingested":
+        """Narrow the feed to the files whose names lie from ``first`` to ``last``."""
+        is_wanted = F.col("source_file").between(first, last)
+        return Ingested(self.judged.filter(is_wanted), self._offsets)
 
     def records(self, unless_in: StoredTable | None = None) -> DataFrame:
         """Give the first valid line of each event, typed, with source_file and line_number.
@@ -62,10 +67,6 @@ class Ingested:
         received, invalid = self._tally
         return LineCounts(received, kept, invalid, received - invalid - kept)
 
-    @cached_property
-    def _offsets(self) -> Lookup:
-        return split_offsets(self.judged)
-
     @cached_property
     def _tally(self) -> Row:
         return self.judged.agg(
@@ -82,7 +83,7 @@ def ingest(
     The text is read and parsed once. The outcome is saved in the new folder ``save_to``, or on
     shared storage by default, so records, rejects and counts always agree.
     """
-    return Ingested(saved(judge_lines(scan_lines(spark, path), as_of), save_to))
+    return Ingested(*save_scan(scan_lines(spark, path), partial(judge_lines, as_of=as_of), save_to))
 
 
 def first_new_per_event(
@@ -90,14 +91,14 @@ def first_new_per_event(
 ) -> DataFrame:
     """Keep the first row of each event that ``table`` does not hold yet.
 
-    Of the table, only the keys of the days concerned are read, and only those close in time to
+    Of the table, only the keys of the hours concerned are read, and only those close in time to
     a row of the same satellite are shuffled. The cost follows the delivery, not the history.
     """
     first = first_per_event(rows, order)
     if table is None or not table.exists():
         return first
     slot = period_start("timestamp", _SLOT_SECONDS).alias("slot")
-    stored = table.read(table.days_of(rows)).select(*EVENT, slot)
+    stored = table.read_around(rows).select(*EVENT, slot)
     slots = rows.select("satellite_id", slot).distinct()
     nearby = join_lookup(stored, slots, ["satellite_id", "slot"], "left_semi", spread=None)
     return first.join(nearby, EVENT, "left_anti").select(*rows.columns)

@@ -14,7 +14,7 @@ from skysieve.functions.validity import AsOf
 from skysieve.jobs.ingest import LineCounts, ingest
 from skysieve.operators.anomalies import Detector, detect, threshold_anomalies
 from skysieve.operators.fleet import anomaly_counts, enrich, fleet_summary
-from skysieve.schema import FIELD_NAMES
+from skysieve.schema import FIELD_NAMES, RECORD_SCHEMA
 from skysieve.sources.folders import Folder, temporary_folder
 from skysieve.sources.parquet import write_parquet
 from skysieve.sources.store import Store
@@ -22,6 +22,10 @@ from skysieve.sources.store import Store
 # Parquet readers pass over names that begin with an underscore.
 _LOAD_MARKER = "_LOAD_ID"
 
+# A load of up to so many days is copied into the table without a shuffle. One of more days would
+# fall into too many small files.
+_FEW_DAYS = 32
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -67,7 +71,7 @@ def ingest_and_publish(
     return LoadReport(
         counts,
         published=True,
-        parquet_rows=spark.read.schema(table.schema).parquet(store.dataset_path).count(),
+        parquet_rows=counts.valid,
         table_rows=table.count(),
         anomalies_by_metric=dict(anomaly_counts(detect(table, detector)).collect()),
     )
@@ -95,10 +99,12 @@ def finish_load(store: Store) -> None:
     """
     dataset, table = Folder(store.spark, store.dataset_path), store.telemetry
     table_load = table.snapshot().notes.get("load", "")
-    if dataset.names(_LOAD_MARKER):
+    if dataset.has(_LOAD_MARKER):
         load = dataset.read_text(_LOAD_MARKER)
         if load != table_load:
-            table.replace(store.spark.read.parquet(store.dataset_path), {"load": load})
+            schema = enrich(store.spark.createDataFrame([], RECORD_SCHEMA)).schema
+            rows = store.spark.read.schema(schema).parquet(store.dataset_path)
+            table.replace(rows, {"load": load}, rebalance=len(table.days_of(rows)) > _FEW_DAYS)
     elif table.exists():
         _write_dataset(store, table.read(), table_load)
 

@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.functions.json_outline import STRICT, is_json, keys_and_values
 from skysieve.functions.json_values import (
     as_number,
     as_text,
@@ -33,11 +34,6 @@ _PLAIN_ENTRIES = (f'"{f.name}": ?+{_PLAIN_VALUES[f.data_type.simpleString()]}' f
 _PLAIN_LINE = rf"\A\{{{', ?+'.join(_PLAIN_ENTRIES)}\}}\z"
 
 _SEALED_SCHEMA = "items array<map<string, variant>>, error string"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
 
 
 def stripped(lines: DataFrame) -> DataFrame:
@@ -57,9 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     in the order of the line, repeats included. The added columns ``plain`` and ``values`` are
     for `with_typed_fields` and `kind_at`.
     """
-    # JSON lets nested objects repeat a key, and Spark has only this session setting for it.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _in_steps(lines, _parsing_steps()).drop("_parsed")
+    return _in_steps(lines, _parsing_steps()).drop("_parsed", "_entries", "_is_json", "_members")
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
@@ -111,24 +105,25 @@ def _parsing_steps() -> list[dict[str, Column]]:
     # ahead of a seal made from its own hash, which comes second only after exactly one value.
     raw, plain, items = F.col("raw"), F.col("plain"), F.col("_parsed.items")
     seal = F.xxhash64(raw).cast("string")
-    sealed = F.when(
-        ~plain & F.is_valid_utf8(raw),
-        F.concat(F.lit('{"items":['), raw, F.lit(',{"seal":"'), seal, F.lit('"}]}')),
-    )
-    is_object = plain | (
-        raw.startswith("{")
-        & F.isnull("_parsed.error")
-        & (F.get(items, 1)["seal"].try_cast("string") == seal)
-    )
-    is_value = F.try_variant_get(F.try_parse_json(sealed), "$.items[1].seal", "string") == seal
-    syntax = F.when(is_object, "object").when(is_value, "not_object").otherwise("malformed_json")
-    entries = F.when(F.col("syntax") == "object", F.get(items, 0))
-    keys = F.when(plain, F.lit(FIELD_NAMES)).otherwise(F.map_keys(entries))
+    needs_parser = ~plain & F.is_valid_utf8(raw)
+    sealed = F.concat(F.lit('{"items":['), raw, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(F.when(needs_parser & raw.startswith("{"), sealed), _SEALED_SCHEMA, STRICT)
+    is_sealed = F.isnull("_parsed.error") & (F.get(items, 1)["seal"].try_cast("string") == seal)
+    entries, members = F.col("_entries"), F.col("_members")
+    keys = F.filter(members, lambda _, place: place % 2 == 0).cast("array<string>")
+    values = F.filter(members, lambda _, place: place % 2 == 1)
+    syntax = F.when(F.isnotnull("keys"), "object").when(F.col("_is_json"), "not_object")
     return [
         {"plain": raw.rlike(_PLAIN_LINE)},
-        {"_parsed": F.from_json(sealed, _SEALED_SCHEMA, _STRICT)},
-        {"syntax": syntax},
-        {"keys": keys, "values": F.map_values(entries)},
+        {"_parsed": parsed},
+        {"_entries": F.when(is_sealed, F.get(items, 0))},
+        {"_is_json": F.when(needs_parser & entries.isNull(), is_json(raw))},
+        {"_members": F.when(F.col("_is_json") & raw.startswith("{"), keys_and_values(raw))},
+        {
+            "keys": F.coalesce(F.when(plain, F.lit(FIELD_NAMES)), F.map_keys(entries), keys),
+            "values": F.coalesce(F.map_values(entries), values),
+        },
+        {"syntax": syntax.otherwise("malformed_json")},
     ]
 
 

@@ -77,20 +77,25 @@ def safe_mode_responses(records: DataFrame, within_seconds: int = 900) -> DataFr
 
 
 def thermal_alarms(
-    records: DataFrame, raise_above: float = 85.0, clear_below: float = 75.0
+    records: DataFrame,
+    raise_above: float = 85.0,
+    clear_below: float = 75.0,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Raise an alarm when the processor runs hot, and clear it only once it has cooled well down.
 
     Cool records cut a series into stretches that hold at most one alarm each, from the first
     hot record to the cool one that ends the stretch. So no state has to be stepped through:
-    records are summed per stretch and time block, and those sums per stretch.
+    records are summed per stretch and time block, and those sums per stretch. A row may stand
+    for ``weight`` records.
     """
     if clear_below > raise_above:
         raise ValueError("an alarm must clear at a lower temperature than raises it")
     temperature, time = F.col("cpu_temperature"), F.col("timestamp")
     cool = F.when(temperature < clear_below, time).alias("cool")
+    block = time_block(records).alias("block")
     with_next_cool = with_running(
-        records.select(*EVENT, temperature, cool, time_block(records).alias("block")),
+        records.select(*EVENT, temperature, cool, block, F.lit(weight).alias("weight")),
         F.min,
         ["cool"],
         keys=["satellite_id"],
@@ -106,8 +111,8 @@ def thermal_alarms(
         .groupBy(*stretch, "block", "first_hot")
         .agg(
             F.min(time).alias("started_at"),
-            F.count("*").alias("records"),
-            F.count_if(time >= F.col("first_hot")).alias("since_hot"),
+            F.sum("weight").alias("records"),
+            F.sum(F.when(time >= F.col("first_hot"), F.col("weight"))).alias("since_hot"),
             F.max(temperature).alias("peak"),
         )
     )

@@ -29,10 +29,9 @@ class Folder:
         """Count the entries that match a glob, without fetching them."""
         return len(self._matching(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """Name the last entry that matches a glob, without fetching the others."""
-        entries = self._matching(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds an entry of this name."""
+        return self.file_system.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

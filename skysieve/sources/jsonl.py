@@ -1,14 +1,15 @@
 """JSON Lines files: reading them as numbered lines, and writing records to them."""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from skysieve.functions.json_values import JSON_OPTIONS, json_line
 from skysieve.functions.text import strip_line
 from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import FIELD_NAMES, RECORD_SCHEMA
+from skysieve.sources.deliveries import delivered_name, delivered_path, open_text
 from skysieve.sources.folders import check_overwritable
 from skysieve.sources.parquet import saved
 
@@ -18,30 +19,28 @@ _SPLIT = ["file_path", "split_start"]
 # Sorts scanned lines by file name and place in the file, before they have a line number.
 SCAN_ORDER = ["source_file", *_SPLIT, "scan_order"]
 
+_SIZES = ["file_bytes", "line_bytes"]
+_PACKED_FILE = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob as source_file, line_number and stripped ``raw`` text.
 
     Blank lines use up a number but are left out.
     """
-    lines = saved(scan_lines(spark, path))
-    return number_lines(lines.filter(F.col("raw") != ""), split_offsets(lines))
+    text = strip_line(F.col("raw"))
+    lines, offsets = save_scan(scan_lines(spark, path), lambda rows: rows.withColumn("raw", text))
+    return number_lines(lines.filter(F.col("raw") != ""), offsets)
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan all lines, blank ones included, with the positions that `number_lines` needs."""
-    return with_scan_order(_read_text(spark.read, path))
+    """Scan all lines as they stand, with the positions that `number_lines` needs."""
+    return with_scan_order(_lines(open_text(spark, path)))
 
 
-def watch_lines(
-    spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the lines of files as they land. Pass each batch to `with_scan_order` first."""
-    # By default a file is ignored if it was last changed a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _read_text(reader, inbox)
+def watch_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """Stream the lines of all waiting files. Pass each batch to `with_scan_order` first."""
+    return _lines(open_text(spark, inbox, streaming=True))
 
 
 def with_scan_order(lines: DataFrame) -> DataFrame:
@@ -49,18 +48,44 @@ def with_scan_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("scan_order", F.monotonically_increasing_id())
 
 
+def save_scan(
+    scan: DataFrame, per_line: Callable[[DataFrame], DataFrame], path: str | None = None
+) -> tuple[DataFrame, Lookup]:
+    """Save what ``per_line`` makes of each scanned line; give that and its `split_offsets`.
+
+    Hadoop drops a byte-order mark, which shows as a file larger than its lines. Only then is the
+    text scanned again, and the first line of such a file redone with its mark.
+    """
+    lines = saved(per_line(scan), path)
+    offsets = split_offsets(lines)
+    marked = offsets.rows.filter("marked").select(*_SPLIT, F.col("first").alias("scan_order"))
+    if not marked.isEmpty():
+        openings = scan.join(marked, _SPLIT, "left_semi").groupBy(*_SPLIT)
+        firsts = openings.agg(F.min_by(F.struct(*scan.columns), "scan_order").alias("line"))
+        firsts = firsts.select("line.*").drop("scan_order").join(marked, _SPLIT)
+        redone = saved(per_line(firsts.withColumn("raw", F.concat(F.lit("\ufeff"), "raw"))))
+        others = lines.join(marked, marked.columns, "left_anti")
+        lines = others.unionByName(redone).select(lines.columns)
+    return lines.drop(*_SIZES), offsets
+
+
 def split_offsets(all_lines: DataFrame) -> Lookup:
     """Work out what turns the scan order of each split into line numbers.
 
     A line's number is its place in its split plus the sizes of the file's earlier splits, so
     a large file is numbered by as many tasks as read it.
     """
-    splits = all_lines.groupBy(*_SPLIT).agg(
-        F.min("scan_order").alias("first"), F.count("*").alias("size")
+    splits = all_lines.groupBy(*_SPLIT, "file_bytes").agg(
+        F.min("scan_order").alias("first"),
+        F.count("*").alias("size"),
+        F.sum("line_bytes").alias("bytes"),
     )
-    lines_through = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    splits = splits.withColumn("delivery", delivered_path(F.col("file_path")))
+    lines_through = F.sum("size").over(Window.partitionBy("delivery").orderBy(*_SPLIT))
     offset = lines_through - F.col("size") - F.col("first") + 1
-    return Lookup(splits.select(*_SPLIT, offset.alias("offset")))
+    unread = F.col("file_bytes") - F.sum("bytes").over(Window.partitionBy("delivery", "file_path"))
+    marked = (unread > 0) & (F.col("split_start") == 0) & ~F.col("file_path").rlike(_PACKED_FILE)
+    return Lookup(splits.select(*_SPLIT, "first", offset.alias("offset"), marked.alias("marked")))
 
 
 def number_lines(lines: DataFrame, offsets: Lookup) -> DataFrame:
@@ -72,7 +97,7 @@ def number_lines(lines: DataFrame, offsets: Lookup) -> DataFrame:
     return join_lookup(lines, offsets, _SPLIT, spread=None).select(
         "source_file",
         (F.col("scan_order") + F.col("offset")).alias("line_number"),
-        *(name for name in lines.columns if name not in SCAN_ORDER),
+        *(name for name in lines.columns if name not in SCAN_ORDER + _SIZES),
     )
 
 
@@ -96,19 +121,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(str(path))
 
 
-def _read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    try:
-        text = reader.text(str(path), recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"there is no telemetry at {path}") from None
-        raise
-    # Spark gives names as in a URI, where a plus sign stands for itself.
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _lines(text: DataFrame) -> DataFrame:
+    """A carriage return also ends a line, unless only a line feed or the file's end follows."""
+    value, path = F.col("value"), F.col("_metadata.file_path")
+    lines = F.when(value.contains("\r"), F.split(value, r"\r(?!\r*+\z)")).otherwise(F.array(value))
     return text.select(
-        F.when(name.contains("%"), decoded).otherwise(name).alias("source_file"),
-        F.col("_metadata.file_path").alias("file_path"),
+        delivered_name(path).alias("source_file"),
+        path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        strip_line(F.col("value")).alias("raw"),
-    )
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.explode(lines).alias("raw"),
+    ).withColumn("line_bytes", F.octet_length("raw") + 1)

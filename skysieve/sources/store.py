@@ -6,20 +6,24 @@ to a new folder, and a small version file then lists the folders that make up th
     <store>/tables/<name>/data/<write>/stored_day=2025-03-01/part-*.parquet
     <store>/tables/<name>/versions/0000000007.json
 
-Rows are grouped by UTC day, so a merge reads and rewrites only the days it touches. Files are
-never changed or removed, so a reader keeps a consistent view. A table has one writer at a time.
+Rows are grouped by UTC day and sorted by time, so a merge reads and rewrites only the days it
+touches, and a scan for some hours skips the rest. Files are never changed or removed, so a reader
+keeps a consistent view. A table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched, chain, count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skysieve.functions.times import utc_day
+from skysieve.functions.times import HOUR, period_index, utc_day
 from skysieve.sources.folders import Folder
 from skysieve.sources.parquet import write_files
 
@@ -28,6 +32,12 @@ UNDATED = "undated"
 
 _DAY_COLUMN = "stored_day"
 
+# So many folders of a day that have been merged equally often are merged once more.
+_PILE = 8
+
+# Most ranges of time that are pushed into one scan.
+_TIME_RANGES = 16
+
 
 class NotLoadedError(LookupError):
     """Nothing has been written to the table yet."""
@@ -61,16 +71,21 @@ class StoredTable:
         self._versions = Folder(spark, f"{path}/versions")
 
     def snapshot(self) -> Snapshot:
-        """Look up the current version; it is 0 before the first commit."""
-        name = self._versions.last_name("*.json")
-        if name is None:
+        """Look up the current version, 0 before the first commit, without listing the others."""
+        known, missing = 0, 1
+        while self._versions.has(_version_file(missing)):
+            known, missing = missing, 2 * missing
+        while (middle := (known + missing) // 2) > known:
+            is_there = self._versions.has(_version_file(middle))
+            known, missing = (middle, missing) if is_there else (known, middle)
+        if not known:
             return Snapshot()
-        stored = json.loads(self._versions.read_text(name))
+        stored = json.loads(self._versions.read_text(_version_file(known)))
         return Snapshot(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
-        return self.snapshot().version > 0
+        return self._versions.has(_version_file(1))
 
     def days(self, first: str = "") -> list[str]:
         """List the days that hold rows, in order, from ``first`` on. `UNDATED` comes last."""
@@ -95,11 +110,30 @@ class StoredTable:
         """Read the columns that ``rows`` has; a table not yet written counts as empty."""
         return self.read(days).select(*rows.columns) if self.exists() else rows.limit(0)
 
-    def stage(self, rows: DataFrame) -> Snapshot:
-        """Write rows next to the table. They can be read, but join it only on `commit`."""
-        name = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gathers small days into few files and splits large ones over many tasks.
-        by_day = rows.withColumn(_DAY_COLUMN, self._day(rows)).hint("rebalance", _DAY_COLUMN)
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Read at least the stored rows at the times of ``rows``, and of other hours few."""
+        time = F.col(self.time_column)
+        hours = rows.filter(time.isNotNull()).groupBy(self._day(rows), period_index(time, HOUR))
+        found = hours.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
+        edges = sorted(edge for hour in found for edge in hour[2:])
+        gaps = sorted(zip(edges[1::2], edges[2::2]), key=lambda gap: gap[0] - gap[1])
+        bounds = sorted(chain(edges[:1], *gaps[: _TIME_RANGES - 1], edges[-1:]))
+        instants = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+        is_near = reduce(or_, (time.between(*ends) for ends in batched(instants, 2)), F.lit(False))
+        return self.read({hour[0] for hour in found}).filter(is_near)
+
+    def stage(self, rows: DataFrame, rebalance: bool = True, merges: int = 0) -> Snapshot:
+        """Write rows next to the table. They can be read, but join it only on `commit`.
+
+        Rebalancing gathers small days into few files and splits large ones over many tasks.
+        Without it nothing is shuffled, and each task writes a file for each day that it holds.
+        """
+        name = f"data/{'merged-' * merges}{uuid.uuid4().hex}"
+        by_day = rows.withColumn(_DAY_COLUMN, self._day(rows))
+        if rebalance:
+            by_day = by_day.hint("rebalance", _DAY_COLUMN)
+        if self.time_column:
+            by_day = by_day.sortWithinPartitions(_DAY_COLUMN, self.time_column)
         write_files(by_day, f"{self.path}/{name}", partition_by=[_DAY_COLUMN])
         written = Folder(self.spark, f"{self.path}/{name}").names(f"{_DAY_COLUMN}=*")
         return Snapshot(rows.schema, {day.partition("=")[2]: [f"{name}/{day}"] for day in written})
@@ -129,13 +163,17 @@ class StoredTable:
         self.commit(self.stage(rows), drop_days=days, notes=notes)
 
     def replace(
-        self, rows: DataFrame, notes: Mapping[str, object] | None = None, allow_empty: bool = False
+        self,
+        rows: DataFrame,
+        notes: Mapping[str, object] | None = None,
+        allow_empty: bool = False,
+        rebalance: bool = True,
     ) -> int:
         """Replace the whole table and return its new row count.
 
         If the write fails or is refused for being empty, the earlier contents stay.
         """
-        staged = self.stage(rows)
+        staged = self.stage(rows, rebalance)
         if not staged.folders and not allow_empty:
             raise EmptyLoadError(f"refusing to replace {self.path} by an empty load")
         self._publish(self.snapshot(), staged.schema, staged.folders, notes)
@@ -147,6 +185,26 @@ class StoredTable:
         if scattered:
             self.replace_days(scattered, self.read(scattered))
 
+    def merge_piles(self) -> None:
+        """Merge a day's small appends as they pile up, leaving what was merged before alone.
+
+        Both the folders of a day and the rewrites of a row grow with the logarithm of its appends.
+        """
+        for merges in count():
+            current = self.snapshot()
+            alike = {
+                day: [name for name in names if name.count("merged-") == merges]
+                for day, names in current.folders.items()
+            }
+            piles = {day: names for day, names in alike.items() if len(names) >= _PILE}
+            if not piles:
+                return
+            rows = self.read(snapshot=Snapshot(current.schema, piles))
+            merged, folders = self.stage(rows, merges=merges + 1).folders, dict(current.folders)
+            for day, names in piles.items():
+                folders[day] = [name for name in folders[day] if name not in names] + merged[day]
+            self._publish(current, current.schema, folders, None)
+
     def unused_folders(self) -> list[str]:
         """List data folders outside the current version, to expire while no job is running."""
         used = {name for names in self.snapshot().folders.values() for name in names}
@@ -178,7 +236,11 @@ class StoredTable:
             "folders": folders,
             "notes": {**current.notes, **(notes or {})},
         }
-        self._versions.create_text(f"{version:010d}.json", json.dumps(content, sort_keys=True))
+        self._versions.create_text(_version_file(version), json.dumps(content, sort_keys=True))
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 class Store:

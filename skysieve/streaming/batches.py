@@ -1,11 +1,13 @@
 """Writing each micro-batch to stored tables exactly once.
 
 After a stop, Spark runs the last batch again under the same number. Every table notes the number
-of the last batch it received, in the same commit as the rows, and is then passed over.
+of the last batch it received, in the same commit as the rows, and is then passed over. Numbers
+count only within one progress folder, so the table also notes the id of the stream.
 """
 
+import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,25 +15,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skysieve.functions.times import instant, utc_day
 from skysieve.functions.validity import AsOf
-from skysieve.sources.store import Store, StoredTable
+from skysieve.session import checkpointed
+from skysieve.sources.folders import Folder
+from skysieve.sources.store import Snapshot, Store, StoredTable
+
+
+class LostProgressError(RuntimeError):
+    """A job's progress folder is not the one with which it wrote its tables."""
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of a job. Its writes do nothing to a table that has already had it."""
+    """One micro-batch of a job, or one ``step`` of it. A table that has had it is left alone."""
 
     rows: DataFrame
     job: str
+    stream_id: str
     number: int
-
-    @property
-    def notes(self) -> dict[str, int]:
-        """The note by which a table remembers this batch."""
-        return {self.job: self.number}
+    step: int = field(default=0, kw_only=True)
 
     def is_in(self, table: StoredTable) -> bool:
         """Tell whether the table has already had this batch."""
-        return table.snapshot().notes.get(self.job, -1) >= self.number
+        notes = table.snapshot().notes
+        if notes.get(f"{self.job}_stream", self.stream_id) != self.stream_id:
+            raise LostProgressError(
+                f"{table.path} was written by {self.job} with another progress folder; "
+                "restore that folder, or use a new store"
+            )
+        last = notes.get(self.job, -1), notes.get(f"{self.job}_step", 0)
+        return last >= (self.number, self.step)
+
+    def commit(self, table: StoredTable, staged: Snapshot, drop_days: Collection[str] = ()) -> None:
+        """Commit staged rows together with the note by which the table remembers this batch."""
+        notes = {"": self.number, "_step": self.step, "_stream": self.stream_id}
+        table.commit(staged, drop_days, {self.job + kind: note for kind, note in notes.items()})
+        table.merge_piles()
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -40,7 +58,7 @@ class Batch:
     def replace_days(self, table: StoredTable, days: Collection[str], rows: DataFrame) -> None:
         """Replace some days of the table."""
         if not self.is_in(table):
-            table.replace_days(days, rows, self.notes)
+            self.commit(table, table.stage(rows), days)
 
     def merge(
         self, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -49,6 +67,17 @@ class Batch:
         days = table.days_of(rows) if table.exists() else []
         self.replace_days(table, days, combine(rows.unionByName(table.read_like(rows, days))))
 
+    def revise(self, table: StoredTable, old: DataFrame, new: DataFrame) -> None:
+        """Replace the distinct stored rows ``old`` by ``new``, rewriting only days that differ."""
+
+        def netted(plus: DataFrame, signed: DataFrame) -> DataFrame:
+            both = plus.withColumn("_sign", F.lit(1)).unionByName(signed)
+            return both.groupBy(new.columns).agg(F.sum("_sign").alias("_sign")).filter("_sign != 0")
+
+        changes = checkpointed(netted(new, old.withColumn("_sign", F.lit(-1))))
+        days = table.days_of(changes)
+        self.replace_days(table, days, netted(table.read_like(new, days), changes).drop("_sign"))
+
 
 def start_job(
     rows: DataFrame,
@@ -59,11 +88,17 @@ def start_job(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch of ``rows`` to ``handle``, resuming from the job's saved progress."""
+    progress = store.progress_path(job)
+
+    def run(batch: DataFrame, number: int) -> None:
+        stream = json.loads(Folder(store.spark, progress).read_text("metadata"))
+        handle(Batch(batch, job, stream["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.progress_path(job))
-        .foreachBatch(lambda batch, number: handle(Batch(batch, job, number)))
+        .option("checkpointLocation", progress)
+        .foreachBatch(run)
         .trigger(**trigger)
         .start()
     )

@@ -1,18 +1,21 @@
 """Streaming jobs over the live downlink. Each keeps the stored table that its docstring names."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysieve.functions.health import LABELS
 from skysieve.functions.records import degraded_signal_count
+from skysieve.functions.thresholds import MONITORED
 from skysieve.functions.times import HOUR, period_start, shifted
 from skysieve.functions.validity import AsOf
 from skysieve.operators.anomalies import threshold_anomalies
 from skysieve.operators.fleet import enrich
-from skysieve.operators.safety import safe_mode_responses, thermal_alarms
-from skysieve.primitives.joins import Lookup, join_lookup
+from skysieve.operators.safety import safe_mode_responses
 from skysieve.sources.store import Store
+from skysieve.streaming.alarms import update_alarms
 from skysieve.streaming.batches import Batch, earliest, start_job, with_as_of
 from skysieve.streaming.trusted import TrustedBatch, is_late, is_valid_in_batch, start_trusted_job
 
@@ -130,28 +133,10 @@ def start_thermal_alarms(
 ) -> StreamingQuery:
     """Keep thermal_alarms: the alarms of the punctual trusted packets, in order of observation.
 
-    A satellite's alarms that cleared before its earliest new record are settled. It is followed
-    again from that record, or from the raising of an alarm that was still open then.
+    However long an alarm has been open, a batch follows only the hours that can still change.
     """
-    table = store.table("thermal_alarms", "cleared_at")
-
-    def update(batch: TrustedBatch) -> None:
-        new = batch.fresh.filter(~is_late()).withColumnRenamed("timestamp", "since")
-        restarts = _earliest_per_satellite(new)
-        start = earliest(restarts.rows, "since")
-        days = table.days(start.day) if start else []
-        if not days:
-            batch.append(table, _alarms_since(batch, restarts))
-            return
-        stored = table.read(days)
-        known = join_lookup(stored, restarts, ["satellite_id"], "left", spread="raised_at")
-        is_settled = F.isnull("since") | (F.col("cleared_at") < F.col("since")).eqNullSafe(True)
-        settled = known.filter(is_settled).drop("since")
-        carried = known.filter(~is_settled).select("satellite_id", "raised_at")
-        redone = _alarms_since(batch, _earliest_per_satellite(restarts.rows.union(carried)))
-        batch.replace_days(table, days, redone.unionByName(settled))
-
-    return start_trusted_job(packets, store, "thermal_alarms", update, as_of, every)
+    update, needed = partial(update_alarms, store), ["received_at", "cpu_temperature"]
+    return start_trusted_job(packets, store, "thermal_alarms", update, as_of, every, needed)
 
 
 def start_safe_mode_responses(
@@ -176,15 +161,5 @@ def start_safe_mode_responses(
             responses = responses.unionByName(settled)
         batch.replace_days(table, days, responses)
 
-    return start_trusted_job(packets, store, "safe_mode_responses", update, as_of, every)
-
-
-def _earliest_per_satellite(rows: DataFrame) -> Lookup:
-    return Lookup(rows.groupBy("satellite_id").agg(F.min("since").alias("since")))
-
-
-def _alarms_since(batch: TrustedBatch, restarts: Lookup) -> DataFrame:
-    """Follow each satellite of ``restarts`` from its time ``since``, at which no alarm is open."""
-    recent = batch.on_time_since(earliest(restarts.rows, "since"))
-    is_followed = F.col("timestamp") >= F.col("since")
-    return thermal_alarms(join_lookup(recent, restarts, ["satellite_id"], where=is_followed))
+    needed = ["received_at", "operating_mode", "battery_temperature", *MONITORED]
+    return start_trusted_job(packets, store, "safe_mode_responses", update, as_of, every, needed)

@@ -1,8 +1,9 @@
 """Loading JSON Lines files as they land, in scheduled runs or continuously."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
+from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +12,9 @@ from skysieve.jobs.ingest import Ingested
 from skysieve.operators.fleet import enrich
 from skysieve.operators.validation import judge_lines
 from skysieve.primitives.shaping import small_table
-from skysieve.sources.folders import temporary_folder
-from skysieve.sources.jsonl import watch_lines, with_scan_order
-from skysieve.sources.parquet import saved
+from skysieve.sources.deliveries import check_none_skipped
+from skysieve.sources.folders import Folder, temporary_folder
+from skysieve.sources.jsonl import save_scan, watch_lines, with_scan_order
 from skysieve.sources.store import Store
 from skysieve.streaming.batches import Batch, start_job, with_as_of
 
@@ -33,19 +34,23 @@ def start_ingest(
     memory of what was seen, so there is no watermark and no state that grows. Rejected lines go
     to the quarantine, counts to the table ingest_batches and file names to loaded_files.
 
-    Files must appear in the inbox complete, by a rename. Batches take them in order of their
-    modification time, and within a batch the order of names decides which copy is first.
+    Files must appear in the inbox complete, by a rename. Among all that are waiting, the order of
+    names decides which copy is first. They are stored ``max_files_per_batch`` at a time.
     """
 
+    def judge(lines: DataFrame) -> DataFrame:
+        return judge_lines(lines, F.col("as_of")).drop("as_of")
+
     def load(batch: Batch) -> None:
-        if batch.is_in(store.telemetry):
-            return
+        if every:
+            check_none_skipped(store.spark, inbox)
         with temporary_folder(store.spark) as scratch:
-            judged = judge_lines(with_scan_order(batch.rows), F.col("as_of")).drop("as_of")
-            _store_feed(store, batch, Ingested(saved(judged, f"{scratch}/lines")))
+            feed = Ingested(*save_scan(with_scan_order(batch.rows), judge, f"{scratch}/lines"))
+            for step, part in enumerate(_steps(store, batch, feed, max_files_per_batch)):
+                _store_feed(store, replace(batch, step=step), part)
 
-    lines = watch_lines(store.spark, inbox, max_files_per_batch)
-    return start_job(with_as_of(lines, as_of), store, "ingest", load, every)
+    lines = with_as_of(watch_lines(store.spark, inbox), as_of)
+    return start_job(lines, store, "ingest", load, every)
 
 
 def ingest_new_files(spark: SparkSession, inbox: str, data_folder: str, as_of: AsOf = None) -> None:
@@ -53,9 +58,22 @@ def ingest_new_files(spark: SparkSession, inbox: str, data_folder: str, as_of: A
     start_ingest(Store(spark, data_folder), inbox, as_of).awaitTermination()
 
 
+def _steps(store: Store, batch: Batch, feed: Ingested, files: int | None) -> list[Ingested]:
+    """Cut a batch by file name. One that is run again is cut as it was the first time."""
+    plans, name = Folder(store.spark, f"{store.progress_path(batch.job)}/steps"), str(batch.number)
+    if not plans.has(name):
+        plans.create_text(name, str(files or 0))
+    if not (files := int(plans.read_text(name))):
+        return [feed]
+    names = feed.judged.select("source_file").distinct().orderBy("source_file").toLocalIterator()
+    return [feed.of_files(some[0][0], some[-1][0]) for some in batched(names, files)] or [feed]
+
+
 def _store_feed(store: Store, batch: Batch, feed: Ingested) -> None:
     """The records are committed last, so a batch that is run again finds the same ones new."""
     table = store.telemetry
+    if batch.is_in(table):
+        return
     new_records = table.stage(enrich(feed.records(unless_in=table)))
     counts = feed.counts(kept=table.read(snapshot=new_records).count())
     files = feed.judged.groupBy("source_file").agg(F.count("*").alias("lines"))
@@ -65,4 +83,4 @@ def _store_feed(store: Store, batch: Batch, feed: Ingested) -> None:
         store.table("ingest_batches"),
         small_table(store.spark, [(batch.number, *astuple(counts))], _COUNT_COLUMNS),
     )
-    table.commit(new_records, notes=batch.notes)
+    batch.commit(table, new_records)

@@ -1,11 +1,13 @@
 """Streaming jobs over trusted records, which may come in any order and are never too late."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysieve.functions.times import MAX_GAP_SECONDS, shifted
 from skysieve.operators.fleet import satellite_summaries
 from skysieve.operators.timeline import reporting_sessions
+from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.sources.store import Store
 from skysieve.streaming.batches import Batch, earliest, start_job
 
@@ -29,14 +31,23 @@ def start_reporting_sessions(
 
     Spark's session windows would need a watermark to let go of old sessions, and would take
     each satellite through one task. Here a batch is reduced to spans first, and merged with only
-    the stored sessions that end late enough to touch them.
+    the stored sessions that it might touch. Only days on which a session changes are rewritten.
     """
     table = store.table("reporting_sessions", "ended_at")
+    first = shifted(F.min("timestamp"), -MAX_GAP_SECONDS).alias("first")
+    last = shifted(F.max("timestamp"), MAX_GAP_SECONDS).alias("last")
 
     def extend(batch: Batch) -> None:
-        start = earliest(batch.rows, shifted("timestamp", -MAX_GAP_SECONDS))
-        days = table.days(start.day) if start else []
-        known = table.read(days) if days else None
-        batch.replace_days(table, days, reporting_sessions(batch.rows, known))
+        if not table.exists():
+            batch.append(table, reporting_sessions(batch.rows))
+            return
+        reach = Lookup(batch.rows.groupBy("satellite_id").agg(first, last))
+        start = earliest(reach.rows, "first")
+        stored = table.read(table.days(start.day) if start else [])
+        is_near = (F.col("ended_at") > F.col("first")) & (F.col("started_at") < F.col("last"))
+        known = join_lookup(
+            stored, reach, ["satellite_id"], "left_semi", spread="started_at", where=is_near
+        )
+        batch.revise(table, known, reporting_sessions(batch.rows, known))
 
     return start_job(records, store, "reporting_sessions", extend, every)

@@ -2,10 +2,10 @@
 
 A retransmission must be recognised however late it comes, and the first copy to arrive must win.
 Spark's streaming deduplication does neither without keeping every event in its state. So each
-job keeps its trusted packets in a stored table and checks a batch against the days it touches.
+job keeps the events it has seen in a stored table and checks a batch against the hours it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skysieve.functions.times import HOUR, seconds_between
 from skysieve.functions.validity import AsOf, record_is_valid
 from skysieve.jobs.ingest import first_new_per_event
-from skysieve.schema import ARRIVAL_ORDER
+from skysieve.schema import ARRIVAL_ORDER, EVENT
+from skysieve.sources.folders import temporary_folder
+from skysieve.sources.parquet import saved
 from skysieve.sources.store import Store, StoredTable
 from skysieve.streaming.batches import Batch, start_job, with_as_of
 
@@ -41,14 +43,16 @@ class TrustedBatch(Batch):
 
     fresh: DataFrame
     earlier: StoredTable
+    remembered: Sequence[str]
 
     def on_time_since(self, start: Row | None) -> DataFrame:
-        """Give the punctual trusted packets of all batches so far, observed from ``start`` on."""
+        """Give what is remembered of all punctual trusted packets observed from ``start`` on."""
+        fresh = self.fresh.select(*self.remembered)
         if start is None:
-            return self.fresh.limit(0)
-        stored = self.earlier.read_like(self.fresh, self.earlier.days(start.day))
+            return fresh.limit(0)
+        stored = self.earlier.read_like(fresh, self.earlier.days(start.day))
         is_wanted = F.col("timestamp") >= F.timestamp_micros(F.lit(start.micros))
-        return self.fresh.unionByName(stored).filter(is_wanted & ~is_late())
+        return fresh.unionByName(stored).filter(is_wanted & ~is_late())
 
 
 def start_trusted_job(
@@ -58,17 +62,22 @@ def start_trusted_job(
     handle: Callable[[TrustedBatch], None],
     as_of: AsOf = None,
     every: str | None = None,
+    remember: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle`` together with the trusted packets that it brings."""
-    seen = store.table(f"{job}_packets", "timestamp")
+    """Pass each micro-batch to ``handle`` together with the trusted packets that it brings.
+
+    Of earlier packets only the event is stored, and the columns that the job asks to ``remember``.
+    """
+    seen, remembered = store.table(f"{job}_packets", "timestamp"), [*EVENT, *remember]
 
     def deduplicate(batch: Batch) -> None:
         if batch.is_in(seen):
             return
         valid = batch.rows.filter(is_valid_in_batch()).drop("as_of")
-        fresh = seen.stage(first_new_per_event(valid, ARRIVAL_ORDER, seen))
-        handle(TrustedBatch(batch.rows, job, batch.number, seen.read(snapshot=fresh), seen))
-        # Committed last, so that a batch that is run again finds the same packets fresh.
-        seen.commit(fresh, notes=batch.notes)
+        with temporary_folder(store.spark) as scratch:
+            fresh = saved(first_new_per_event(valid, ARRIVAL_ORDER, seen), f"{scratch}/fresh")
+            handle(TrustedBatch(**vars(batch), fresh=fresh, earlier=seen, remembered=remembered))
+            # Committed last, so that a batch that is run again finds the same packets fresh.
+            batch.append(seen, fresh.select(remembered))
 
     return start_job(with_as_of(packets, as_of), store, job, deduplicate, every)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from skysieve.jobs.generate import feed_lines
 from skysieve.operators.dedup import trusted_packets
 from skysieve.operators.validation import judge_lines, valid_lines
-from skysieve.plans import anomalies, fleet, series, statistics
-from skysieve.primitives.blocks import block_seconds
+from skysieve.plans import anomalies, fleet, packets, series, statistics, synthetic
+from skysieve.primitives import joins
+from skysieve.primitives.blocks import block_widths
 from skysieve.primitives.joins import join_as_of, join_lookup
+from skysieve.primitives.running import with_overall_position, with_ranks
 from skysieve.session import BLOCK_SECONDS, BROADCAST_ROWS, setting
 from skysieve.sources.tables import read_table
 from tests.builders import at, frame, record
@@ -46,7 +48,9 @@ def test_anomalies_are_filtered_in_the_scan_and_not_shuffled(spark, small_dir, p
 def test_lines_are_parsed_once_in_the_jvm_whatever_filters_follow(spark, small_dir, plan_of):
     valid = valid_lines(judge_lines(read_table(spark, small_dir, "raw_lines")))
     plan = plan_of(valid.filter("latitude > 0 AND longitude > 0"))
-    assert (plan.count("from_json("), shuffles(plan)) == (1, 0) and "Python" not in plan
+    parsers = re.findall(r"from_json\((\w+\(\w+)", plan)
+    assert parsers.count("StructField(items") == 1 and len(set(parsers)) == len(parsers)
+    assert shuffles(plan) == 0 and "Python" not in plan
 
 
 def test_a_feed_is_generated_without_a_shuffle(spark, plan_of):
@@ -94,10 +98,64 @@ def test_both_ways_of_joining_as_of_agree(spark, plan_of, few_changes, is_shuffl
     )
 
 
-def test_a_burst_of_records_gets_narrow_blocks(spark):
+def test_a_burst_of_records_narrows_only_its_own_satellites_blocks(spark):
     burst = [record(tenths / 10) for tenths in range(4_000)]
     records = frame(spark, "telemetry", [*burst, record(-60), record(0, "SAT-002")])
-    widths = [block_seconds(records, records_per_block=size) for size in (1, 100, 4_000, 10**6)]
-    assert widths == [1, 10, 400, 3_600]
+    widths = [block_widths(records, records_per_block=size) for size in (1, 100, 4_000, 10**6)]
+    assert [width.least for width in widths] == [1, 10, 400, 3_600]
+    own = records.select("satellite_id", widths[1].column()).distinct()
+    assert_rows(own, [("SAT-001", 10), ("SAT-002", 3_600)])
     with setting(spark, BLOCK_SECONDS, 77):
-        assert block_seconds(records) == 77
+        assert block_widths(records).least == 77
+
+
+@pytest.mark.parametrize("query", [series.smoothed_readings, statistics.rolling_outliers])
+def test_narrow_blocks_are_not_folded_over_and_over(spark, small_dir, plan_of, query):
+    with setting(spark, BLOCK_SECONDS, 10):
+        assert "collect_list" not in plan_of(query(spark, small_dir))
+
+
+def test_duplicates_are_counted_by_hashing_three_columns(spark, small_dir, plan_of):
+    plan = plan_of(packets.dedup_first(spark, small_dir))
+    assert "SortAggregate" not in plan and re.search("WindowGroupLimit .*Partial", plan)
+
+
+def test_correlations_are_paired_up_after_the_one_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(statistics.metric_correlations(spark, small_dir))
+    assert shuffles(plan) == 1 and plan.rindex("Generate") < plan.index("Exchange")
+
+
+def test_a_written_feed_is_not_generated_again(spark, small_dir, plan_of):
+    assert "Range" not in plan_of(synthetic.generate_feed(spark, small_dir))
+
+
+def test_only_the_most_frequent_keys_of_a_lookup_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    rows = [record(n, "SAT-002" if n % 4 else "SAT-001") for n in range(400)]
+    facts = frame(spark, "telemetry", rows)
+    with (
+        setting(spark, BROADCAST_ROWS, 0),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        joined = join_lookup(facts, facts.select("satellite_id").distinct(), ["satellite_id"])
+        placed = joined.select("satellite_id", F.spark_partition_id()).distinct()
+        assert_rows(placed.groupBy("satellite_id").count(), [("SAT-001", 1), ("SAT-002", 8)])
+
+
+def test_close_values_are_ranked_in_ranges_of_equal_size(spark, plan_of):
+    close = spark.range(4_000).select((8 + F.col("id") / 1e9).alias("value"), "id")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        ranked = with_ranks(close.withColumn("copies", F.lit(1)), [])
+        assert ranked.filter("copies_so_far != id + 1").isEmpty()
+        assert max(n for _, n in ranked.groupBy(F.spark_partition_id()).count().collect()) < 2_500
+        numbered = with_overall_position(close, [F.desc("value")])
+    assert numbered.filter("position != 3999 - id").isEmpty() and "Window" not in plan_of(numbered)
+
+
+def test_a_delivery_is_checked_against_its_own_hours_only(spark, store, plan_of):
+    store.telemetry.replace(frame(spark, "telemetry", [record(600 * n) for n in range(500)]))
+    delivery = [record(600), record(1_200), record(90_000)]
+    near = store.telemetry.read_around(frame(spark, "telemetry", delivery))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp", plan_of(near))
+    assert_rows(near, delivery)

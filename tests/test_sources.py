@@ -1,6 +1,7 @@
 """Reading and writing files, and the stored tables."""
 
 import gzip
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skysieve.jobs.ingest import LineCounts, ingest
 from skysieve.session import CHECKPOINT_DIR, scratch_folder, setting, shared_folder
+from skysieve.sources.deliveries import parts_folder
 from skysieve.sources.folders import Folder, temporary_folder
 from skysieve.sources.jsonl import number_lines, read_lines, scan_lines, split_offsets, write_jsonl
 from skysieve.sources.parquet import saved, write_parquet
@@ -57,6 +59,63 @@ def test_a_task_that_dies_halfway_changes_no_number(spark, tmp_path):
     assert_rows(number_lines(lines, split_offsets(lines)), expected)
 
 
+@pytest.mark.parametrize("name", ["feed[1].jsonl", "2025-03-14T10:00:00.jsonl", "{a,b}*.jsonl"])
+def test_a_file_is_opened_by_its_literal_name(spark, tmp_path, name):
+    path = write_feed(tmp_path / name, ["text"])
+    assert_rows(read_lines(spark, tmp_path), [(name, 1, "text")])
+    write_feed(tmp_path / "feed1.jsonl", ["other"])
+    assert_rows(read_lines(spark, path), [(name, 1, "text")])
+
+
+def test_a_path_that_names_no_file_is_a_glob(spark, tmp_path):
+    for name in ("a1", "a2", "b1"):
+        write_feed(tmp_path / name, ["text"])
+    assert_rows(read_lines(spark, tmp_path / "a?").select("source_file"), [("a1",), ("a2",)])
+
+
+@pytest.mark.parametrize("name", ["_b.jsonl", ".c.jsonl", "station/_d.jsonl"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.jsonl", "_SUCCESS", ".upload.tmp"):
+        write_feed(tmp_path / harmless, [line()])
+    assert ingest(spark, tmp_path).counts().received == 1
+    for path in (write_feed(tmp_path / name, [line()]), tmp_path):
+        with pytest.raises(ValueError, match=name):
+            ingest(spark, path)
+
+
+def test_a_folder_of_parts_is_one_file_of_any_name(spark, tmp_path):
+    names = ["_b.jsonl", ".c.jsonl", "x.gz", "10:00 a+b%41/é[1]"]
+    for name in names:
+        write_feed(tmp_path / parts_folder(name) / "0", ["one", ""])
+        write_feed(tmp_path / parts_folder(name) / "1", ["three"])
+    expected = [(name, *numbered) for name in names for numbered in ((1, "one"), (3, "three"))]
+    assert_rows(read_lines(spark, tmp_path), expected)
+
+
+def test_plain_text_that_is_named_as_packed_fails_by_name(spark, tmp_path):
+    with pytest.raises(Exception, match=r"x\.gz"):
+        read_lines(spark, write_feed(tmp_path / "x.gz", [line()]))
+
+
+def test_a_lone_carriage_return_ends_a_line(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"one\r\rthree\r\nfour\r")
+    assert_rows(read_lines(spark, tmp_path), [("a", 1, "one"), ("a", 3, "three"), ("a", 4, "four")])
+
+
+def test_a_byte_order_mark_stays_part_of_the_first_line(spark, tmp_path):
+    marked = f"\ufeff {line()}"
+    write_feed(tmp_path / "a.jsonl", [marked, *map(line, range(40))])
+    write_feed(tmp_path / "b.jsonl", ["\ufeff", line(50) + "\r"])
+    write_feed(tmp_path / "c.jsonl", [line(60) + "\r"] * 3)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 4_096):
+        feed = ingest(spark, tmp_path)
+    assert feed.counts() == LineCounts(received=46, valid=42, invalid=2, duplicates=2)
+    assert_rows(
+        feed.rejected().select("source_file", "line_number", "reason_code", "raw"),
+        [("a.jsonl", 1, "malformed_json", marked), ("b.jsonl", 1, "malformed_json", "\ufeff")],
+    )
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.jsonl"):
         read_lines(spark, tmp_path / "nowhere.jsonl")
@@ -140,6 +199,26 @@ def test_appends_may_add_columns_and_can_be_compacted(spark, store):
     assert_rows(spark.table("telemetry"), [record(0, tag=None), record(1, tag="x")])
 
 
+def test_small_appends_are_merged_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("skysieve.sources.store._PILE", 3)
+    table, folders = store.telemetry, []
+    for number in range(10):
+        table.append(frame(spark, "telemetry", [record(number)]))
+        table.merge_piles()
+        folders.append(len(table.snapshot().folders["2025-03-01"]))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(table.read(), map(record, range(10)))
+
+
+def test_a_setting_returns_when_the_last_of_overlapping_blocks_ends(spark):
+    first, second = setting(spark, "test.key", "a"), setting(spark, "test.key", "a")
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("test.key") == "a"
+    assert spark.conf.get("test.key", None) is None
+
+
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("a", "first é")

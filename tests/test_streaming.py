@@ -1,5 +1,6 @@
 """The streaming jobs across restarts and stops. The bad input is made up for the tests."""
 
+import os
 from itertools import batched
 from operator import itemgetter
 
@@ -9,10 +10,11 @@ from skysieve.operators.dedup import trusted_packets
 from skysieve.operators.fleet import enrich
 from skysieve.operators.safety import safe_mode_responses, thermal_alarms
 from skysieve.plans.settings import AS_OF
-from skysieve.schema import ARRIVAL_ORDER, FEED_ORDER
+from skysieve.schema import ARRIVAL_ORDER, EVENT, FEED_ORDER
+from skysieve.sources.store import Store
 from skysieve.sources.tables import read_table, watch_table
 from skysieve.streaming import downlink, feed, records
-from skysieve.streaming.trusted import is_late
+from skysieve.streaming.trusted import TrustedBatch, is_late
 from tests.builders import at, frame, line, packet, read_rows, record, write_feed, write_table
 from tests.comparison import assert_rows, rows_of
 from tests.stops import stopped_before_commit
@@ -67,6 +69,31 @@ def test_a_running_job_picks_up_files_as_they_land(store, tmp_path):
     assert_rows(store.telemetry.read().select(*FEED_ORDER), [("a.jsonl", 1), ("b.jsonl", 2)])
 
 
+def test_another_progress_folder_is_refused_and_loses_no_file(spark, store, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    write_feed(inbox / "a.jsonl", [line(0)])
+    feed.ingest_new_files(spark, inbox, store.folder)
+    write_feed(inbox / "b.jsonl", ["\ufeff" + line(3), line(1), line(2)])
+    with monkeypatch.context() as elsewhere:
+        elsewhere.setattr(Store, "progress_path", lambda _, job: f"{tmp_path}/new/{job}")
+        with pytest.raises(Exception, match="another progress folder"):
+            feed.ingest_new_files(spark, inbox, store.folder)
+    feed.ingest_new_files(spark, inbox, store.folder)
+    assert_rows(store.telemetry.read().select("timestamp"), [(at(n),) for n in range(3)])
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_first_name_wins_whatever_the_batch_size(store, tmp_path, files_per_batch):
+    write_feed(tmp_path / "inbox" / "a.jsonl", [line(0), "{"])
+    os.utime(write_feed(tmp_path / "inbox" / "b.jsonl", [line(0), line(1), "{"]), (0, 0))
+    with stopped_before_commit("telemetry"):
+        job = feed.start_ingest(store, tmp_path / "inbox", max_files_per_batch=files_per_batch)
+        job.awaitTermination()
+    feed.start_ingest(store, tmp_path / "inbox", max_files_per_batch=2).awaitTermination()
+    assert_rows(store.telemetry.read().select(*FEED_ORDER), [("a.jsonl", 1), ("b.jsonl", 2)])
+    assert_rows(store.quarantine.read().select(*FEED_ORDER), [("a.jsonl", 2), ("b.jsonl", 3)])
+
+
 def test_the_fleet_summary_is_over_all_batches(deliver, store):
     first = [record(0, battery_voltage=7.0004), record(1, battery_voltage=7.0004)]
     second = [record(-5, battery_voltage=7.001, signal_strength_db=-106.0)]
@@ -83,12 +110,24 @@ def test_a_late_record_joins_sessions_across_midnight(deliver, store):
     )
 
 
+def test_a_late_record_rewrites_only_the_day_that_it_changes(spark, store, tmp_path):
+    history = [record(86_400 * day, name) for day in range(5) for name in ("SAT-001", "SAT-002")]
+    folders = []
+    for number, rows in enumerate([history, [record(86_460, "SAT-002")]]):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "telemetry", rows)
+        stream = watch_table(spark, tmp_path / "inbox", "telemetry")
+        records.start_reporting_sessions(stream, store).awaitTermination()
+        folders.append(store.table("reporting_sessions").snapshot().folders)
+    assert [day for day in folders[0] if folders[0][day] != folders[1][day]] == ["2025-03-02"]
+
+
 def test_an_anomaly_is_raised_once(deliver, store):
     hot = {"cpu_temperature": 95.0}
     first = [packet(2, 0, **hot), packet(1, 0), packet(3, 60, **hot), packet(3, 60, **hot)]
     second = [packet(4, 60, 9e5, **hot), packet(5, 0, 9e5, **hot), packet(6, 30, 9e5, **hot)]
     deliver(downlink.start_anomalies, [first, second], stop_at="anomalies_packets")
     assert_rows(store.table("anomalies").read().select("packet_id"), [(3,), (6,)])
+    assert store.table("anomalies_packets").read().columns == EVENT
 
 
 def test_windows_add_up_and_late_packets_are_set_aside(deliver, store):
@@ -133,6 +172,27 @@ def test_an_open_alarm_is_carried_and_a_straggler_splits_it(deliver, store):
     )
 
 
+def test_a_week_old_alarm_is_followed_for_two_hours_only(deliver, store, monkeypatch):
+    def reading(hour, degrees):
+        return packet(int(2 * hour), 3_600 * hour, 0, cpu_temperature=degrees)
+
+    def counting(batch, start):
+        followed.append(on_time_since(batch, start).count())
+        before.append(rows_of(table.read()) if table.exists() else [])
+        return on_time_since(batch, start)
+
+    followed, before, on_time_since = [], [], TrustedBatch.on_time_since
+    monkeypatch.setattr(TrustedBatch, "on_time_since", counting)
+    table = store.table("thermal_alarms")
+    week = [reading(hour, 99.0 if hour == 5 else 86.0) for hour in range(168)]
+    # The last packet was received in time, but comes out of the order of arrival.
+    deliver(downlink.start_thermal_alarms, [week, [reading(168, 80.0)], [reading(2.5, 20.0)]])
+    assert followed == [168, 4, 170]
+    assert [(row["records"], row["peak_temperature"]) for row in before[2]] == [(169, 99.0)]
+    expected = [(at(0), at(9_000), 3, 86.0), (at(10_800), None, 166, 99.0)]
+    assert_rows(table.read().drop("satellite_id"), expected)
+
+
 @pytest.mark.parametrize(
     "start, operator",
     [

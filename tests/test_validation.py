@@ -50,6 +50,17 @@ def test_randomly_damaged_lines_agree_with_plain_python(spark):
     assert_agrees_with_plain_python(spark, [damaged(text, random) for text in texts * 60])
 
 
+def test_json_beyond_the_limits_of_sparks_parser_is_judged_like_any_other(spark):
+    deep = "[" * 1_100 + '{"a":"]"}' + "]" * 1_100
+    long_number = line(battery_voltage="@").replace('"@"', "7." + "3" * 1_200)
+    texts = [deep, f'{{"latitude":{deep},{line()[1:]}', f'{line()[:-1]},"latitude":{deep}}}']
+    texts += [line(**{"k:" * 30_000: 1}), long_number, long_number.replace(":", " :", 1)]
+    texts += ["1" * 1_200, '{"a":{"b":1,"b":2}}', '1,"whole":true']
+    broken = [form for text in texts for form in (text[:-1], text + "]", text.replace('"', "", 1))]
+    assert_agrees_with_plain_python(spark, texts + broken)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_delivered_lines_agree_with_plain_python(spark, sample_dir):
     delivered = read_rows(sample_dir, "raw_lines")
     assert_agrees_with_plain_python(spark, [row["raw"] for row in delivered])
