@@ -1,6 +1,6 @@
 """Helpers for code that works on Arrow batches inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -45,6 +45,11 @@ def text_spans(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return spans(pc.binary_length(texts).to_numpy(), budget)
 
 
+def text_runs(batches: Iterable[pa.Array], budget: int) -> Iterator[pa.Array]:
+    """Give the `text_spans` of each batch in turn, so that results can leave as they are made."""
+    return (texts[span] for texts in batches for span in text_spans(texts, budget))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts if the items are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of text columns, checked against the library as it runs."""
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.llm.batches import binaries, flat_bytes, once_per_worker, text_spans
+from skysieve.llm.batches import binaries, flat_bytes, once_per_worker, text_runs, text_spans
 from skysieve.llm.frames import whole_text, with_fields
 from skysieve.llm.piece_model import SPACE, PieceModel, read_model
 from skysieve.llm.segments import RUN_BYTES, TOKEN, SegmentEncoder
@@ -35,13 +36,13 @@ def encode_pieces(
     codec = once_per_worker(documents.sparkSession, _Codec, read_model(model_path))
 
     @F.arrow_udf("ids binary, n_tokens long" + (", decoded string" if round_trip else ""))
-    def encode(texts: pa.Array) -> pa.Array:
-        runs = (texts[span] for span in text_spans(texts, RUN_BYTES))
-        ids = pa.concat_arrays([codec().encode(run, begin_and_end, check_every) for run in runs])
-        fields = {"ids": ids, "n_tokens": np.diff(flat_bytes(ids)[1]) // TOKEN.itemsize}
-        if round_trip:
-            fields["decoded"] = codec().decode(ids, check_every)
-        return pa.record_batch(fields).to_struct_array()
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_runs(batches, RUN_BYTES):
+            ids = codec().encode(texts, begin_and_end, check_every)
+            fields = {"ids": ids, "n_tokens": np.diff(flat_bytes(ids)[1]) // TOKEN.itemsize}
+            if round_trip:
+                fields["decoded"] = codec().decode(ids, check_every)
+            yield pa.record_batch(fields).to_struct_array()
 
     return with_fields(documents, encode(whole_text()))
 
@@ -56,8 +57,9 @@ def decode_pieces(encoded: DataFrame, model_path: str, *, check_every: int = 16)
     codec = once_per_worker(encoded.sparkSession, _Codec, read_model(model_path))
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return codec().decode(ids.fill_null(b""), check_every)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in text_runs((batch.fill_null(b"") for batch in batches), RUN_BYTES):
+            yield codec().decode(ids, check_every)
 
     return encoded.withColumn("decoded", decode("ids"))
 

@@ -9,7 +9,7 @@ from skysieve.llm.graph_search import build_index, search_index
 from skysieve.llm.jaccard import jaccard_components
 from skysieve.llm.language import fit_languages, identify_languages
 from skysieve.llm.packing import pack_sequences
-from skysieve.llm.piece_codec import decode_pieces, encode_pieces
+from skysieve.llm.piece_codec import encode_pieces
 from skysieve.llm.quality import fit_quality, score_quality
 from skysieve.llm.tables import read_documents, read_table, tokenizer_file
 from skysieve.llm.token_counts import count_tokens
@@ -107,7 +107,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; give digests of the ids and of that text."""
     model = tokenizer_file(PIECE_VOCABULARY)
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).select(
+    return encode_pieces(read_documents(spark, data_dir), model, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
