@@ -63,7 +63,8 @@ class Template:
             return F.struct(role.alias("role"), text.alias("text"))
 
         body = F.substr(formatted, F.lit(len(self.begin) + 1))
-        return F.transform(F.array_remove(F.split(body, re.escape(self.end_turn + "\n")), ""), parse)
+        turns = F.split(body, re.escape(self.end_turn + "\n"))
+        return F.transform(F.array_remove(turns, ""), parse)
 
     def masked_texts(self, formatted: Column, mask: Column) -> Column:
         """Read the unescaped text under each span of a loss mask.
@@ -83,14 +84,9 @@ class Template:
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """Express finished turns (conv_id, turn, role, text) as a log, with each text as one delta.
 
-    Every row is a message, repeated or not. Rows of one turn are ordered by role and then text.
+    Every row is a message, repeated or not. The ids only tell rows apart and decide nothing.
     """
-    rows = turns.select("conv_id", "turn", *(whole_text(n).alias(n) for n in ("role", "text")))
-    counted = rows.groupBy(rows.columns).count()
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    numbered = counted.withColumn("last", F.sum("count").over(in_turn))
-    ids = F.sequence(F.col("last") - F.col("count"), F.col("last") - 1)
-    return numbered.withColumn("message_id", F.explode(ids)).selectExpr(
+    return turns.withColumn("message_id", F.monotonically_increasing_id()).selectExpr(
         "conv_id",
         "turn",
         "message_id",
@@ -99,7 +95,7 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 
 def fold_events(events: DataFrame, *, section_turns: int = 256) -> DataFrame:
-    """Fold a log into final messages: conv_id, section, turn, message_id, role and text.
+    """Fold a log into final messages: conv_id, section, turn, message_id, first_seq, role, text.
 
     A conversation is partitioned into sections of ``section_turns`` turns, so a long one is
     spread over many tasks. A message's events apply in the order of seq. At equal seq, an event
@@ -125,21 +121,23 @@ def fold_events(events: DataFrame, *, section_turns: int = 256) -> DataFrame:
     appends = F.col("kind") == "delta"
     log = log.withColumn("event", F.struct("seq", appends.alias("appends"), "kind", "text"))
     histories = log.groupBy(message).agg(
+        F.min("seq").alias("first_seq"),
         F.max(F.when(~appends, F.col("event"))).alias("base"),
         F.sort_array(F.collect_list(F.when(appends, F.col("event")))).alias("deltas"),
         F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"].alias("role"),
     )
     later = F.filter("deltas", lambda delta: F.isnull("base") | (delta > F.col("base")))
-    text = F.concat_ws("", F.col("base.text"), later["text"])
+    text = F.concat_ws("", F.col("base.text"), later["text"]).alias("text")
     standing = histories.filter(~F.col("base.kind").eqNullSafe("delete"))
-    return standing.select(*message, whole_text("role").alias("role"), text.alias("text"))
+    return standing.select(*message, "first_seq", whole_text("role").alias("role"), text)
 
 
 def render_sections(messages: DataFrame, template: Template = Template()) -> DataFrame:
     """Render folded messages into conv_id, section, n_turns, formatted and loss_mask.
 
     This is the form for conversations too long for one row: `Template.begin` and then the
-    sections in order are the conversation. A null turn comes last.
+    sections in order are the conversation. A null turn comes last. Messages of one turn stand in
+    the order in which they began, and then of role and text.
     """
     role, body = template.escape(F.col("role")), template.escape(F.col("text"))
     header = F.concat(F.lit(template.open_role), role, F.lit(template.close_role + "\n"))
@@ -152,7 +150,7 @@ def render_sections(messages: DataFrame, template: Template = Template()) -> Dat
             "loss_mask": F.when(F.col("role") == template.learnt_role, F.array(span)),
         }
     )
-    return _concatenated(turns, ["conv_id", "section"], ["turn", "message_id"], "")
+    return _concatenated(turns, ["conv_id", "section"], ["turn", "first_seq", "role", "text"], "")
 
 
 def format_conversations(
