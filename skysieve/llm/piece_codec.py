@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of text columns, checked against the library as it runs."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,14 @@ def encode_pieces(
     *,
     begin_and_end: bool = True,
     round_trip: bool = False,
-    check_every: int = 16,
+    check_every: int = 1,
 ) -> DataFrame:
     """Add ``ids``, the encoding of ``text`` as little-endian 32-bit integers, and ``n_tokens``.
 
     Texts are cut between characters that no piece joins, and each distinct segment is merged by
-    `PieceModel.merges`. In each Arrow batch, every newly merged segment and every
-    ``check_every``-th whole text is also encoded by the sentencepiece library; a difference fails
-    the job. ``round_trip`` adds the column of `decode_pieces` in the same pass.
+    `PieceModel.merges`. In each Arrow batch every text, or every ``check_every``-th, is also
+    encoded by the sentencepiece library, and a difference fails the job. ``round_trip`` adds the
+    column of `decode_pieces` in the same pass. Nothing is shuffled.
 
     Every row stays, repeated or not. Null counts as the empty text, which has only the begin and
     end ids. Texts of any length are encoded whole. Columns named like the new ones are replaced.
@@ -47,12 +47,12 @@ def encode_pieces(
     return with_fields(documents, encode(whole_text()))
 
 
-def decode_pieces(encoded: DataFrame, model_path: str, *, check_every: int = 16) -> DataFrame:
+def decode_pieces(encoded: DataFrame, model_path: str, *, check_every: int = 1) -> DataFrame:
     """Add or replace ``decoded``, the text of the ``ids`` that `encode_pieces` writes.
 
     Control ids give no text, ids outside the vocabulary count as the unknown piece, and byte
-    pieces that spell no character give U+FFFD each. Null or no ids give the empty text. Every
-    ``check_every``-th row of a batch is also decoded by the library; a difference fails the job.
+    pieces that spell no character give U+FFFD each. Null or no ids give the empty text. Rows are
+    checked against the library as in `encode_pieces`.
     """
     codec = once_per_worker(encoded.sparkSession, _Codec, read_model(model_path))
 
@@ -68,7 +68,7 @@ class _Codec:
     def __init__(self, serialized: bytes) -> None:
         model = self.model = PieceModel(serialized)
         self.library = model.library
-        self.segments = SegmentEncoder(model.character_classes(), model.cuts(), self._merge)
+        self.segments = SegmentEncoder(model.character_classes(), model.cuts(), model.encode)
         surfaces = [b""] * self.library.get_piece_size()
         surfaces[self.library.unk_id()] = self.library.decode([self.library.unk_id()]).encode()
         for byte, token in enumerate(model.byte_ids):
@@ -83,10 +83,8 @@ class _Codec:
     def encode(self, texts: pa.Array, begin_and_end: bool, check_every: int) -> pa.Array:
         plain = texts.to_pylist()
         ids = self.segments.encode(pa.array([text and " " + text for text in plain])).to_pylist()
-        _agree(
-            [np.frombuffer(row, TOKEN).tolist() for row in ids[::check_every]],
-            self.library.encode(plain[::check_every], num_threads=1),
-        )
+        for text, row in zip(plain[::check_every], ids[::check_every]):
+            _agree(np.frombuffer(row, TOKEN).tolist(), self.library.encode(text))
         if begin_and_end:
             begin, end = np.array([[self.library.bos_id()], [self.library.eos_id()]], TOKEN)
             ids = [begin.tobytes() + row + end.tobytes() for row in ids]
@@ -111,22 +109,11 @@ class _Codec:
         stretches = [_as_text(raw) for raw in binaries(text, starts[bounds]).to_pylist()]
         by_row = np.searchsorted(bounds, offsets)
         texts = pc.binary_join(pa.ListArray.from_arrays(by_row, pa.array(stretches, "string")), "")
-        checked = range(0, len(rows), check_every)
-        _agree(
-            [texts[row].as_py() for row in checked],
-            [self.library.decode(ids[offsets[row] : offsets[row + 1]].tolist()) for row in checked],
-        )
+        for row in range(0, len(rows), check_every):
+            expected = self.library.decode(ids[offsets[row] : offsets[row + 1]].tolist())
+            _agree(texts[row].as_py(), expected)
         return texts
 
-    def _merge(self, segments: list[str]) -> list[list[int]]:
-        ids = [self.model.encode(segment) for segment in segments]
-        if segments:
-            # NUL is in no piece, so it keeps the library's dummy space away from the segment.
-            lead = len(self.library.encode("\0"))
-            expected = self.library.encode(["\0" + segment for segment in segments], num_threads=1)
-            _agree(ids, [row[lead:] for row in expected])
-        return ids
-
 
 def _as_text(raw: bytes) -> str:
     try:
@@ -135,7 +122,6 @@ def _as_text(raw: bytes) -> str:
         return re.sub(r"[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
 
 
-def _agree(found: list, expected: list) -> None:
-    for own, theirs in zip(found, expected, strict=True):
-        if own != theirs:
-            raise RuntimeError(f"sentencepiece gives {theirs[:40]!r}, not {own[:40]!r}")
+def _agree(found: Sequence, expected: Sequence) -> None:
+    if found != expected:
+        raise RuntimeError(f"sentencepiece gives {expected[:40]!r}, not {found[:40]!r}")

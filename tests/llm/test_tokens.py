@@ -96,7 +96,7 @@ def test_a_difference_from_the_library_fails_the_batch(model):
     codec = _Codec(read_model(model))
     del codec.model.ranks["▁the"]
     with pytest.raises(RuntimeError, match="sentencepiece gives"):
-        codec.encode(pa.array(["first", "not the first"]), True, 16)
+        codec.encode(pa.array(["first", "not the first"]), True, 1)
 
 
 def test_empty_tables(spark, model):
