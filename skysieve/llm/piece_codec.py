@@ -68,7 +68,9 @@ class _Codec:
     def __init__(self, serialized: bytes) -> None:
         model = self.model = PieceModel(serialized)
         self.library = model.library
-        self.segments = SegmentEncoder(model.character_classes(), model.cuts(), model.encode)
+        self.segments = SegmentEncoder(
+            model.character_classes(), model.cuts(), lambda some: list(map(model.encode, some))
+        )
         surfaces = [b""] * self.library.get_piece_size()
         surfaces[self.library.unk_id()] = self.library.decode([self.library.unk_id()]).encode()
         for byte, token in enumerate(model.byte_ids):
