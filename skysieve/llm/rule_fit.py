@@ -7,7 +7,8 @@ conjunctions, one for the path to each node, and a lasso keeps the few that matt
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from itertools import batched
+from operator import add, and_
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +50,9 @@ class RuleEnsemble:
     def probability(self, statistics: Column) -> Column:
         """Compile the ensemble into an expression over a struct of statistics."""
         terms = (F.when(holds(r, statistics), w).otherwise(0.0) for r, w in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        # Summing in groups keeps the expression shallow, however many rules there are.
+        subtotals = (reduce(add, group) for group in batched(terms, 16))
+        return 1 / (1 + F.exp(-sum(subtotals, F.lit(self.intercept))))
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -14,8 +15,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, without inferring its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, cast to its declared columns."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skysieve.llm.frames import saved
 from skysieve.llm.tables import SCHEMAS, read_table
-from tests.llm.corpus import cluttered, sample_rows, table, tuples
+from tests.llm.corpus import ODD_TEXTS, cluttered, sample_rows, table, tuples
 
 
 def ids_of(rows):
@@ -43,6 +43,14 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_documents_without_languages_or_labels_are_still_packed(spark, tmp_path):
+    rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2
+    table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(5, None, None)], SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    firsts = {ODD_TEXTS.index(text) for text in ODD_TEXTS if any(map(str.isalpha, text or ""))}
+    assert ids_of(corpus_pipeline.run(spark, str(tmp_path))) == firsts
+
+
 def test_tasks_that_die_halfway_lose_and_double_nothing(spark, small_dir):
     @F.udf("long", useArrow=False)
     def dies_once(doc_id):
