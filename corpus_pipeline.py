@@ -17,10 +17,12 @@ from skysieve.llm.tables import read_documents, read_table
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are in no one clear language.
 
-    The languages are learnt from the documents that name theirs; if none does, none is kept.
+    The languages are learnt from the documents that name theirs. If none does, a letter is enough.
     """
-    found = identify_languages(_carried(docs), fit_languages(docs))
-    return found.filter("NOT ambiguous").select("document.*")
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(_carried(docs), model).filter("NOT ambiguous").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
