@@ -45,7 +45,7 @@ def with_group_value(
 
     Groups are salted by the column ``spread``, and only the results of their shares meet.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_share", F.pmod(F.xxhash64(spread), F.lit(shares)))
     partial = salted.groupBy(key, "_share").agg(combine(value).alias(name))
     whole = partial.withColumn(name, combine(name).over(Window.partitionBy(key)))
