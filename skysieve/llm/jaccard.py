@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +9,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from skysieve.llm.batches import text_spans
 from skysieve.llm.components import with_component
 from skysieve.llm.frames import saved, whole_text, with_group_value
 from skysieve.llm.heavy_light import candidate_lists
 from skysieve.llm.list_scan import linked_sets, similar_sets
 from skysieve.llm.shingles import as_lists, shingle_sets
 
+BLOCK_SETS = 512
+
+# Bounds what is broadcast: 64 million bits.
+_BITMAP_WORDS = 1 << 20
+
 # Fingerprints that a task remembers, so that it writes the shingles of equal sets only once.
 _REMEMBERED_SETS = 200_000
 
@@ -26,9 +31,9 @@ def jaccard_components(
     width: int = 5,
     threshold: float = 0.8,
     boundary: int | None = None,
-    block_sets: int = 512,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Give per row its doc_id, n_shingles, component_id and a text_hash that tells rows apart.
+    """Give per row its doc_id, n_shingles and component_id.
 
     Two texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``threshold``; component_id is the least doc_id that links lead to. No link is missed:
@@ -43,12 +48,8 @@ def jaccard_components(
     whole. Rows that share a doc_id are each judged by their own text. A null doc_id takes part
     but never names a component. Other columns are ignored, and no rows give no rows.
     """
-    share = _as_fraction(threshold)
-    profiles, sets = _distinct_sets(documents, width, share)
-    linked = linked_sets(sets, saved(candidate_lists(sets, share, boundary)), share, block_sets)
-    classes = with_component(_representatives(profiles, sets), "set_id", linked)
-    classes = with_group_value(classes, "component", "component_id", F.min, "class_id", "set_id")
-    return _labelled(profiles, saved(classes.select("fingerprint", "component_id")), "component_id")
+    join = _Join(documents, width, threshold, boundary, block_sets)
+    return join.with_cleared(join.components(), "component_id")
 
 
 def jaccard_pairs(
@@ -57,115 +58,151 @@ def jaccard_pairs(
     width: int = 5,
     threshold: float = 0.8,
     boundary: int | None = None,
-    block_sets: int = 512,
+    block_sets: int = BLOCK_SETS,
 ) -> tuple[DataFrame, DataFrame]:
     """Give the join itself: all links between classes of equal sets, and the classes' members.
 
     A link has class_a, class_b and the sizes of their intersection and union. A member has doc_id,
-    n_shingles, class_id (the class's least doc_id) and text_hash. A mass of different near copies
-    has quadratically many links; `jaccard_components` avoids them, and treats odd rows alike.
+    n_shingles and class_id, the least doc_id of its class. A mass of different near copies has
+    quadratically many links; `jaccard_components` avoids them, and treats odd rows alike.
     """
-    share = _as_fraction(threshold)
-    profiles, sets = _distinct_sets(documents, width, share)
-    links = similar_sets(sets, saved(candidate_lists(sets, share, boundary)), share, block_sets)
-    classes = saved(_representatives(profiles, sets))
+    join = _Join(documents, width, threshold, boundary, block_sets)
+    links = similar_sets(join.sets, join.lists, join.share, block_sets)
+    classes = saved(join.classes())
     for end in "ab":
         links = links.join(classes.selectExpr(f"set_id AS {end}", f"class_id AS of_{end}"), end)
     ends = F.array_sort(F.array("of_a", "of_b"))
     ends = ends[0].alias("class_a"), ends[1].alias("class_b")
-    return links.select(*ends, "intersection", "union"), _labelled(profiles, classes, "class_id")
+    members = join.with_cleared(join.suspects.join(classes, "fingerprint"), "class_id")
+    return links.select(*ends, "intersection", "union"), members
 
 
-def drop_near_copies(documents: DataFrame, **settings) -> DataFrame:
+def drop_near_copies(documents: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each group of `jaccard_components` the document with the least doc_id.
 
     All columns stay. Of rows with equal doc_id and text, one is kept, always the same.
     """
-    heads = jaccard_components(documents, **settings).filter("doc_id <=> component_id")
-    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"))
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = _Join(documents, width, threshold, None, BLOCK_SETS).components()
+    fates = groups.groupBy("doc_id", "text_hash", F.expr("doc_id <=> component_id AS stays"))
+    affected = saved(fates.count().filter("NOT stays OR count > 1"))
+
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    key = F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    rows = documents.select(doc_id, key.alias("key"), F.struct("*").alias("row"))
+    doubtful, untouched = _split_by_ids(rows, affected)
     copies = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    single = rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
-    kept = single.join(heads.select(F.struct("doc_id", "text_hash").alias("key")), "key", "semi")
-    return kept.select("row.*")
-
-
-def _as_fraction(threshold: float) -> Fraction:
-    share = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < share <= 1:
-        raise ValueError(f"a threshold is above 0 and at most 1, not {threshold}")
-    return share
-
-
-def _distinct_sets(documents: DataFrame, width: int, share: Fraction) -> tuple[DataFrame, ...]:
-    """Give the `_profiles` of all documents, and each set that may have a link once."""
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    screened = texts.join(saved(_own_shingles(texts, width, share)), "doc_id", "left")
-    profiles = saved(_profiles(screened, width, share))
-    carriers = profiles.filter(F.size("shingles") > 0).select("fingerprint", "shingles")
-    distinct = carriers.dropDuplicates(["fingerprint"])
-    return profiles, saved(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-
-
-def _representatives(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    firsts = profiles.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
-    return sets.drop("shingles").join(firsts, "fingerprint")
+    single = doubtful.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+    going = affected.filter("NOT stays").select(F.struct("doc_id", "text_hash").alias("key"))
+    return single.join(going, "key", "anti").select("row.*").union(untouched.select("row.*"))
 
 
-def _labelled(profiles: DataFrame, classes: DataFrame, label: str) -> DataFrame:
-    """Give each document the label of its set, or its own id if it can have no link."""
-    columns = ["doc_id", "n_shingles", label, "text_hash"]
-    alone = profiles.filter(F.isnull("fingerprint")).withColumn(label, F.col("doc_id"))
-    return profiles.join(classes, "fingerprint").select(columns).union(alone.select(columns))
+class _Join:
+    """The saved stages of a join.
 
+    ``cleared`` documents can have no link. The others are ``suspects``, with a fingerprint of
+    their set. ``sets`` has each of those sets once, and ``lists`` are their candidate lists.
+    """
 
-def _own_shingles(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Count per document the shingles in a fixed range of hashes that no other document has.
-
-    The count is a lower bound over all documents. The range is twice as wide as the part of a set
-    that may differ, which is enough to clear most originals without shuffling all their shingles.
+    def __init__(
+        self, documents: DataFrame, width: int, threshold: float, boundary: int | None, block: int
+    ) -> None:
+        self.share, self.block_sets = Fraction(threshold).limit_denominator(10_000), block
+        if not 0 < self.share <= 1 or width < 1:
+            raise ValueError("the threshold must be above 0 and at most 1, the width at least 1")
+        texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        cleared = saved(_cleared(texts, width, self.share))
+        doubtful, _ = _split_by_ids(texts, texts.select("doc_id").join(cleared, "doc_id", "anti"))
+        self.suspects = saved(_profiles(doubtful.join(cleared, "doc_id", "anti"), width))
+        self.cleared = cleared.union(self.suspects.filter("n_shingles = 0").select(cleared.columns))
+
+        carriers = self.suspects.filter(F.size("shingles") > 0).select("fingerprint", "shingles")
+        distinct = carriers.dropDuplicates(["fingerprint"])
+        self.sets = saved(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        self.lists = saved(candidate_lists(self.sets, self.share, boundary))
+
+    def classes(self) -> DataFrame:
+        """Give each set's fingerprint, set_id and class_id."""
+        firsts = self.suspects.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+        return self.sets.drop("shingles").join(firsts, "fingerprint")
+
+    def components(self) -> DataFrame:
+        """Give the suspects that have shingles, with their component_id."""
+        linked = linked_sets(self.sets, self.lists, self.share, self.block_sets)
+        classes = with_component(self.classes(), "set_id", linked)
+        named = with_group_value(classes, "component", "component_id", F.min, "class_id", "set_id")
+        return self.suspects.join(saved(named.select("fingerprint", "component_id")), "fingerprint")
+
+    def with_cleared(self, labelled: DataFrame, label: str) -> DataFrame:
+        """Complete labelled suspects by the cleared documents, each labelled by its own id."""
+        alone = self.cleared.withColumn(label, F.col("doc_id"))
+        return labelled.select(alone.columns).union(alone)
+
+
+def _cleared(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """Find documents that have more shingles of their own than a linked set can have.
+
+    Holders are counted over all documents, for a range of hashes twice as wide as the part of a
+    set that may differ. That lower bound clears most originals without shuffling all shingles.
     """
     limit = np.uint64(min(2**64 - 1, int(2 * (1 - share) * 2**64)))
 
     def in_range(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sets = [one[one <= limit] for one in shingle_sets(part["text"], width)]
-            yield pa.record_batch({"doc_id": part["doc_id"], "shingles": as_lists(sets)})
-
-    shingles = texts.mapInArrow(in_range, "doc_id long, shingles array<long>")
-    holders = shingles.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    owned = holders.agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")).dropna()
+            sets = ((len(one), one[one <= limit]) for one in shingle_sets(part["text"], width))
+            sizes, shingles = zip(*sets)
+            columns = [part["doc_id"], pa.array(sizes), as_lists(shingles)]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "shingles"])
+
+    ranged = texts.mapInArrow(in_range, "doc_id long, n_shingles long, shingles array<long>")
+    holder = ["doc_id", "n_shingles"]
+    holders = ranged.select(*holder, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    counted = holders.agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in holder))
+    own = counted.filter("holders = 1").groupBy(holder).count()
+    size = F.col("n_shingles")
+    too_few = (size - F.col("count")) * share.denominator < size * share.numerator
     unique_ids = texts.groupBy("doc_id").count().filter("count = 1")
-    return owned.groupBy("doc_id").agg(F.count("*").alias("own")).join(unique_ids, "doc_id", "semi")
+    return own.filter(too_few).select(holder).join(unique_ids, "doc_id", "semi")
+
+
+def _split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those whose doc_id may be wanted and those whose is not.
+
+    The wanted ids are folded into a bitmap of at most `_BITMAP_WORDS` words, which is broadcast.
+    When more ids share its bits, more rows are passed on to the exact join that follows.
+    """
+    number = F.coalesce("doc_id", F.lit(0))
+    word = F.pmod(F.xxhash64(F.shiftright(number, 6)), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return marked.filter(is_set).select(rows.columns), marked.filter(~is_set).select(rows.columns)
 
 
-def _profiles(screened: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Size every set. One that may have a link also gets a fingerprint and, once, its shingles."""
+def _profiles(texts: DataFrame, width: int) -> DataFrame:
+    """Size and fingerprint every text's set, and give the shingles with the first of its kind."""
 
     def profile(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for part in parts:
-            sizes, fingerprints, kept = [], [], []
-            for shingles, own in zip(shingle_sets(part["text"], width), part["own"].to_pylist()):
-                may_link = 0 < ceil(share * len(shingles)) <= len(shingles) - (own or 0)
-                fingerprint = xxh3_128_digest(shingles) if may_link else None
-                sizes.append(len(shingles))
-                fingerprints.append(fingerprint)
-                is_new = may_link and fingerprint not in seen
-                kept.append(shingles if is_new else np.empty(0, np.uint64))
-                if len(seen) < _REMEMBERED_SETS:
-                    seen.add(fingerprint)
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "text_hash": part["text_hash"],
-                    "n_shingles": sizes,
-                    "fingerprint": pa.array(fingerprints, pa.binary()),
-                    "shingles": as_lists(kept),
-                }
-            )
-
-    return screened.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+            for span in text_spans(part["text"]):
+                sets, kept = list(shingle_sets(part["text"][span], width)), []
+                fingerprints = [xxh3_128_digest(shingles) for shingles in sets]
+                for fingerprint, shingles in zip(fingerprints, sets):
+                    kept.append(shingles[:0] if fingerprint in seen else shingles)
+                    if len(seen) < _REMEMBERED_SETS:
+                        seen.add(fingerprint)
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"][span],
+                        "text_hash": part["text_hash"][span],
+                        "n_shingles": [len(shingles) for shingles in sets],
+                        "fingerprint": fingerprints,
+                        "shingles": as_lists(kept),
+                    }
+                )
+
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         profile,
         "doc_id long, text_hash long, n_shingles long, fingerprint binary, shingles array<long>",
     )

@@ -1,6 +1,6 @@
 """Texts as sets of word shingles, each shingle a 64-bit hash."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +30,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield _shingles(hashes[start:end], width)
 
 
-def as_lists(sets: list[np.ndarray]) -> pa.Array:
+def as_lists(sets: Sequence[np.ndarray]) -> pa.Array:
     """Turn sets into a column of Spark's type array<long>."""
     values = np.concatenate(sets).view(np.int64)
     return pa.ListArray.from_arrays(offsets_of([len(one) for one in sets]), values)
