@@ -17,8 +17,8 @@ TOKEN = np.dtype("<u4")
 REMEMBERED_SEGMENTS = 800_000
 REMEMBERED_BYTES = 12 << 20
 
-# Each run hashes the remembered segments anew, so it should be about as large as they are.
-RUN_BYTES = 9 << 20
+# Each run hashes the remembered segments anew, so it should not be much smaller than they are.
+RUN_BYTES = 5 << 20
 
 
 class SegmentEncoder:
@@ -41,6 +41,7 @@ class SegmentEncoder:
         bounds = np.concatenate([*starts, offsets[-1:]])
         # With the known segments in front, the dictionary lists them first and new ones after.
         coded = pa.chunked_array([self._known, binaries(data, bounds)]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         if not coded.num_chunks:
             return texts.cast(pa.large_binary())
         distinct, known = coded.chunk(0).dictionary, len(self._known)
