@@ -29,6 +29,9 @@ LONGEST_GRAM = 5
 # The part of each language's n-gram distribution that is taken from that of all languages.
 _SMOOTHING = 0.02
 
+# A text counts as this many independent n-grams of its mean weight.
+_SHARPNESS = 4
+
 # Characters whose n-grams are hashed at once, and the odd multiplier that hashes them.
 _WINDOW = 1 << 16
 _MIXER = np.uint32(0x9E3779B1)
@@ -145,7 +148,8 @@ class _BitClassifiers:
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give each text's margin per bit, and whether it has a letter.
 
-        N-grams overlap and repeat, so their evidence is taken to grow with the root of their count.
+        A margin follows the mean weight of the n-grams, not their sum, so that an even mix of two
+        languages stays in doubt however long it is.
         """
         margins = np.zeros((len(texts), self._weights.shape[1]))
         counts = np.zeros(len(texts))
@@ -153,7 +157,7 @@ class _BitClassifiers:
             for buckets in self._grams(text) if text else ():
                 margins[row] += np.ones(len(buckets), np.float32) @ self._weights.take(buckets, 0)
                 counts[row] += len(buckets)
-        return margins / np.sqrt(np.maximum(counts, 1))[:, None], counts > 0
+        return _SHARPNESS * margins / np.maximum(counts, 1)[:, None], counts > 0
 
 
 def _readable(texts: pa.Array) -> Iterator[str | None]:

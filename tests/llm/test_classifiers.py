@@ -86,7 +86,7 @@ def test_many_close_languages_from_a_bounded_sample(spark):
 def test_languages_of_odd_rows(spark):
     training = [("aaa", "a"), ("bbb", "b"), (None, "a"), ("ccc", None), ("12", "b")] * 5
     model = fit_languages(cluttered(table(spark, training, LABELLED), "language count"))
-    texts = ["AAA, aa!", "bb " * 50_000, "aaa bbb", *ODD_TEXTS]
+    texts = ["AAA, aa!", "bb " * 50_000, "aaa " * 1_000 + "bbb " * 1_005, *ODD_TEXTS]
     rows = cluttered(documents(spark, texts), "lang_pred score ambiguous")
     found = by_id(identify_languages(rows, model))
     assert found.lang_pred[:2].tolist() == ["a", "b"]
