@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -18,8 +18,8 @@ from skysieve.llm.shingles import as_lists, shingle_sets
 
 BLOCK_SETS = 512
 
-# Bounds what is broadcast: 64 million bits.
-_BITMAP_WORDS = 1 << 20
+# Bounds what is broadcast to 64 million bits. A prime spreads evenly spaced ids over all words.
+_BITMAP_WORDS = 1_000_003
 
 # Fingerprints that a task remembers, so that it writes the shingles of equal sets only once.
 _REMEMBERED_SETS = 200_000
@@ -89,7 +89,7 @@ def drop_near_copies(documents: DataFrame, *, width: int = 5, threshold: float =
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     key = F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
     rows = documents.select(doc_id, key.alias("key"), F.struct("*").alias("row"))
-    doubtful, untouched = _split_by_ids(rows, affected)
+    doubtful, untouched = _split(rows, _bitmap(affected))
     copies = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     single = doubtful.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
     going = affected.filter("NOT stays").select(F.struct("doc_id", "text_hash").alias("key"))
@@ -111,8 +111,11 @@ class _Join:
             raise ValueError("the threshold must be above 0 and at most 1, the width at least 1")
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         cleared = saved(_cleared(texts, width, self.share))
-        doubtful, _ = _split_by_ids(texts, texts.select("doc_id").join(cleared, "doc_id", "anti"))
-        self.suspects = saved(_profiles(doubtful.join(cleared, "doc_id", "anti"), width))
+        bitmap = _bitmap(texts.select("doc_id").join(cleared, "doc_id", "anti"))
+        doubtful, mistaken = _split(texts, bitmap)[0], _split(cleared, bitmap)[0]
+        if not mistaken.isEmpty():
+            doubtful = doubtful.join(mistaken, "doc_id", "anti")
+        self.suspects = saved(_profiles(doubtful, width))
         self.cleared = cleared.union(self.suspects.filter("n_shingles = 0").select(cleared.columns))
 
         carriers = self.suspects.filter(F.size("shingles") > 0).select("fingerprint", "shingles")
@@ -164,16 +167,21 @@ def _cleared(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     return own.filter(too_few).select(holder).join(unique_ids, "doc_id", "semi")
 
 
-def _split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, where they lie, into those whose doc_id may be wanted and those whose is not.
-
-    The wanted ids are folded into a bitmap of at most `_BITMAP_WORDS` words, which is broadcast.
-    When more ids share its bits, more rows are passed on to the exact join that follows.
-    """
+def _word_and_bit() -> tuple[Column, Column]:
     number = F.coalesce("doc_id", F.lit(0))
-    word = F.pmod(F.xxhash64(F.shiftright(number, 6)), F.lit(_BITMAP_WORDS)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return F.pmod(F.shiftright(number, 6), F.lit(_BITMAP_WORDS)).alias("word"), bit
+
+
+def _bitmap(wanted: DataFrame) -> DataFrame:
+    """Fold doc_ids into at most `_BITMAP_WORDS` words. Ids that lie far apart may share a bit."""
+    word, bit = _word_and_bit()
+    return saved(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+
+
+def _split(rows: DataFrame, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those whose doc_id may be wanted and those whose is not."""
+    word, bit = _word_and_bit()
     marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
     is_set = F.zeroifnull("bits").bitwiseAND(bit) != 0
     return marked.filter(is_set).select(rows.columns), marked.filter(~is_set).select(rows.columns)

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skysieve.llm import list_scan, queries
+from skysieve.llm import jaccard, list_scan, queries
 from skysieve.llm.components import connected_components
 from skysieve.llm.heavy_light import cheapest_boundary
 from skysieve.llm.jaccard import drop_near_copies, jaccard_components, jaccard_pairs
@@ -137,7 +137,9 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
         jaccard_components(documents(spark, []), threshold=Fraction(0))
 
 
-def test_the_query_matches_its_sql(spark, sample_dir):
+@pytest.mark.parametrize("bitmap_words", [jaccard._BITMAP_WORDS, 3])
+def test_the_query_matches_its_sql(spark, sample_dir, monkeypatch, bitmap_words):
+    monkeypatch.setattr(jaccard, "_BITMAP_WORDS", bitmap_words)
     expected = sql_tuples(queries.NEAR_COPY_GROUPS_SQL, sample_dir)
     assert tuples(queries.near_copy_groups(spark, sample_dir)) == expected
 
