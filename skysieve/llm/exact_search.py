@@ -51,9 +51,7 @@ def exact_top_k(
     different queries with one id each by itself. Shorter vectors count as padded with zeros.
     Fewer than ``k`` candidates give fewer rows. Other columns are ignored.
     """
-    counted = vectors.groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
-    sharded, shards = dealt(counted, "shard", shard_size)
-    queries = queries.select("vec_id", "embedding")
+    sharded, shards = dealt(vectors, "shard", shard_size)
     return search_shards(sharded, shards, queries, partial(_search, k=k), k, block_size, "long")
 
 

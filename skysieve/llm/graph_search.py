@@ -71,8 +71,7 @@ def build_index(
             }
         )
 
-    counted = _usable(vectors).groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
-    sharded, shards = dealt(counted, "shard", shard_size)
+    sharded, shards = dealt(_usable(vectors), "shard", shard_size)
     # Building costs far more than a shard's bytes suggest, so shards must not be merged into tasks.
     by_shard = sharded.repartition(4 * shards, "shard").groupBy("shard")
     return GraphIndex(saved(by_shard.applyInArrow(build, NODE_SCHEMA)), shards)

@@ -19,9 +19,14 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
 
 
 def dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Deal distinct vectors by hash into groups of about ``size``; also tell how many there are."""
+    """Deal vectors by hash into groups of about ``size``; also tell how many groups there are.
+
+    A repeated row is dealt once, with its number of ``copies``.
+    """
     groups = max(1, ceil(rows.count() / size))
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups))), groups
+    distinct = rows.groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
+    group = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups))
+    return distinct.withColumn(name, group), groups
 
 
 def search_shards(
@@ -38,7 +43,7 @@ def search_shards(
     ``search`` takes a block and a shard, and gives the row of the query, the vec_id and the score
     of each find. Neither side is broadcast, and a task holds one block and one shard.
     """
-    queries, blocks = dealt(queries.distinct(), "block", block_size)
+    queries, blocks = dealt(queries, "block", block_size)
 
     def everywhere(rows: DataFrame, name: str, count: int):
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(count - 1))
