@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.llm.batches import code_points, offsets_of, once_per_worker, text_spans
+from skysieve.llm.batches import code_points, offsets_of, once_per_worker, places_within, text_spans
 from skysieve.llm.frames import whole_text
 from skysieve.llm.piece_model import read_model
 from skysieve.llm.transducer import START, CountingTransducer
@@ -13,6 +14,9 @@ from skysieve.llm.transducer import START, CountingTransducer
 # Symbols before a chunk from which its likely entry state is found.
 _LOOK_BACK = 16
 
+# A chunk and a state are one number: the chunk times this, plus the state.
+_STATES = 1 << 32
+
 
 def count_tokens(
     documents: DataFrame, model_path: str, *, limit: int = 4096, chunk_size: int = 256
@@ -55,27 +59,30 @@ def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.nda
     """Tabulate each chunk for every state in which the chunk before it can end.
 
     A chunk's entry states are numbered by slot. The result gives, per chunk and slot, the slot of
-    the next chunk that it leads to and the tokens emitted. Slot 0 is a guess, which is nearly
-    always right; more slots open only in long runs without a word boundary.
+    the next chunk that it leads to and the tokens emitted. One guess is nearly always enough. It
+    fails inside long periodic runs, and then alike for all chunks that read and follow the same.
     """
-    guesses, _ = machine.run(np.full(len(chunks) - 1, START), chunks[:-1, -_LOOK_BACK:])
-    entries = np.append(START, guesses)[:, None]
-    leads_to, emitted = np.zeros_like(entries), np.zeros_like(entries)
-    chunk, slot = np.arange(len(chunks)), np.zeros(len(chunks), int)
-    while len(chunk):
-        exits, emitted[chunk, slot] = machine.run(entries[chunk, slot], chunks[chunk])
+    tape, size = np.append(np.full(_LOOK_BACK, machine.end, np.int32), chunks), chunks.shape[1]
+    contexts = sliding_window_view(tape, _LOOK_BACK + size)[::size]
+    guesses, _ = machine.run(np.full(len(chunks), START), contexts[:, :_LOOK_BACK])
+    _, kinds = np.unique(contexts.copy().view(f"V{contexts[0].nbytes}")[:, 0], return_inverse=True)
+    new, table = np.arange(len(chunks)) * _STATES + guesses, np.empty((3, 0), np.int64)
+    while len(new):
+        chunk, state = np.divmod(new, _STATES)
+        state, tokens = machine.run(state, chunks[chunk])
         # The last chunk ends in START, which is slot 0 of the first.
-        following = (chunk + 1) % len(chunks)
-        known = entries[following] == exits[:, None]
-        new = ~known.any(axis=1)
-        next_slot = np.where(new, (entries[following] >= 0).sum(axis=1), known.argmax(axis=1))
-        leads_to[chunk, slot] = next_slot
-        if next_slot.max() == entries.shape[1]:
-            wider = ((0, 0), (0, 1))
-            entries = np.pad(entries, wider, constant_values=-1)
-            leads_to, emitted = np.pad(leads_to, wider), np.pad(emitted, wider)
-        chunk, slot = following[new], next_slot[new]
-        entries[chunk, slot] = exits[new]
+        reached = (chunk + 1) % len(chunks) * _STATES + state
+        table = np.hstack([table, [new, reached, tokens]])
+        chunk, state = np.divmod(np.setdiff1d(reached, table[0]), _STATES)
+        missed = set(zip(kinds[chunk], state))
+        alike = (np.flatnonzero(kinds == kind) * _STATES + other for kind, other in missed)
+        new = np.concatenate([new[:0], *alike])
+
+    entries, exits, tokens = table[:, np.argsort(table[0])]
+    chunk = entries // _STATES
+    slot = places_within(np.bincount(chunk))
+    leads_to, emitted = np.zeros((2, len(chunks), slot.max() + 1), np.int64)
+    leads_to[chunk, slot], emitted[chunk, slot] = slot[np.searchsorted(entries, exits)], tokens
     return leads_to, emitted
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from hashlib import sha256
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,14 @@ def test_counts_do_not_depend_on_where_chunks_are_cut(model, library, hard_texts
     assert counts.tolist() == [len(ids) for ids in library.encode(hard_texts)]
 
 
+@pytest.mark.parametrize("period", ["a", " ", "../", "=-"])
+def test_a_long_periodic_run_is_not_read_chunk_after_chunk(model, library, monkeypatch, period):
+    machine, text = CountingTransducer(read_model(model)), "x" + period * 200_001
+    monkeypatch.setattr(machine, "run", Mock(wraps=machine.run))
+    assert count_texts(machine, [text], 256).tolist() == [len(library.encode(text))]
+    assert machine.run.call_count < 20
+
+
 def test_a_transducer_that_forgets_its_states_counts_alike(model, library, hard_texts):
     machine = CountingTransducer(read_model(model), max_states=10)
     for text in hard_texts[:20]:
