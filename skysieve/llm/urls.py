@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from skysieve.llm.components import connected_components, with_component
 from skysieve.llm.frames import saved, whole_text, with_group_value
+from skysieve.primitives.joins import join_lookup
 from skysieve.primitives.shaping import computed_once, named
 
+_VERDICTS = "allow", "block"
+
+# All that follows a dot, if it is no longer than a domain name can be.
+_DOMAINS = r"(?s)\.(?=(.{1,253}+)\z)"
+
 # Query parameters that only say how a visitor came.
 _TRACKING = r"(?:utm_[a-z]+|gclid|fbclid)=[^&]*"
 
@@ -31,9 +37,11 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
-def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None
-) -> DataFrame:
+# A few rules are compiled into the plan. A blocklist of any size is a table with the same fields.
+Rules = Sequence[UrlRule] | DataFrame
+
+
+def filter_urls(pages: DataFrame, rules: Rules, redirects: DataFrame | None = None) -> DataFrame:
     """Give per page its page_id, host, path, ``rule``, ``verdict`` and ``alias_rule``.
 
     The longest rule that fits a page's own url decides; between equally long ones, allow does.
@@ -43,7 +51,8 @@ def filter_urls(
     allows one; alias_rule names the rule that decided. All other pages are allowed.
 
     Every row stays, repeated or not. A url that is null or lacks "://" has an empty host and
-    path, no rule and no alias. Null html has no links. Other columns are ignored.
+    path, no rule and no alias. Null html has no links. Other columns are ignored, and so are
+    rows of a table of rules that have a null, no host or another verdict than allow or block.
     """
     links = alias_links(pages)
     if redirects is not None:
@@ -90,8 +99,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
 
 def url_host(url: Column) -> Column:
     """What follows the first "://" up to "/", "?" or "#", with A to Z in lower case."""
-    host = F.regexp_extract(url, r"://([^/?#]*)", 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _ascii_lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:
@@ -99,25 +107,45 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1)
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _address(url: Column) -> Column:
     """A URL without its scheme and fragment, which do not tell pages apart; null without a host."""
     rest = F.regexp_extract(url, r"://[^/?#]*([^#]*)", 1)
     return F.concat(F.lit("://"), F.nullif(url_host(url), F.lit("")), rest)
 
 
-def _with_rule(rows: DataFrame, url: Column, rules: Sequence[UrlRule]) -> DataFrame:
+def _with_rule(rows: DataFrame, url: Column, rules: Rules) -> DataFrame:
     """Add host, path and ``own``: the (verdict, rule) of the longest rule that fits, if any."""
-    if any(rule.verdict not in ("allow", "block") or not rule.host for rule in rules):
-        raise ValueError("a rule needs a host, and the verdict allow or block")
     rows = computed_once(rows.withColumns({"host": url_host(url), "path": url_path(url)}))
+    if isinstance(rules, DataFrame):
+        return _with_listed_rule(rows, rules)
+    if any(rule.verdict not in _VERDICTS or not rule.host for rule in rules):
+        raise ValueError("a rule needs a host, and the verdict allow or block")
     dotted, choices = F.concat(F.lit("."), "host"), []
     for verdict, host, path in sorted(rules, key=lambda r: (-len(r.host + r.path), r)):
-        fits = dotted.endswith("." + host.lower()) & F.col("path").startswith(path)
+        fits = dotted.endswith(_ascii_lower(F.lit("." + host))) & F.col("path").startswith(path)
         choices.append(F.when(fits, F.struct(*named({"verdict": verdict, "rule": host + path}))))
     none = F.lit(None).cast("struct<verdict: string, rule: string>")
     return rows.withColumn("own", F.coalesce(*choices, none))
 
 
+def _with_listed_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look up the domains of each distinct host once, and try the rules found on its rows."""
+    entry = F.struct(-F.length(F.concat("host", "path")), "verdict", "host", "path").alias("entry")
+    usable = rules.filter(F.col("verdict").isin(*_VERDICTS) & (F.col("host") != ""))
+    entries = usable.select(_ascii_lower(F.col("host")).alias("domain"), entry).distinct()
+    domains = F.regexp_extract_all(F.concat(F.lit("."), "host"), F.lit(_DOMAINS))
+    hosts = rows.select("host").distinct().withColumn("domain", F.explode(domains))
+    listed = hosts.join(entries, "domain").groupBy("host").agg(F.collect_list("entry").alias("own"))
+    best = F.array_min(F.filter("own", lambda rule: F.col("path").startswith(rule.path)))
+    own = F.struct(best.verdict.alias("verdict"), F.concat(best.host, best.path).alias("rule"))
+    joined = join_lookup(rows, listed, ["host"], "left", spread="address")
+    return joined.withColumn("own", F.when(best.isNotNull(), own))
+
+
 def _resolved(base: Column, reference: Column) -> Column:
     """Complete a reference with as much of the page's URL as it leaves out."""
     origin, path = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), url_path(base)

@@ -29,7 +29,8 @@ def judged_by_hand(page_id, url):
     return page_id, host, path, *max(fitting, key=lambda f: len(f[0]), default=(None, "allow"))
 
 
-def test_rules_on_odd_urls(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_rules_on_odd_urls(spark, as_table):
     urls = """
         example.org/es/ http://EXAMPLE.org/es/1 http://example.org/ES/ http://example.org/en/12
         http://notexample.org/es/ http://org/ http://org http://a.org?x=/ http://a.com#/de/
@@ -38,7 +39,11 @@ def test_rules_on_odd_urls(spark):
     urls += [None, "", "http://a.com/de/\nx", "http://a.com/fr/" + "x/" * 100_000]
     rows = [*enumerate(urls), (1, urls[1]), (None, urls[2])]
     pages = table(spark, [(*row, None) for row in rows], PAGES)
-    found = filter_urls(cluttered(pages, "host path rule own address source"), queries.URL_RULES)
+    rules = queries.URL_RULES
+    if as_table:
+        unusable = [("block", "", ""), ("block", "org", None), ("deny", "example.org", "/")]
+        rules = table(spark, rules * 2 + unusable, "verdict string, host string, path string")
+    found = filter_urls(cluttered(pages, "host path rule own address source"), rules)
     assert tuples(found.drop("alias_rule")) == Counter(judged_by_hand(*row) for row in rows)
     assert not runs_python(found) and not runs_python(alias_links(pages))
 
