@@ -14,7 +14,9 @@ STRICT = {
 }
 _UNLIMITED = STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], "2000000000")
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# A string as far as it is well formed, without its closing quote.
+OPEN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_STRING = f'{OPEN_STRING}"'
 
 
 def is_json(text: Column) -> Column:

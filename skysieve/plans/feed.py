@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skysieve.operators import feed_audit
+from skysieve.operators import feed_audit, syntax
 from skysieve.operators.dedup import first_per_event
 from skysieve.operators.validation import judge_lines, rejected_lines, valid_lines
 from skysieve.plans import shared_sql as sql
@@ -23,6 +23,11 @@ SELECT source_file, line_number, syntax AS status,
 FROM parsed LEFT JOIN entries USING (source_file, line_number) GROUP BY 1, 2, syntax"""
 
 
+def syntax_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the first JSON syntax error of every malformed line, and name its kind."""
+    return syntax.syntax_errors(read_raw_lines(spark, data_dir))
+
+
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all missing and unknown fields of each object, where the quarantine has only one."""
     return feed_audit.schema_problems(read_raw_lines(spark, data_dir))
