@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skysieve.functions.times import period_start
@@ -67,12 +67,22 @@ class Ingested:
         received, invalid = self._tally
         return LineCounts(received, kept, invalid, received - invalid - kept)
 
+    def counts_by_file(self) -> DataFrame:
+        """Give the `counts` of each source_file; a line may be a duplicate of another file's."""
+        kept = first_per_event(valid_lines(self.judged), SCAN_ORDER).groupBy("source_file").count()
+        tallies = self.judged.groupBy("source_file").agg(*_received_and_invalid())
+        valid = F.zeroifnull("count")
+        return tallies.join(kept, "source_file", "left").select(
+            "source_file",
+            "received",
+            valid.alias("valid"),
+            "invalid",
+            (F.col("received") - F.col("invalid") - valid).alias("duplicates"),
+        )
+
     @cached_property
     def _tally(self) -> Row:
-        return self.judged.agg(
-            F.count_if(~has_verdict("blank")).alias("received"),
-            F.count_if(has_verdict("invalid")).alias("invalid"),
-        ).first()
+        return self.judged.agg(*_received_and_invalid()).first()
 
 
 def ingest(
@@ -83,7 +93,12 @@ def ingest(
     The text is read and parsed once. The outcome is saved in the new folder ``save_to``, or on
     shared storage by default, so records, rejects and counts always agree.
     """
-    return Ingested(*save_scan(scan_lines(spark, path), partial(judge_lines, as_of=as_of), save_to))
+    return ingest_scan(scan_lines(spark, path), as_of, save_to)
+
+
+def ingest_scan(scan: DataFrame, as_of: AsOf = None, save_to: str | None = None) -> Ingested:
+    """Judge and save scanned lines, as `ingest` does with those of a path."""
+    return Ingested(*save_scan(scan, partial(judge_lines, as_of=as_of), save_to))
 
 
 def first_new_per_event(
@@ -102,3 +117,10 @@ def first_new_per_event(
     slots = rows.select("satellite_id", slot).distinct()
     nearby = join_lookup(stored, slots, ["satellite_id", "slot"], "left_semi", spread=None)
     return first.join(nearby, EVENT, "left_anti").select(*rows.columns)
+
+
+def _received_and_invalid() -> list[Column]:
+    return [
+        F.count_if(~has_verdict("blank")).alias("received"),
+        F.count_if(has_verdict("invalid")).alias("invalid"),
+    ]

@@ -6,16 +6,18 @@ stop, comparing the two ids shows which target is behind.
 """
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skysieve.functions.validity import AsOf
-from skysieve.jobs.ingest import LineCounts, ingest
+from skysieve.jobs.ingest import Ingested, LineCounts, ingest, ingest_scan
 from skysieve.operators.anomalies import Detector, detect, threshold_anomalies
 from skysieve.operators.fleet import anomaly_counts, enrich, fleet_summary
 from skysieve.schema import FIELD_NAMES, RECORD_SCHEMA
 from skysieve.sources.folders import Folder, temporary_folder
+from skysieve.sources.listed import Listing, find_files, scan_files
 from skysieve.sources.parquet import write_parquet
 from skysieve.sources.store import Store
 
@@ -77,6 +79,29 @@ def ingest_and_publish(
     )
 
 
+def ingest_listed_files(
+    spark: SparkSession, listing: Listing, data_folder: str, as_of: AsOf = None
+) -> DataFrame:
+    """Load exactly the listed files as `ingest_and_publish` would, and account for each of them.
+
+    ``listing`` is a path, several paths, or a table of source_file and path. Paths are never
+    patterns, and files are plain text whatever their ending. An event is kept from the least
+    source_file that has it. The result, also stored as the table load_report, has source_file,
+    path, found and the `LineCounts`. A missing file has zeros and does not hold up the others.
+    """
+    store, files = Store(spark, data_folder), find_files(spark, listing)
+    counts = [F.zeroifnull(count.name).alias(count.name) for count in fields(LineCounts)]
+    found = F.isnotnull("file_bytes").alias("found")
+    with temporary_folder(spark) as scratch:
+        feed = ingest_scan(scan_files(files), as_of, f"{scratch}/lines")
+        if _write_feed(store, feed):
+            finish_load(store)
+        counted = files.join(feed.counts_by_file(), "source_file", "left")
+        report = store.table("load_report")
+        report.replace(counted.select("source_file", "path", found, *counts), allow_empty=True)
+    return report.read()
+
+
 def begin_load(store: Store, input_path: str, as_of: AsOf = None) -> LineCounts:
     """Write a feed's quarantine and Parquet dataset, leaving the stored table as it is.
 
@@ -84,11 +109,7 @@ def begin_load(store: Store, input_path: str, as_of: AsOf = None) -> LineCounts:
     """
     with temporary_folder(store.spark) as scratch:
         feed = ingest(store.spark, input_path, as_of, f"{scratch}/lines")
-        if not feed.has_records():
-            store.table("refused_lines").replace(feed.rejected(), allow_empty=True)
-            return feed.counts(kept=0)
-        store.quarantine.replace(feed.rejected(), allow_empty=True)
-        return feed.counts(kept=_write_dataset(store, feed.bare_records(), uuid.uuid4().hex))
+        return feed.counts(kept=_write_feed(store, feed))
 
 
 def finish_load(store: Store) -> None:
@@ -129,6 +150,14 @@ def status(spark: SparkSession, data_folder: str) -> StoreStatus:
     return StoreStatus(True, table.read().count()) if table.exists() else StoreStatus(False, None)
 
 
+def _write_feed(store: Store, feed: Ingested) -> int:
+    if not feed.has_records():
+        store.table("refused_lines").replace(feed.rejected(), allow_empty=True)
+        return 0
+    store.quarantine.replace(feed.rejected(), allow_empty=True)
+    return _write_dataset(store, feed.bare_records(), uuid.uuid4().hex)
+
+
 def _write_dataset(store: Store, records: DataFrame, load: str) -> int:
     count = write_parquet(enrich(records.select(*FIELD_NAMES)), store.dataset_path)
     Folder(store.spark, store.dataset_path).create_text(_LOAD_MARKER, load)

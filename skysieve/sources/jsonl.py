@@ -121,14 +121,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(str(path))
 
 
+def split_at_returns(text: DataFrame) -> DataFrame:
+    """Let a carriage return end a line too, unless only a line feed or the file's end follows."""
+    raw = F.col("raw")
+    lines = F.when(raw.contains("\r"), F.split(raw, r"\r(?!\r*+\z)")).otherwise(F.array(raw))
+    split = text.withColumn("raw", F.explode(lines))
+    return split.withColumn("line_bytes", F.octet_length(raw) + 1)
+
+
 def _lines(text: DataFrame) -> DataFrame:
-    """A carriage return also ends a line, unless only a line feed or the file's end follows."""
-    value, path = F.col("value"), F.col("_metadata.file_path")
-    lines = F.when(value.contains("\r"), F.split(value, r"\r(?!\r*+\z)")).otherwise(F.array(value))
-    return text.select(
+    path = F.col("_metadata.file_path")
+    placed = text.select(
         delivered_name(path).alias("source_file"),
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_size").alias("file_bytes"),
-        F.explode(lines).alias("raw"),
-    ).withColumn("line_bytes", F.octet_length("raw") + 1)
+        F.col("value").alias("raw"),
+    )
+    return split_at_returns(placed)
