@@ -9,14 +9,19 @@ from skysieve.sources.folders import check_overwritable
 
 
 def write_files(
-    rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
+    file_rows: int | None = None,
 ) -> None:
-    """Write Parquet files with instants in microseconds.
+    """Write Parquet files, of at most ``file_rows`` rows if given, with instants in microseconds.
 
     Spark's default, INT96, is deprecated and has no statistics by which to skip row groups.
     """
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
     with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.mode(mode).partitionBy(*partition_by).parquet(str(path))
+        writer.mode(mode).partitionBy(*partition_by).parquet(str(path))
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:

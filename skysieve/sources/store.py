@@ -7,13 +7,14 @@ to a new folder, and a small version file then lists the folders that make up th
     <store>/tables/<name>/versions/0000000007.json
 
 Rows are grouped by UTC day and sorted by time, so a merge reads and rewrites only the days it
-touches, and a scan for some hours skips the rest. Files are never changed or removed, so a reader
-keeps a consistent view. A table has one writer at a time.
+touches, and a scan for some hours skips the rest. Files are never changed, and removed only by
+`StoredTable.free_own_folders`, so a reader keeps a consistent view. A table has one writer at a
+time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, chain, count
@@ -64,10 +65,13 @@ class Snapshot:
 class StoredTable:
     """One table of a `Store`. Rows are grouped by the day of ``time_column``, if there is one."""
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str | None, own_folders: set[str]
+    ) -> None:
         self.spark = spark
         self.path = path
         self.time_column = time_column
+        self._own_folders = own_folders
         self._versions = Folder(spark, f"{path}/versions")
 
     def snapshot(self) -> Snapshot:
@@ -122,20 +126,29 @@ class StoredTable:
         is_near = reduce(or_, (time.between(*ends) for ends in batched(instants, 2)), F.lit(False))
         return self.read({hour[0] for hour in found}).filter(is_near)
 
-    def stage(self, rows: DataFrame, rebalance: bool = True, merges: int = 0) -> Snapshot:
+    def stage(
+        self,
+        rows: DataFrame,
+        rebalance: bool = True,
+        merges: int = 0,
+        then_by: Sequence[str] = (),
+        file_rows: int | None = None,
+    ) -> Snapshot:
         """Write rows next to the table. They can be read, but join it only on `commit`.
 
         Rebalancing gathers small days into few files and splits large ones over many tasks.
         Without it nothing is shuffled, and each task writes a file for each day that it holds.
+        Rows of one time are ordered by ``then_by``, and a file ends after ``file_rows`` rows.
         """
         name = f"data/{'merged-' * merges}{uuid.uuid4().hex}"
         by_day = rows.withColumn(_DAY_COLUMN, self._day(rows))
         if rebalance:
             by_day = by_day.hint("rebalance", _DAY_COLUMN)
         if self.time_column:
-            by_day = by_day.sortWithinPartitions(_DAY_COLUMN, self.time_column)
-        write_files(by_day, f"{self.path}/{name}", partition_by=[_DAY_COLUMN])
+            by_day = by_day.sortWithinPartitions(_DAY_COLUMN, self.time_column, *then_by)
+        write_files(by_day, f"{self.path}/{name}", partition_by=[_DAY_COLUMN], file_rows=file_rows)
         written = Folder(self.spark, f"{self.path}/{name}").names(f"{_DAY_COLUMN}=*")
+        self._own_folders.update(f"{name}/{day}" for day in written)
         return Snapshot(rows.schema, {day.partition("=")[2]: [f"{name}/{day}"] for day in written})
 
     def commit(
@@ -205,6 +218,19 @@ class StoredTable:
                 folders[day] = [name for name in folders[day] if name not in names] + merged[day]
             self._publish(current, current.schema, folders, None)
 
+    def free_own_folders(self, superseded: Collection[str]) -> int:
+        """Remove the superseded folders that this `Store` object wrote itself, and count them.
+
+        Folders of the current version stay, and so do those of other runs.
+        """
+        in_use = chain.from_iterable(self.snapshot().folders.values())
+        freed = self._own_folders.intersection(superseded).difference(in_use)
+        for name in freed:
+            folder = Folder(self.spark, f"{self.path}/{name}")
+            folder.file_system.delete(folder.path, True)
+            self._own_folders.remove(name)
+        return len(freed)
+
     def unused_folders(self) -> list[str]:
         """List data folders outside the current version, to expire while no job is running."""
         used = {name for names in self.snapshot().folders.values() for name in names}
@@ -249,10 +275,12 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._own_folders: dict[str, set[str]] = {}
 
     def table(self, name: str, time_column: str | None = None) -> StoredTable:
         """Find a table by name. Only writers need to give its ``time_column``."""
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}", time_column)
+        own_folders = self._own_folders.setdefault(name, set())
+        return StoredTable(self.spark, f"{self.folder}/tables/{name}", time_column, own_folders)
 
     @property
     def telemetry(self) -> StoredTable:
