@@ -29,6 +29,11 @@ def judge_corrections(corrections: DataFrame, as_of: AsOf = None) -> DataFrame:
     return corrections.withColumn("_fault", reason).select(*corrections.columns, "_fault.*")
 
 
+def latest_per_event(corrections: DataFrame) -> DataFrame:
+    """Keep each event's correction that was issued last; of simultaneous ones, the highest id."""
+    return first_per_event(corrections, [F.desc("issued_at"), F.desc("correction_id")])
+
+
 def apply_corrections(store: Store, corrections: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Merge corrections into the stored table, all or nothing; return the events they name.
 
@@ -43,8 +48,7 @@ def apply_corrections(store: Store, corrections: DataFrame, as_of: AsOf = None)
     table, ledger = store.telemetry, store.table("latest_corrections", "timestamp")
     days = table.days_of(usable)
     contenders = usable.unionByName(ledger.read_like(usable, days))
-    latest_first = [F.desc("issued_at"), F.desc("correction_id")]
-    ledger.replace_days(days, first_per_event(contenders, latest_first))
+    ledger.replace_days(days, latest_per_event(contenders))
 
     events = Lookup(usable.select(*EVENT).distinct())
     upserts = ledger.read(days).filter(F.col("change_type") == "UPSERT")

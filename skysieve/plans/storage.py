@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysieve.functions.health import LABELS
-from skysieve.jobs import corrections, publish, replay, retention
+from skysieve.jobs import consolidation, corrections, publish, replay, retention
 from skysieve.operators.dedup import first_per_event
 from skysieve.operators.fleet import enrich
 from skysieve.operators.validation import judge_lines, rejected_lines, valid_lines
@@ -107,6 +107,36 @@ UPSERT_CORRECTIONS_SQL = f"""
 WITH {_CORRECTED_SQL} SELECT {sql.FIELDS}, {sql.LABELS}, correction_id FROM corrected"""
 
 
+def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one history from all channels, telling each record's origin and any disagreement."""
+    history = consolidation.consolidate_history(
+        new_store(spark),
+        read_table(spark, data_dir, "telemetry"),
+        read_raw_lines(spark, data_dir),
+        read_table(spark, data_dir, "packets"),
+        read_table(spark, data_dir, "corrections"),
+        AS_OF,
+    )
+    return history.drop(*LABELS)
+
+
+CONSOLIDATE_HISTORY_SQL = f"""
+WITH {sql.JUDGED_LINES}, {sql.TRUSTED_PACKETS}, {_CORRECTED_SQL}, offers AS (
+    SELECT {sql.FIELDS}, 1 AS precedence, 'stored' AS origin FROM telemetry
+    UNION ALL SELECT {sql.FIELDS}, 2, 'feed' FROM kept
+    UNION ALL SELECT {sql.FIELDS}, 3, 'downlink' FROM trusted
+), agreement AS (
+    SELECT satellite_id, timestamp, count(*) AS offered,
+        count(DISTINCT ({sql.OBSERVED})) AS versions
+    FROM offers GROUP BY ALL
+), taken AS (
+    SELECT {sql.FIELDS}, origin FROM offers ANTI JOIN winners USING (satellite_id, timestamp)
+    QUALIFY row_number() OVER (PARTITION BY satellite_id, timestamp ORDER BY precedence) = 1
+    UNION ALL SELECT {sql.FIELDS}, 'correction' FROM winners WHERE change_type = 'UPSERT')
+SELECT taken.*, coalesce(offered, 0)::INT AS channels, coalesce(versions > 1, false) AS disputed
+FROM taken LEFT JOIN agreement USING (satellite_id, timestamp)"""
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily summary, apply the corrections, and renew only the rows that they touch."""
     store, delivered = loaded_store(spark, data_dir), read_table(spark, data_dir, "corrections")
