@@ -1,6 +1,6 @@
 """Operators' verdicts on records: what to show them, and what their answers say of the limits."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from skysieve.functions.draws import Draws
 from skysieve.functions.thresholds import DEFAULT_THRESHOLDS, Rule, Thresholds
 from skysieve.operators.dedup import first_per_event
 from skysieve.primitives.joins import join_lookup
-from skysieve.primitives.shaping import small_table, stacked
+from skysieve.primitives.shaping import named, small_table, stacked
 from skysieve.schema import EVENT
 
 STEP_SIZES = MappingProxyType(
@@ -113,6 +113,52 @@ def threshold_sweep(
     )
 
 
+def detector_scorecard(
+    records: DataFrame,
+    reviews: DataFrame,
+    detectors: Mapping[str, Callable[[DataFrame], DataFrame]],
+) -> DataFrame:
+    """Compare named detectors by volume, by findings of their own and by operators' verdicts.
+
+    A detector maps the records to findings that have satellite_id and timestamp. ``anomalies``
+    counts its findings, and the other counts are of events. A rate without a divisor is null.
+    Findings and verdicts meet in one shuffle of their keys, however many detectors there are.
+    """
+    if not detectors:
+        raise ValueError("name at least one detector")
+    marks = with_verdict(records.select(*EVENT), reviews).filter(F.isnotnull("verdict"))
+    for place, detector in enumerate(detectors.values()):
+        findings = detector(records).select(*EVENT, F.lit(place).alias("place"))
+        marks = marks.unionByName(findings, allowMissingColumns=True)
+    per_detector = F.array(*(F.count_if(F.col("place") == p) for p in range(len(detectors))))
+    events = marks.groupBy(*EVENT).agg(
+        per_detector.alias("findings"),
+        F.size(F.array_remove(per_detector, 0)).alias("flagged_by"),
+        F.max("verdict").alias("verdict"),
+    )
+    scores = [_scores(name, F.col("findings")[place]) for place, name in enumerate(detectors)]
+    return events.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
+def _scores(detector: str, findings: Column) -> Column:
+    """Sum up one detector over all events, given its number of findings at each."""
+    flagged, is_fault = findings > 0, F.col("verdict")
+    confirmed, false_alarms = F.count_if(flagged & is_fault), F.count_if(flagged & ~is_fault)
+    missed = F.count_if(~flagged & is_fault)
+    scores = {
+        "detector": detector,
+        "anomalies": F.zeroifnull(F.sum(findings)),
+        "flagged": F.count_if(flagged),
+        "flagged_alone": F.count_if(flagged & (F.col("flagged_by") == 1)),
+        "confirmed": confirmed,
+        "false_alarms": false_alarms,
+        "missed": missed,
+        "alert_precision": F.try_divide(confirmed, confirmed + false_alarms),
+        "fault_recall": F.try_divide(confirmed, confirmed + missed),
+    }
+    return F.struct(*named(scores))
+
+
 def _limits_broken(rule: Rule, limits: list[float]) -> Column:
     """Count the broken ``limits``, given strictest first. Most records pass even that one."""
     broken = F.filter(F.lit(limits), lambda limit: rule.violated(limit))

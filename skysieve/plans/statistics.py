@@ -1,8 +1,11 @@
 """Queries on the distributions, outliers and trends of the sensors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skysieve.operators import distributions, outliers, trends
+from skysieve.operators import anomalies, distributions, outliers, trends, verdicts
+from skysieve.plans import anomalies as anomaly_plans
 from skysieve.plans import shared_sql as sql
 from skysieve.plans.settings import RECENT_FROM
 from skysieve.sources.tables import read_table
@@ -77,6 +80,52 @@ FROM centred WINDOW alike AS (PARTITION BY satellite_id, operating_mode, metric)
 QUALIFY count(*) OVER alike >= 20 AND mad > 0 AND abs(score) > 3.5"""
 
 
+def detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare five detectors by alert volume, findings of their own and operators' verdicts."""
+    profiles = read_table(spark, data_dir, "threshold_profiles")
+    detectors = {
+        "threshold_anomalies": anomalies.threshold_anomalies,
+        "profile_anomalies": partial(anomalies.profile_anomalies, profiles=profiles),
+        "custom_detector": anomalies.sudden_jumps,
+        "rolling_outliers": outliers.rolling_outliers,
+        "robust_outliers": outliers.robust_outliers,
+    }
+    return verdicts.detector_scorecard(
+        read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "reviews"), detectors
+    )
+
+
+_DETECTOR_STATEMENTS = {
+    "threshold_anomalies": anomaly_plans.THRESHOLD_ANOMALIES_SQL,
+    "profile_anomalies": anomaly_plans.PROFILE_ANOMALIES_SQL,
+    "custom_detector": anomaly_plans.CUSTOM_DETECTOR_SQL,
+    "rolling_outliers": ROLLING_OUTLIERS_SQL,
+    "robust_outliers": ROBUST_OUTLIERS_SQL,
+}
+_ALL_FINDINGS = " UNION ALL ".join(
+    f"SELECT '{name}' AS detector, satellite_id, timestamp FROM ({statement})"
+    for name, statement in _DETECTOR_STATEMENTS.items()
+)
+
+DETECTOR_SCORECARD_SQL = f"""
+WITH flags AS (
+    SELECT *, count(*) OVER (PARTITION BY satellite_id, timestamp) AS flagged_by
+    FROM (SELECT *, count(*) AS findings FROM ({_ALL_FINDINGS}) GROUP BY ALL)
+), verdicts AS (
+    SELECT satellite_id, timestamp, last(is_fault ORDER BY reviewed_at, review_id) AS verdict
+    FROM reviews SEMI JOIN telemetry USING (satellite_id, timestamp)
+    WHERE is_fault IS NOT NULL GROUP BY ALL)
+SELECT detector, coalesce(sum(findings), 0)::BIGINT AS anomalies, count(findings) AS flagged,
+    count(*) FILTER (flagged_by = 1) AS flagged_alone, count(*) FILTER (verdict) AS confirmed,
+    count(*) FILTER (NOT verdict) AS false_alarms,
+    (SELECT count(*) FROM verdicts WHERE verdict) - confirmed AS missed,
+    confirmed / nullif(confirmed + false_alarms, 0) AS alert_precision,
+    confirmed / (SELECT nullif(count(*), 0) FROM verdicts WHERE verdict) AS fault_recall
+FROM (SELECT unnest({list(_DETECTOR_STATEMENTS)}) AS detector)
+    LEFT JOIN flags USING (detector) LEFT JOIN verdicts USING (satellite_id, timestamp)
+GROUP BY detector"""
+
+
 def clipped_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose operating limits per satellite and metric by repeatedly discarding outliers."""
     return outliers.clipped_limits(read_table(spark, data_dir, "telemetry"))
