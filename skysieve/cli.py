@@ -4,12 +4,13 @@ import argparse
 import json
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from skysieve.jobs import corrections, generate, publish, replay, retention
+from skysieve.jobs import compaction, corrections, generate, publish, replay, retention
+from skysieve.jobs.ingest import LineCounts
 from skysieve.schema import TABLE_SCHEMAS
 from skysieve.session import build_session
 from skysieve.sources.store import NotLoadedError, Store
@@ -46,6 +47,15 @@ def _ingest(store: Store, options: argparse.Namespace) -> dict:
     return asdict(report) | {"anomalies": report.anomalies}
 
 
+def _ingest_files(store: Store, options: argparse.Namespace) -> dict:
+    """Like ingest, but for exactly the named plain files; missing ones are reported."""
+    report = publish.ingest_listed_files(store.spark, options.paths, store.folder, options.as_of)
+    names = [count.name for count in fields(LineCounts)]
+    lines = dict(zip(names, report.groupBy().sum(*names).fillna(0).first()))
+    missing = sorted(row.path for row in report.filter("NOT found").collect())
+    return {"lines": lines, "published": lines["valid"] > 0, "missing": missing}
+
+
 def _ingest_new(store: Store, options: argparse.Namespace) -> dict:
     """Add the events of files that have not been loaded yet."""
     ingest_new_files(store.spark, options.path, store.folder, options.as_of)
@@ -90,6 +100,11 @@ def _archive(store: Store, options: argparse.Namespace) -> dict:
     return {"archived_days": retention.archive_old_records(store, options.keep_days)}
 
 
+def _compact(store: Store, options: argparse.Namespace) -> dict:
+    """Merge the stored table's small files into few, in order of time."""
+    return asdict(compaction.compact_records(store.telemetry)) | _status(store, options)
+
+
 def _parser() -> argparse.ArgumentParser:
     path = {"path": {"help": "file, folder or glob to read"}}
     commands = {
@@ -105,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
             },
         ),
         "ingest": (_ingest, path),
+        "ingest-files": (_ingest_files, {"paths": {"nargs": "+", "help": "literal file paths"}}),
         "ingest-new": (_ingest_new, path),
         "analyze": (_analyze, {"--satellite": {"help": "show only this id"}}),
         "status": (_status, {}),
@@ -112,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         "correct": (_correct, path),
         "replay": (_replay, {}),
         "archive": (_archive, {"--keep-days": {"type": int, "default": 7}}),
+        "compact": (_compact, {}),
     }
     parser = argparse.ArgumentParser("skysieve", description=__doc__)
     parser.add_argument("--data-dir", default="data", help="folder or URI of the stored tables")
