@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.functions.times import utc_day
+from skysieve.primitives.joins import join_lookup
+from skysieve.primitives.shaping import small_table
 from skysieve.sources.store import StoredTable
 
 FILE_RECORDS = 1_000_000
@@ -59,12 +61,7 @@ def with_data_file(stored: DataFrame) -> DataFrame:
 
 def _scattered_days(table: StoredTable, days: Collection[str], file_records: int) -> dict[str, int]:
     """Count the records of the days that are not compact, reading only their keys."""
-    key, records = F.struct(*_ORDER), F.col("records")
-    files = (
-        with_data_file(table.read(days))
-        .groupBy(utc_day("timestamp").alias("day"), "data_file")
-        .agg(F.count("*").alias("records"), F.min(key).alias("first"), F.max(key).alias("last"))
-    )
+    files, records = _file_ranges(table.read(days)), F.col("records")
     previous_end = F.lag("last").over(Window.partitionBy("day").orderBy("first", "last"))
     too_many = F.count("*") > F.ceil(2 * F.sum(records) / file_records)
     is_scattered = too_many | (F.max(records) > 2 * file_records) | F.bool_or("overlaps")
@@ -77,11 +74,38 @@ def _scattered_days(table: StoredTable, days: Collection[str], file_records: int
     return dict(scattered.select(F.col("day").cast("string"), "total").collect())
 
 
+def _file_ranges(stored: DataFrame) -> DataFrame:
+    """Give the day of each file, its number of ``records``, and its ``first`` and ``last`` key.
+
+    Spark sorts all rows to find the least key that contains text, but none to find the least
+    time. So the times come first, and only the records at those two instants are compared.
+    """
+    rows, key, time = with_data_file(stored), F.struct(*_ORDER), F.col("timestamp")
+    spans = rows.groupBy("data_file").agg(
+        F.count("*").alias("records"), F.min(time).alias("start"), F.max(time).alias("end")
+    )
+    at_an_end = time.isin(F.col("start"), F.col("end"))
+    return (
+        join_lookup(rows, spans, ["data_file"], where=at_an_end)
+        .groupBy(utc_day(time).alias("day"), "data_file", "records")
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    )
+
+
 def _laid_out(table: StoredTable, sizes: dict[str, int], file_records: int) -> DataFrame:
-    """Keep each day that fits one file together, and cut the others into ranges of one file."""
+    """Keep each day that fits one file together, and cut the others into ranges of one file.
+
+    Days are dealt to tasks by number, since a hash would have one task sort several at once.
+    """
     small = [day for day, records in sizes.items() if records <= 2 * file_records]
     large = sizes.keys() - set(small)
-    whole = table.read(small).repartition(max(len(small), 1), utc_day("timestamp"))
+    tasks = small_table(table.spark, list(enumerate(small)), "_task int, _day string")
+    whole = (
+        table.read(small)
+        .join(F.broadcast(tasks), utc_day("timestamp") == F.col("_day").cast("date"), "left")
+        .repartitionById(max(len(small), 1), "_task")
+        .drop(*tasks.columns)
+    )
     if not large:
         return whole
     files = sum(sizes[day] for day in large) // file_records

@@ -50,6 +50,27 @@ def test_days_of_any_size_get_few_ordered_files_and_compact_ones_stay(spark, sto
     assert compact_records(table, 100) == CompactionReport(["2025-03-01"], 2, 0)
 
 
+def test_no_task_sorts_more_than_one_day(store):
+    rows = [record(day * DAY + seconds) for day in range(14) for seconds in range(2)]
+    table = store.telemetry
+    append_interleaved(table, rows, loads=2)
+    compact_records(table)
+    assert_rows(table.read(), rows)
+    # Spark names a file part-<number of the task that wrote it>-...
+    tasks = [path.rpartition("/")[2].split("-")[1] for path in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 14
+
+
+def test_files_that_meet_at_one_instant_overlap_only_if_their_satellites_do(spark, store):
+    table = store.telemetry
+    earlier = [record(0, "SAT-009"), record(1, "SAT-001"), record(DAY), record(DAY + 1, "SAT-002")]
+    later = [record(1, "SAT-002"), record(2, "SAT-000"), record(DAY + 1), record(DAY + 2)]
+    for rows in (earlier, later):
+        table.commit(table.stage(frame(spark, "telemetry", rows).coalesce(1), rebalance=False))
+    assert compact_records(table, 2) == CompactionReport(["2025-03-02"], 2, 0)
+    assert_compact(table, 2)
+
+
 def test_a_restart_loses_nothing_and_removes_no_folder_of_another_run(spark, store):
     rows = [record(seconds) for seconds in range(12)]
     assert compact_records(store.telemetry) == NOTHING_DONE
