@@ -5,13 +5,15 @@ ending. A file under any name at all can be delivered as a folder of parts; see
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve.session import setting
 from skysieve.sources.folders import Folder
 
 PARTS_PREFIX = "parts-of-"
@@ -44,8 +46,10 @@ def open_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
     place = Folder(spark, path)
     is_literal = place.file_system.exists(place.path)
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path)) if is_literal else str(path)
+    reader = (spark.readStream if streaming else spark.read).options(**_OPTIONS)
     try:
-        text = (spark.readStream if streaming else spark.read).options(**_OPTIONS).text(pattern)
+        with many_files_per_task(spark):
+            text = reader.text(pattern)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"there is no telemetry at {path}") from None
@@ -54,6 +58,24 @@ def open_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
     return text
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Suit Spark to a feed of small files for a block, where the session has its defaults.
+
+    By default Spark starts a task to look up each path, up to 10,000, and counts every file as
+    4 MB more than it is. Tasks that get so few lines spend much of their time on starting.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    suited = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    with ExitStack() as held:
+        for key, value in suited.items():
+            held.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
+        yield
+
+
 def check_none_skipped(spark: SparkSession, path: str) -> None:
     """Refuse a path under which Spark would pass over anything but markers and drafts."""
     place = Folder(spark, path)
@@ -84,7 +106,7 @@ def delivered_name(file_path: Column) -> Column:
 
 
 def _hidden(spark: SparkSession, files, entry) -> Iterator:
-    """Find the paths with hidden names. A folder without subfolders is searched in the JVM."""
+    """Find the paths with hidden names. Other files never leave the JVM, however many they are."""
     path = entry.getPath()
     if not entry.isDirectory():
         yield from [path] if path.getName()[0] in "_." else []
@@ -92,5 +114,22 @@ def _hidden(spark: SparkSession, files, entry) -> Iterator:
     named = spark._jvm.org.apache.hadoop.fs.GlobFilter
     yield from (found.getPath() for found in files.listStatus(path, named("[_.]*")))
     if files.getContentSummary(path).getDirectoryCount() > 1:
-        for child in files.listStatus(path, named("[!_.]*")):
+        for child in _without_files(spark, files.listStatus(path, named("[!_.]*"))):
             yield from _hidden(spark, files, child)
+
+
+def _without_files(spark: SparkSession, entries) -> Iterable:
+    """Do Java's ``removeIf(FileStatus::isFile)``, which spares a round trip for each entry."""
+    java, new_array = spark._jvm.java, spark.sparkContext._gateway.new_array
+    status, invoke = spark._jvm.org.apache.hadoop.fs.FileStatus._java_lang_class, java.lang.invoke
+    method = status.getMethod("isFile", new_array(java.lang.Class, 0))
+    is_file = invoke.MethodHandleProxies.asInterfaceInstance(
+        java.util.function.Predicate._java_lang_class,
+        invoke.MethodHandles.publicLookup().unreflect(method),
+    )
+    # Py4J passes an array only to a parameter of exactly its type.
+    objects = new_array(java.lang.Object, len(entries))
+    java.lang.System.arraycopy(entries, 0, objects, 0, len(objects))
+    left = java.util.ArrayList(java.util.Arrays.asList(objects))
+    left.removeIf(is_file)
+    return left

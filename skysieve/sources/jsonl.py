@@ -9,7 +9,12 @@ from skysieve.functions.json_values import JSON_OPTIONS, json_line
 from skysieve.functions.text import strip_line
 from skysieve.primitives.joins import Lookup, join_lookup
 from skysieve.schema import FIELD_NAMES, RECORD_SCHEMA
-from skysieve.sources.deliveries import delivered_name, delivered_path, open_text
+from skysieve.sources.deliveries import (
+    delivered_name,
+    delivered_path,
+    many_files_per_task,
+    open_text,
+)
 from skysieve.sources.folders import check_overwritable
 from skysieve.sources.parquet import saved
 
@@ -56,7 +61,8 @@ def save_scan(
     Hadoop drops a byte-order mark, which shows as a file larger than its lines. Only then is the
     text scanned again, and the first line of such a file redone with its mark.
     """
-    lines = saved(per_line(scan), path)
+    with many_files_per_task(scan.sparkSession):
+        lines = saved(per_line(scan), path)
     offsets = split_offsets(lines)
     marked = offsets.rows.filter("marked").select(*_SPLIT, F.col("first").alias("scan_order"))
     if not marked.isEmpty():

@@ -12,7 +12,7 @@ from skysieve.jobs.ingest import Ingested
 from skysieve.operators.fleet import enrich
 from skysieve.operators.validation import judge_lines
 from skysieve.primitives.shaping import small_table
-from skysieve.sources.deliveries import check_none_skipped
+from skysieve.sources.deliveries import check_none_skipped, many_files_per_task
 from skysieve.sources.folders import Folder, temporary_folder
 from skysieve.sources.jsonl import save_scan, watch_lines, with_scan_order
 from skysieve.sources.store import Store
@@ -50,12 +50,15 @@ def start_ingest(
                 _store_feed(store, replace(batch, step=step), part)
 
     lines = with_as_of(watch_lines(store.spark, inbox), as_of)
-    return start_job(lines, store, "ingest", load, every)
+    with many_files_per_task(store.spark):
+        return start_job(lines, store, "ingest", load, every)
 
 
 def ingest_new_files(spark: SparkSession, inbox: str, data_folder: str, as_of: AsOf = None) -> None:
     """Load the files that no earlier run has loaded, and return when they are stored."""
-    start_ingest(Store(spark, data_folder), inbox, as_of).awaitTermination()
+    # A stream copies the settings when it starts, but lists its files under the session's own.
+    with many_files_per_task(spark):
+        start_ingest(Store(spark, data_folder), inbox, as_of).awaitTermination()
 
 
 def _steps(store: Store, batch: Batch, feed: Ingested, files: int | None) -> list[Ingested]:

@@ -4,6 +4,7 @@ import gzip
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skysieve.jobs.ingest import LineCounts, ingest
 from skysieve.session import CHECKPOINT_DIR, scratch_folder, setting, shared_folder
-from skysieve.sources.deliveries import parts_folder
+from skysieve.sources.deliveries import check_none_skipped, many_files_per_task, parts_folder
 from skysieve.sources.folders import Folder, temporary_folder
 from skysieve.sources.jsonl import number_lines, read_lines, scan_lines, split_offsets, write_jsonl
 from skysieve.sources.parquet import saved, write_parquet
@@ -83,6 +84,28 @@ def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
             ingest(spark, path)
 
 
+def test_hidden_names_are_found_without_a_call_into_the_jvm_for_each_file(spark, tmp_path):
+    for number in range(300):
+        write_feed(tmp_path / f"10:{number}.jsonl", ["text"])
+    write_feed(tmp_path / "station" / "10:00" / "a.jsonl", ["text"])
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as sent:
+        check_none_skipped(spark, tmp_path)
+    assert 0 < sum(call.args[0].startswith("c\n") for call in sent.call_args_list) < 300
+    write_feed(tmp_path / "station" / "10:00" / "_b.jsonl", ["text"])
+    with pytest.raises(ValueError, match="_b.jsonl"):
+        check_none_skipped(spark, tmp_path)
+
+
+def test_settings_for_small_files_yield_to_chosen_ones_and_do_not_stay(spark):
+    key = "spark.sql.files.openCostInBytes"
+    with setting(spark, key, "1m"), many_files_per_task(spark):
+        assert spark.conf.get(key) == "1m"
+    with many_files_per_task(spark):
+        assert spark.conf.get(key) == "256k"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_folder_of_parts_is_one_file_of_any_name(spark, tmp_path):
     names = ["_b.jsonl", ".c.jsonl", "x.gz", "10:00 a+b%41/é[1]"]
     for name in names:

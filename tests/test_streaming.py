@@ -11,6 +11,7 @@ from skysieve.operators.fleet import enrich
 from skysieve.operators.safety import safe_mode_responses, thermal_alarms
 from skysieve.plans.settings import AS_OF
 from skysieve.schema import ARRIVAL_ORDER, EVENT, FEED_ORDER
+from skysieve.session import setting
 from skysieve.sources.store import Store
 from skysieve.sources.tables import read_table, watch_table
 from skysieve.streaming import downlink, feed, records
@@ -56,6 +57,26 @@ def test_files_are_loaded_once_even_if_a_run_is_stopped(spark, store, tmp_path):
     assert_rows(store.table("loaded_files").read(), [("a.jsonl", 4, 0), ("b.jsonl", 4, 1)])
 
 
+def test_small_files_are_listed_and_read_many_to_a_task(spark, store, tmp_path, monkeypatch):
+    files = 40 * max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(files):
+        write_feed(tmp_path / "inbox" / f"{number}.jsonl", [line(number)])
+    start, runs = feed.start_ingest, []
+
+    def start_and_keep(*arguments):
+        runs.append(start(*arguments))
+        return runs[-1]
+
+    monkeypatch.setattr(feed, "start_ingest", start_and_keep)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        feed.ingest_new_files(spark, tmp_path / "inbox", store.folder)
+    assert store.telemetry.read().count() == files
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(runs[0].runId))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= files / 10
+
+
 def test_a_running_job_picks_up_files_as_they_land(store, tmp_path):
     write_feed(tmp_path / "inbox" / "a.jsonl", [line(0)])
     job = feed.start_ingest(store, tmp_path / "inbox", every="1 second", max_files_per_batch=1)
